@@ -40,39 +40,58 @@ def _match_col(fk: ForeignKey) -> str:
 def dimension_match_keys(dim: RuleDimension, fk: ForeignKey) -> DataFrame:
     """Distinct keys a fact value can match, in the fact column's type.
 
-    String keys match exactly as stored.  Integer rules read the key as a
-    lenient integer, so '0101', '101' and '101 ' are one key and a
-    non-numeric key matches nothing.
+    These are the keys of the prepared dimension: every non-NULL source key
+    plus the default member.  String keys match exactly as stored.  Integer
+    rules read the key as a lenient integer, so '0101', '101' and '101 ' are
+    one key and a non-numeric key matches nothing.
     """
-    key = F.col(dim.source.key)
-    k = lenient_int(key) if fk.integer else key
-    return dim.prepared.select(k.alias(_match_col(fk))).where(F.col(_match_col(fk)).isNotNull()).distinct()
+    spark = dim.raw.sparkSession
+    keys = dim.raw.select(F.col(dim.source.key).alias("_k")).unionByName(
+        spark.range(1).select(F.lit(dim.default).alias("_k"))
+    )
+    k = lenient_int("_k") if fk.integer else F.col("_k")
+    m = _match_col(fk)
+    return keys.select(k.alias(m)).where(F.col(m).isNotNull()).distinct()
 
 
 @dataclass(frozen=True)
 class KeySets:
-    """Match-key sets per rule with the broadcast decision for each."""
+    """Match-key sets per rule with the broadcast decision for each.
+
+    ``bounds`` are upper bounds on each set's size: the row counts of the
+    tables the dimension is built from, plus its default member.
+    """
 
     tables: Mapping[str, DataFrame]
-    sizes: Mapping[str, int]
+    bounds: Mapping[str, int]
     max_broadcast_keys: int
 
+    def broadcastable(self, rule: str) -> bool:
+        return self.bounds[rule] <= self.max_broadcast_keys
+
     def join_side(self, rule: str) -> DataFrame:
         t = self.tables[rule]
-        return F.broadcast(t) if self.sizes[rule] <= self.max_broadcast_keys else t
+        return F.broadcast(t) if self.broadcastable(rule) else t
+
+
+def input_row_counts(dims: Mapping[str, RuleDimension]) -> dict[str, int]:
+    """Size bound per rule from its input tables, counted together in one job."""
+    frames = []
+    for rule, d in dims.items():
+        for i, t in enumerate(d.inputs or (d.raw,)):
+            frames.append(t.agg(F.count(F.lit(1)).alias("n")).select(F.lit(f"{rule}|{i}").alias("part"), "n"))
+    bounds = dict.fromkeys(dims, 1)
+    for r in reduce(DataFrame.unionByName, frames).collect():
+        bounds[r["part"].split("|", 1)[0]] += int(r["n"])
+    return bounds
 
 
 def key_sets(
     dims: Mapping[str, RuleDimension], schema: StarSchema, max_broadcast_keys: int = DEFAULT_MAX_BROADCAST_KEYS
 ) -> KeySets:
-    """Build every rule's match keys and count them all in one job."""
+    """Every rule's match keys, with size bounds counted in one small job."""
     tables = {fk.rule: dimension_match_keys(dims[fk.rule], fk) for fk in schema.keys}
-    counted = reduce(
-        DataFrame.unionByName,
-        [t.agg(F.count(F.lit(1)).alias("n")).select(F.lit(rule).alias("rule"), "n") for rule, t in tables.items()],
-    )
-    sizes = {r["rule"]: int(r["n"]) for r in counted.collect()}
-    return KeySets(tables, sizes, max_broadcast_keys)
+    return KeySets(tables, input_row_counts(dims), max_broadcast_keys)
 
 
 def key_status(fk: ForeignKey) -> Column:

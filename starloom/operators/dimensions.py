@@ -106,6 +106,8 @@ class RuleDimension:
     source: LookupSource
     default: str
     raw: DataFrame
+    # Tables the dimension is built from; their row counts bound its size.
+    inputs: tuple[DataFrame, ...] = ()
 
     @property
     def deduplicated(self) -> DataFrame:
@@ -147,12 +149,14 @@ def rule_dimensions(
         src = schema.lookups[fk.rule]
         if src.table in tables:
             raw = tables[src.table]
+            inputs = (raw,)
         elif fk.rule == "ports":
             raw = ports_dimension(tables["port_codes"], tables["airport_codes"])
+            inputs = (tables["port_codes"], tables["airport_codes"])
         else:
             raise KeyError(f"no lookup table {src.table!r} for rule {fk.rule!r}")
         cols = [c for c in (src.key, src.label, src.extra) if c]
-        out[fk.rule] = RuleDimension(fk.rule, src, fk.default, raw.select(*cols))
+        out[fk.rule] = RuleDimension(fk.rule, src, fk.default, raw.select(*cols), inputs)
     return out
 
 
