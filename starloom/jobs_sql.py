@@ -105,10 +105,9 @@ def _dims_ctes() -> str:
     return ",\n".join(parts)
 
 
-def _fact_ctes() -> str:
-    typed = (
-        f"typed AS ({_typed_select('arrival_records', numeric=True)} UNION ALL "
-        f"{_typed_select('arrival_records_text', numeric=False)})"
+def _fact_ctes(include_text: bool = True) -> str:
+    typed = f"typed AS ({_typed_select('arrival_records', numeric=True)}" + (
+        f" UNION ALL {_typed_select('arrival_records_text', numeric=False)})" if include_text else ")"
     )
     counted = "counted AS (SELECT *, count(*) AS copies FROM typed GROUP BY ALL)"
     clean = f"clean AS (SELECT {', '.join(_ORDER)} FROM counted WHERE cicid IS NOT NULL)"
@@ -145,7 +144,12 @@ def _fact_ctes() -> str:
     return ",\n".join([typed, counted, clean, validated, outputs, layout])
 
 
-_WITH = "WITH " + _dims_ctes() + ",\n" + _fact_ctes() + "\n"
+def load_ctes(include_text: bool = True) -> str:
+    """The WITH clause defining typed, counted, clean, validated and conformed facts."""
+    return "WITH " + _dims_ctes() + ",\n" + _fact_ctes(include_text) + "\n"
+
+
+_WITH = load_ctes()
 
 
 def _labels(rule: str, labels: list[str], integer: bool) -> str:

@@ -23,11 +23,12 @@ def _rule_columns(schema: StarSchema) -> list[tuple[str, str, str, str]]:
     return out
 
 
-def rule_counts(validated: DataFrame, schema: StarSchema) -> DataFrame:
+def rule_counts(validated: DataFrame, schema: StarSchema, unpivot: bool = True) -> DataFrame:
     """Per batch and rule: null_before, incorrect and null_after.
 
     ``validated`` is the output of ``validate_fact``; outputs are derived in
-    the same projection so the whole report is a single aggregation.
+    the same projection so the whole report is a single aggregation.  With
+    ``unpivot=False`` the one wide row per batch is returned as aggregated.
     """
     outs = output_columns(schema)
     aggs: list[Column] = []
@@ -38,6 +39,11 @@ def rule_counts(validated: DataFrame, schema: StarSchema) -> DataFrame:
             F.count_if(outs[out].isNull()).alias(f"{rule}|null_after"),
         ]
     wide = validated.groupBy(schema.batch_column).agg(*aggs)
+    return unpivot_rule_counts(wide, schema) if unpivot else wide
+
+
+def unpivot_rule_counts(wide: DataFrame, schema: StarSchema) -> DataFrame:
+    """(batch, rule, null_before, incorrect, null_after) rows from the wide counts."""
     rows = F.array(
         *[
             F.struct(
@@ -230,6 +236,7 @@ def departure_before_arrival(clean: DataFrame, schema: StarSchema) -> DataFrame:
 
 __all__ = [
     "rule_counts",
+    "unpivot_rule_counts",
     "integrity_report",
     "fill_missing_keys",
     "repair_invalid_keys",

@@ -127,6 +127,15 @@ def pandas_sas_chunks(path: str, chunk_rows: int = 200_000) -> Iterator[pd.DataF
             yield chunk
 
 
+def arrow_ipc_chunks(path: str) -> Iterator[pd.DataFrame]:
+    """Decode one Arrow IPC stream file, one record batch at a time."""
+    import pyarrow as pa
+
+    with _open_input(path) as f:
+        for rb in pa.ipc.open_stream(f):
+            yield rb.to_pandas()
+
+
 def decode_files(
     schema: StructType, decoder: Callable[[str], Iterator[pd.DataFrame]]
 ) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
