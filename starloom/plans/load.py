@@ -32,6 +32,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.concurrency import run_together
 from starloom.model import StarSchema
 from starloom.operators.cleaning import batch_cleaning_counts, clean_from_counted, counted_fact
 from starloom.operators.conform import DEFAULT_MAX_BROADCAST_KEYS, conform_validated, key_sets, validate_fact
@@ -178,16 +179,20 @@ def run_load(
         validated = validate_fact(clean, keys, schema)
         conformed = conform_validated(validated, schema, with_batch=True)
 
-        # Calendar first: appending only new dates makes it safe to repeat.
-        append_new_dates(spark, calendar_rows(conformed), f"{out_dir}/{CALENDAR_FOLDER}")
-
-        # Fact, with rows per batch counted by the write itself.
+        # Calendar and fact are written together; the ledger entry that marks
+        # a batch as loaded is written only after both have committed.  The
+        # calendar appends only new dates, so repeating it is harmless.
         obs = Observation(f"saved_{run_id}")
         names = {f"n{i}": f for i, f in enumerate(loaded)}
         observed = conformed.observe(
             obs, F.count(F.lit(1)).alias("total"), *[F.count_if(F.col(b) == F.lit(f)).alias(k) for k, f in names.items()]
         )
-        write_fact(observed.select(*schema.output_columns), f"{out_dir}/{FACT_FOLDER}", schema.period, replace=mode != "append")
+        run_together(
+            lambda: append_new_dates(spark, calendar_rows(conformed), f"{out_dir}/{CALENDAR_FOLDER}"),
+            lambda: write_fact(
+                observed.select(*schema.output_columns), f"{out_dir}/{FACT_FOLDER}", schema.period, replace=mode != "append"
+            ),
+        )
         metrics = obs.get
         saved = spark.createDataFrame(
             [(f, int(metrics.get(k, 0))) for k, f in names.items()], f"`{b}` string, rows_saved bigint"
@@ -195,18 +200,18 @@ def run_load(
 
         # Ledger of what this run stored, per batch and partition.
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        (
+        ledger = (
             clean.groupBy(b, y, m)
             .agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit(run_id).alias("run_id"), F.lit(now).alias("loaded_at"), b, y, m, "rows")
-            .write.mode("append")
-            .json(f"{out_dir}/{LEDGER_FOLDER}")
         )
-
         cleaning_df = spark.createDataFrame(cleaning, batch_cleaning_counts(counted, schema).schema)
-        reconciliation = _write_report(load_reconciliation(cleaning_df, saved, b), out_dir, "reconciliation", run_id)
-        integrity = _write_report(integrity_report(validated, schema), out_dir, "integrity", run_id)
-        dim_report = _write_report(dim_report, out_dir, "dimension_keys", run_id)
+        _, reconciliation, integrity, dim_report = run_together(
+            lambda: ledger.write.mode("append").json(f"{out_dir}/{LEDGER_FOLDER}"),
+            lambda: _write_report(load_reconciliation(cleaning_df, saved, b), out_dir, "reconciliation", run_id),
+            lambda: _write_report(integrity_report(validated, schema), out_dir, "integrity", run_id),
+            lambda: _write_report(dim_report, out_dir, "dimension_keys", run_id),
+        )
     finally:
         counted.unpersist()
     return LoadResult(run_id, out_dir, schema, integrity, reconciliation, dim_report, loaded)

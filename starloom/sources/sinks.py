@@ -32,9 +32,16 @@ def path_exists(path: str) -> bool:
 
 
 def write_dimensions(dims: Mapping[str, DataFrame], out_dir: str) -> None:
-    """Each prepared dimension to ``out_dir/<rule>`` as JSON, replacing earlier output."""
-    for rule, df in dims.items():
-        df.coalesce(1).write.mode("overwrite").json(f"{out_dir}/{rule}")
+    """Each prepared dimension to ``out_dir/<rule>`` as JSON, replacing earlier output.
+
+    The folders are independent, so their write jobs are submitted together.
+    """
+    from starloom.concurrency import run_together
+
+    def write(rule: str, df: DataFrame):
+        return lambda: df.coalesce(1).write.mode("overwrite").json(f"{out_dir}/{rule}")
+
+    run_together(*[write(rule, df) for rule, df in dims.items()])
 
 
 def read_json(spark: SparkSession, path: str, schema: str) -> DataFrame:
