@@ -18,16 +18,27 @@ from pyspark.sql.types import DataType, DoubleType, FloatType, StringType
 INTEGER_TEXT = r"^\s*([+-]?[0-9]+)(\.[0-9]+)?\s*$"
 
 
+# Exclusive double bounds whose truncation still fits the integer type:
+# int: -2**31 - 1 and 2**31; bigint: the double just below -2**63, and 2**63.
+_DOUBLE_BOUNDS = {
+    "int": (-2147483649.0, 2147483648.0),
+    "bigint": (-9223372036854777856.0, 9223372036854775808.0),
+}
+
+
 def _lenient(col: Column | str, source_type: DataType | None, target: str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     if isinstance(source_type, StringType):
-        part = F.regexp_extract(c, INTEGER_TEXT, 1)
-        # regexp_extract gives '' for no match; try_cast('') is NULL.
-        return F.when(c.rlike(INTEGER_TEXT), part).try_cast(target)
+        # One regular-expression evaluation per value: no match gives '',
+        # and try_cast('') is NULL, as is an integer part out of range.
+        return F.regexp_extract(c, INTEGER_TEXT, 1).try_cast(target)
     if isinstance(source_type, (DoubleType, FloatType)):
-        # try_cast truncates toward zero and yields NULL for NaN, +-inf and
-        # values outside the target range.
-        return c.try_cast(target)
+        # Truncate toward zero; NULL for NaN, infinities and values whose
+        # integer part is outside the target range.  The guard keeps the
+        # cast on its fast path (no overflow handling per row).
+        lo, hi = _DOUBLE_BOUNDS[target]
+        ok = ~F.isnan(c) & (c > F.lit(lo)) & (c < F.lit(hi))
+        return F.when(ok, c.cast(target))
     return c.try_cast(target)
 
 

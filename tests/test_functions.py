@@ -122,3 +122,17 @@ def test_precedence(spark, curated, web, location, branch):
     df = spark.createDataFrame([(curated, web)], "c string, w string")
     r = df.select(resolve_precedence("c", "w").alias("l"), precedence_branch("c", "w").alias("b")).first()
     assert (r.l, r.b) == (location, branch)
+
+
+def test_lenient_long_double_range(spark):
+    values = [-(2.0**63), 2.0**63, -(2.0**63) - 4096.0, 55000000001.0, -0.5]
+    df = spark.createDataFrame([(v,) for v in values], "d double")
+    got = [r[0] for r in df.select(lenient_long("d", DoubleType())).collect()]
+    assert got == [-(2**63), None, None, 55000000001, 0]
+
+
+def test_lenient_int_double_edges(spark):
+    values = [2147483647.9, 2147483648.0, -2147483648.9, -2147483649.0, float("-inf")]
+    df = spark.createDataFrame([(v,) for v in values], "d double")
+    got = [r[0] for r in df.select(lenient_int("d", DoubleType())).collect()]
+    assert got == [2147483647, None, -2147483648, None, None]
