@@ -154,9 +154,18 @@ def top_by_period(conformed: DataFrame, period: Sequence[str], key: str, k: int
     )
 
 
-def approx_distinct_by(conformed: DataFrame, key: str, value: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-NULL ``value`` per ``key`` (HyperLogLog++ sketch)."""
-    return conformed.groupBy(key).agg(F.approx_count_distinct(value, rsd).cast("double").alias("est_admissions"))
+def approx_distinct_by(conformed: DataFrame, key: str, value: str, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct non-NULL ``value`` per ``key`` with a HyperLogLog sketch.
+
+    Spark's DataSketches HLL keeps exact coupon lists while a group is small
+    and switches to a 2^``lg_config_k``-register sketch as it grows (relative
+    standard error about 1.04 / 2^(lg_config_k / 2), 0.8 % at 14).  Sketches
+    merge map-side, so a group with a third of all rows is never gathered.
+    """
+    sketch = F.hll_sketch_agg(F.col(value), lg_config_k)
+    return conformed.groupBy(key).agg(
+        F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias("est_admissions")
+    )
 
 
 def approx_quartiles_by(conformed: DataFrame, key: str, value: str, accuracy: int = 10_000) -> DataFrame:
