@@ -7,8 +7,9 @@ convert dates, and write the calendar, the fact, a ledger of loaded batches
 and the audit reports.
 
 The only fact-sized shuffle is the per-batch de-duplication.  Its result
-(distinct rows with their copy counts) is persisted and every later action
-(fact write, calendar, reports) reads it; the dimension lookups are
+(distinct rows with their copy counts) is staged once as a Parquet table in
+the run's shared output folder, which cuts the lineage; every later action
+(fact write, calendar, reports) reads it, and the dimension lookups are
 broadcast hash joins inside the same stages.
 
 Write modes:
@@ -28,7 +29,6 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,6 +53,7 @@ from starloom.sources.sinks import (
 )
 
 LEDGER_FOLDER = "_ledger"
+STAGING_FOLDER = "_staging"
 REPORTS_FOLDER = "reports"
 LEDGER_SCHEMA = "run_id string, loaded_at timestamp, source_file string, i94yr int, i94mon int, rows bigint"
 MODES = ("append", "replace", "resume")
@@ -171,7 +172,12 @@ def run_load(
         if files is not None:
             typed = typed.where(F.col(b).isin(files))
 
-    counted = counted_fact(typed, schema).persist(StorageLevel.MEMORY_AND_DISK)
+    # The distinct rows with their copy counts are staged as a Parquet table
+    # in the shared output folder: later steps read only the columns they
+    # need, and a lost executor costs a re-read, not a re-run of the shuffle.
+    staging = f"{out_dir}/{STAGING_FOLDER}/{run_id}"
+    counted_fact(typed, schema).write.parquet(f"{staging}/distinct")
+    counted = spark.read.parquet(f"{staging}/distinct")
     try:
         cleaning = batch_cleaning_counts(counted, schema).collect()
         loaded = tuple(sorted(r[b] for r in cleaning))
@@ -213,10 +219,19 @@ def run_load(
             lambda: _write_report(dim_report, out_dir, "dimension_keys", run_id),
         )
     finally:
-        counted.unpersist()
+        _remove_own_folder(staging)
     return LoadResult(run_id, out_dir, schema, integrity, reconciliation, dim_report, loaded)
 
 
+def _remove_own_folder(path: str) -> None:
+    """Delete a staging folder this run created under its own run id."""
+    import pyarrow.fs as pafs
+
+    fs, inner = pafs.FileSystem.from_uri(path)
+    if fs.get_file_info(inner).type != pafs.FileType.NotFound:
+        fs.delete_dir(inner)
+
+
 def _write_report(df: DataFrame, out_dir: str, name: str, run_id: str) -> DataFrame:
     """Store a report of this run and return it read back from the store."""
     path = f"{out_dir}/{REPORTS_FOLDER}/{name}/run_id={run_id}"
