@@ -163,6 +163,15 @@ def decode_files(
     return run
 
 
+def _ship_decoders_by_value() -> None:
+    """Pickle this module's decoders by value, so tasks need no installed copy."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def scan_fact_sas(
     spark: SparkSession,
     paths: str | Sequence[str],
@@ -178,6 +187,7 @@ def scan_fact_sas(
     """
     schema = schema or raw_arrival_schema()
     paths = [paths] if isinstance(paths, str) else list(paths)
+    _ship_decoders_by_value()
     listing = spark.read.format("binaryFile").load(paths).select("path")
     n = max(1, len(paths))
     spread = listing.repartition(n, "path")
