@@ -61,16 +61,43 @@ def raw_arrival_schema(with_batch: bool = True) -> StructType:
     return StructType(fields)
 
 
-def scan_fact_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Headed CSV batch files as strings, plus ``source_file`` = file name.
+def csv_header(path: str, encoding: str = "utf-8", probe_bytes: int = 1 << 16) -> tuple[str, ...]:
+    """Column names on the first line of a headed CSV file.
 
-    Every file of one scan must carry the same header: Spark checks each
-    file's header names against the first (``enforceSchema=false``) and
-    fails rather than binding a column by position.  Files with another
-    header order belong in another scan, stacked by :func:`union_batches`.
-    Empty fields read as NULL.
+    Only the first line is read, straight from the file system (local, HDFS,
+    S3, ...); names are split on commas as written, surrounding quotes
+    removed.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
+    import csv
+    import io
+
+    import pyarrow.fs as pafs
+
+    fs, inner = pafs.FileSystem.from_uri(path)
+    with fs.open_input_stream(inner) as f:
+        head = b""
+        while b"\n" not in head:
+            chunk = f.read(probe_bytes)
+            if not chunk:
+                break
+            head += chunk
+    line = head.split(b"\n", 1)[0].rstrip(b"\r").decode(encoding)
+    return tuple(next(csv.reader(io.StringIO(line)), []))
+
+
+def group_by_header(paths: Sequence[str], max_workers: int = 16) -> dict[tuple[str, ...], list[str]]:
+    """Paths grouped by their header line, headers read concurrently."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(max_workers, len(paths)))) as pool:
+        headers = list(pool.map(csv_header, paths))
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for p, h in zip(paths, headers):
+        groups.setdefault(h, []).append(p)
+    return groups
+
+
+def _scan_one_header(spark: SparkSession, paths: list[str]) -> DataFrame:
     df = (
         spark.read.option("header", True)
         .option("enforceSchema", False)
@@ -81,6 +108,23 @@ def scan_fact_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return df.select("*", F.col("_metadata.file_name").alias(BATCH))
 
 
+def scan_fact_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Headed CSV batch files as strings, plus ``source_file`` = file name.
+
+    Columns bind by header name: files are grouped by their header line and
+    each group is read in one scan (Spark also checks every file's header
+    against its group's names), then the groups are stacked by name.  No
+    type is inferred; empty fields read as NULL.
+    """
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    groups = group_by_header(paths)
+    frames = [_scan_one_header(spark, g) for g in groups.values()]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
 def strip_suffix(name: F.Column, suffix: str) -> F.Column:
     """``name`` without a trailing ``suffix``."""
     import re

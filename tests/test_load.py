@@ -92,3 +92,28 @@ def test_replace_keeps_untouched_months(spark, out):
 def test_unknown_mode_rejected(spark, out):
     with pytest.raises(ValueError):
         run_load(spark, _batches(spark), lookups(spark), out, S, mode="upsert")
+
+
+def test_csv_batches_bind_columns_by_header_name(spark, tmp_path):
+    from starloom.sources.fact_files import scan_fact_csv
+
+    a = tmp_path / "jan.csv"
+    b = tmp_path / "feb.csv"
+    a.write_text("cicid,i94port,arrdate\n1.0,NYC,20566.0\n2.0,,20567\n")
+    b.write_text("arrdate,cicid,i94port\n 20600,3.0,LAX\n")
+    df = scan_fact_csv(spark, [str(a), str(b)])
+    got = sorted((r.cicid, r.i94port, r.arrdate, r.source_file) for r in df.collect())
+    assert got == [
+        ("1.0", "NYC", "20566.0", "jan.csv"),
+        ("2.0", None, "20567", "jan.csv"),
+        ("3.0", "LAX", " 20600", "feb.csv"),
+    ]
+
+
+def test_mixed_folder_skips_hidden_and_rejects_unknown(spark, tmp_path):
+    from starloom.sources.fact_files import group_by_reader
+
+    groups = group_by_reader([f"{tmp_path}/a.csv", f"{tmp_path}/.swap", f"{tmp_path}/b.sas7bdat", f"{tmp_path}/c.parquet"])
+    assert groups == {"csv": [f"{tmp_path}/a.csv"], "sas": [f"{tmp_path}/b.sas7bdat"], "parquet": [f"{tmp_path}/c.parquet"]}
+    with pytest.raises(ValueError):
+        group_by_reader([f"{tmp_path}/notes.txt"])
