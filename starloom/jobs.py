@@ -439,6 +439,26 @@ def approx_age_quantiles_by_country(spark: SparkSession, tables_dir: str) -> Dat
     return analytics.approx_quartiles_by(conformed(spark, tables_dir), "country_id", "i94bir")
 
 
+def arrivals_by_port_destination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrivals per (port of entry, first intended state)."""
+    return analytics.count_by(conformed(spark, tables_dir), "port_id", "addr_id")
+
+
+def departures_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Departures per calendar month of the departure date."""
+    return analytics.departures_by_month(conformed(spark, tables_dir))
+
+
+def stay_length_by_visa_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stays with a departure date per visa category: count, mean and longest days."""
+    return analytics.stay_by(conformed(spark, tables_dir), "visacategory_id")
+
+
+def dimension_label_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dimension keys carrying more than one label."""
+    return dimensions.label_conflicts(rule_dims(spark, tables_dir))
+
+
 # --- loads and sinks -----------------------------------------------------------
 
 def load_star_schema_result(spark: SparkSession, tables_dir: str, mode: str = "append"):

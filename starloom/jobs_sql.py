@@ -414,3 +414,19 @@ VALIDATE_FACT_SCHEMA_SQL = (
     "FROM tabs t CROSS JOIN req r LEFT JOIN information_schema.columns i "
     "ON i.table_name = t.source_table AND i.column_name = r.col"
 )
+
+ARRIVALS_BY_PORT_DESTINATION_SQL = _WITH + "SELECT port_id, addr_id, count(*) AS arrivals FROM conformed GROUP BY 1, 2"
+DEPARTURES_BY_MONTH_SQL = (
+    _WITH + "SELECT CAST(year(dep_date) AS INTEGER) AS year, CAST(month(dep_date) AS INTEGER) AS month, "
+    "count(*) AS departures FROM conformed WHERE dep_date IS NOT NULL GROUP BY 1, 2"
+)
+STAY_LENGTH_BY_VISA_CATEGORY_SQL = (
+    _WITH + "SELECT visacategory_id, count(*) AS stays, avg(date_diff('day', arr_date, dep_date)) AS avg_stay_days, "
+    "CAST(max(date_diff('day', arr_date, dep_date)) AS INTEGER) AS max_stay_days FROM conformed "
+    "WHERE dep_date IS NOT NULL GROUP BY 1"
+)
+DIMENSION_LABEL_CONFLICTS_SQL = _per_dim(
+    lambda rule, table, key, others: f"SELECT '{rule}' AS dimension, {key} AS key, "
+    f"list_sort(list(DISTINCT {others[0]}) FILTER (WHERE {others[0]} IS NOT NULL)) AS labels, count(*) AS rows "
+    f"FROM clean_{rule} GROUP BY {key} HAVING count(DISTINCT {others[0]}) > 1"
+)

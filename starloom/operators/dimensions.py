@@ -252,3 +252,22 @@ def dimension_key_report(dims: Mapping[str, RuleDimension]) -> DataFrame:
         )
 
     return _per_dimension(dims, build)
+
+
+def label_conflicts(dims: Mapping[str, RuleDimension]) -> DataFrame:
+    """Keys of each cleaned dimension that carry more than one distinct label.
+
+    Such keys are kept (matching never multiplies fact rows), but a label
+    lookup has to pick one of them; this report lists them for repair.
+    """
+
+    def build(rule: str, d: RuleDimension) -> DataFrame:
+        label = F.col(d.source.label) if d.source.label else F.lit(None).cast("string")
+        return (
+            d.cleaned.groupBy(d.source.key)
+            .agg(F.sort_array(F.collect_set(label)).alias("labels"), F.count(F.lit(1)).alias("rows"))
+            .where(F.size("labels") > 1)
+            .select(F.lit(rule).alias("dimension"), F.col(d.source.key).alias("key"), "labels", "rows")
+        )
+
+    return _per_dimension(dims, build)

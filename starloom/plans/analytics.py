@@ -182,3 +182,25 @@ def approx_quartiles_by(conformed: DataFrame, key: str, value: str, accuracy: in
         .agg(q.alias("_q"))
         .select(key, *[F.col("_q")[i].cast("int").alias(n) for i, n in enumerate(("p25", "p50", "p75"))])
     )
+
+
+def departures_by_month(conformed: DataFrame, departure: str = "dep_date") -> DataFrame:
+    """Departures per calendar year and month of the departure date."""
+    d = F.col(departure)
+    return count_by(conformed.where(d.isNotNull()), F.year(d).alias("year"), F.month(d).alias("month")).withColumnRenamed(
+        ARRIVALS, "departures"
+    )
+
+
+def stay_by(conformed: DataFrame, key: str, arrival: str = "arr_date", departure: str = "dep_date") -> DataFrame:
+    """Per key: rows with a departure date, and their mean and longest stay in days."""
+    days = stay_days(arrival, departure)
+    return (
+        conformed.where(F.col(departure).isNotNull())
+        .groupBy(key)
+        .agg(
+            F.count(F.lit(1)).alias("stays"),
+            F.avg(days).alias("avg_stay_days"),
+            F.max(days).alias("max_stay_days"),
+        )
+    )
