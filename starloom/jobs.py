@@ -21,7 +21,7 @@ from starloom.plans import analytics
 from starloom.plans.arrivals import ARRIVALS, FACT_TABLES, LOOKUP_TABLES
 from starloom.plans.load import run_load
 from starloom.session import new_run_dir
-from starloom.sources.sinks import CALENDAR_FOLDER, FACT_FOLDER, calendar_rows, read_fact, write_fact
+from starloom.sources.sinks import FACT_FOLDER, calendar_rows, read_fact, write_fact
 from starloom.sources.tables import read_table, read_tables
 
 S = ARRIVALS
@@ -496,4 +496,3 @@ def sink_fact_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.count_by(stored, *S.period).withColumnRenamed("arrivals", "rows")
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"annotations", "DataFrame", "SparkSession", "F", "S"}]
