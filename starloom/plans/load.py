@@ -134,7 +134,9 @@ def _batches_to_load(
     y, m = schema.period
     done: dict[str, set[tuple[int, int]]] = {}
     for r in ledger.select(b, y, m).distinct().collect():
-        done.setdefault(r[b], set()).add((r[y], r[m]))
+        periods_done = done.setdefault(r[b], set())
+        if r[y] is not None:
+            periods_done.add((r[y], r[m]))
     periods: dict[str, set[tuple[int, int]]] = {}
     for r in typed.select(b, y, m).distinct().collect():
         periods.setdefault(r[b], set()).add((r[y], r[m]))
@@ -187,30 +189,37 @@ def run_load(
 
         # Calendar and fact are written together; the ledger entry that marks
         # a batch as loaded is written only after both have committed.  The
-        # calendar appends only new dates, so repeating it is harmless.
-        obs = Observation(f"saved_{run_id}")
-        names = {f"n{i}": f for i, f in enumerate(loaded)}
-        observed = conformed.observe(
-            obs, F.count(F.lit(1)).alias("total"), *[F.count_if(F.col(b) == F.lit(f)).alias(k) for k, f in names.items()]
-        )
-        run_together(
-            lambda: append_new_dates(spark, calendar_rows(conformed), f"{out_dir}/{CALENDAR_FOLDER}"),
-            lambda: write_fact(
-                observed.select(*schema.output_columns), f"{out_dir}/{FACT_FOLDER}", schema.period, replace=mode != "append"
-            ),
-        )
-        metrics = obs.get
-        saved = spark.createDataFrame(
-            [(f, int(metrics.get(k, 0))) for k, f in names.items()], f"`{b}` string, rows_saved bigint"
-        )
-
-        # Ledger of what this run stored, per batch and partition.
+        # calendar appends only new dates, so repeating it is harmless.  The
+        # write itself counts the rows it stores (one metric, whatever the
+        # number of batches).
+        written = 0
+        if loaded:
+            obs = Observation(f"saved_{run_id}")
+            observed = conformed.observe(obs, F.count(F.lit(1)).alias("rows"))
+            run_together(
+                lambda: append_new_dates(spark, calendar_rows(conformed), f"{out_dir}/{CALENDAR_FOLDER}"),
+                lambda: write_fact(
+                    observed.select(*schema.output_columns),
+                    f"{out_dir}/{FACT_FOLDER}",
+                    schema.period,
+                    replace=mode != "append",
+                ),
+            )
+            written = int(obs.get.get("rows", 0))
+
+        # Ledger of what this run stored, per batch and partition: one row per
+        # (batch, period), so it is metadata-sized.  Its total must equal the
+        # rows the write counted.
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        ledger = (
-            clean.groupBy(b, y, m)
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(run_id).alias("run_id"), F.lit(now).alias("loaded_at"), b, y, m, "rows")
-        )
+        ledger_rows = clean.groupBy(b, y, m).agg(F.count(F.lit(1)).alias("rows")).collect()
+        if sum(r["rows"] for r in ledger_rows) != written:
+            raise RuntimeError(f"fact write stored {written} rows, expected {sum(r['rows'] for r in ledger_rows)}")
+        entries = [(run_id, now, r[b], r[y], r[m], r["rows"]) for r in ledger_rows]
+        # A batch whose rows were all removed is still recorded as loaded.
+        stored_batches = {r[b] for r in ledger_rows}
+        entries += [(run_id, now, f, None, None, 0) for f in loaded if f not in stored_batches]
+        ledger = spark.createDataFrame(entries, LEDGER_SCHEMA)
+        saved = ledger.groupBy(b).agg(F.sum("rows").cast("bigint").alias("rows_saved"))
         cleaning_df = spark.createDataFrame(cleaning, batch_cleaning_counts(counted, schema).schema)
         _, reconciliation, integrity, dim_report = run_together(
             lambda: ledger.write.mode("append").json(f"{out_dir}/{LEDGER_FOLDER}"),

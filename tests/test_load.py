@@ -117,3 +117,15 @@ def test_mixed_folder_skips_hidden_and_rejects_unknown(spark, tmp_path):
     assert groups == {"csv": [f"{tmp_path}/a.csv"], "sas": [f"{tmp_path}/b.sas7bdat"], "parquet": [f"{tmp_path}/c.parquet"]}
     with pytest.raises(ValueError):
         group_by_reader([f"{tmp_path}/notes.txt"])
+
+
+def test_batch_without_kept_rows_is_recorded_and_not_reloaded(spark, out):
+    from starloom.plans.load import read_ledger
+
+    typed = _batches(spark).unionByName(project_typed(raw_rows(spark, {"cicid": None, "i94mon": "4", "source_file": "empty.csv"}), S))
+    run_load(spark, typed, lookups(spark), out, S)
+    ledger = read_ledger(spark, out)
+    assert ledger.where(F.col("source_file") == "empty.csv").first().rows == 0
+    result = run_load(spark, typed, lookups(spark), out, S, mode="resume")
+    assert result.loaded_files == ()
+    assert _per_month(spark, out) == {(2016, 4): 5, (2016, 5): 6, (2016, 6): 5}
