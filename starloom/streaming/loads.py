@@ -23,6 +23,7 @@ local disk instead of the JVM heap.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -114,6 +115,27 @@ def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None):
+    """Number of state partitions for queries started inside the block.
+
+    A stateful query fixes its state partitioning when it first starts (the
+    query clones the session conf then) and keeps it in its checkpoint, so
+    the setting applies only while the query is being started.  ``None``
+    keeps the session's ``spark.sql.shuffle.partitions``.
+    """
+    key = "spark.sql.shuffle.partitions"
+    if partitions is None:
+        yield
+        return
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def start_fact_stream(
     raw: DataFrame,
     dims: Mapping[str, RuleDimension],
@@ -122,6 +144,7 @@ def start_fact_stream(
     schema: StarSchema = ARRIVALS,
     available_now: bool = True,
     interval: str = "1 minute",
+    partitions: int | None = None,
 ) -> StreamLoad:
     """Stream conformed fact rows and new calendar dates into the store.
 
@@ -130,14 +153,16 @@ def start_fact_stream(
     """
     validated = validated_stream(raw, dims, schema)
     fact = conform_validated(validated, schema, with_batch=False)
-    fact_q = _trigger(
-        fact.writeStream.format("json")
-        .partitionBy(*schema.period)
-        .option("checkpointLocation", f"{checkpoint_dir}/fact")
-        .option("path", f"{out_dir}/{FACT_FOLDER}"),
-        available_now,
-        interval,
-    ).start()
+    spark = raw.sparkSession
+    with state_partitions(spark, partitions):
+        fact_q = _trigger(
+            fact.writeStream.format("json")
+            .partitionBy(*schema.period)
+            .option("checkpointLocation", f"{checkpoint_dir}/fact")
+            .option("path", f"{out_dir}/{FACT_FOLDER}"),
+            available_now,
+            interval,
+        ).start()
 
     arr = next(d for d in schema.dates if d.month_fallback)
     dates = (
@@ -148,14 +173,15 @@ def start_fact_stream(
         .dropDuplicates(["arr_date"])
         .select("arr_date", F.year("arr_date").alias("year"), F.month("arr_date").alias("month"), F.dayofmonth("arr_date").alias("day"))
     )
-    dates_q = _trigger(
-        dates.writeStream.format("json")
-        .partitionBy("year", "month")
-        .option("checkpointLocation", f"{checkpoint_dir}/dates")
-        .option("path", f"{out_dir}/{CALENDAR_FOLDER}"),
-        available_now,
-        interval,
-    ).start()
+    with state_partitions(spark, partitions):
+        dates_q = _trigger(
+            dates.writeStream.format("json")
+            .partitionBy("year", "month")
+            .option("checkpointLocation", f"{checkpoint_dir}/dates")
+            .option("path", f"{out_dir}/{CALENDAR_FOLDER}"),
+            available_now,
+            interval,
+        ).start()
     return StreamLoad(out_dir, checkpoint_dir, (fact_q, dates_q))
 
 
@@ -175,6 +201,7 @@ def start_monthly_counts(
     key: str = "port_id",
     available_now: bool = True,
     interval: str = "1 minute",
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Running arrivals per (key, reporting period), state checkpointed."""
     fact = conform_validated(validated_stream(raw, dims, schema), schema, with_batch=False)
@@ -184,7 +211,8 @@ def start_monthly_counts(
         .option("checkpointLocation", f"{checkpoint_dir}/monthly_counts")
         .foreachBatch(_overwrite_each_batch(result_path))
     )
-    return _trigger(writer, available_now, interval).start()
+    with state_partitions(raw.sparkSession, partitions):
+        return _trigger(writer, available_now, interval).start()
 
 
 def start_integrity_stream(
@@ -195,6 +223,7 @@ def start_integrity_stream(
     schema: StarSchema = ARRIVALS,
     available_now: bool = True,
     interval: str = "1 minute",
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Running integrity counts per batch and rule, state checkpointed.
 
@@ -212,7 +241,8 @@ def start_integrity_stream(
         .option("checkpointLocation", f"{checkpoint_dir}/integrity")
         .foreachBatch(write)
     )
-    return _trigger(writer, available_now, interval).start()
+    with state_partitions(raw.sparkSession, partitions):
+        return _trigger(writer, available_now, interval).start()
 
 
 INTEGRITY_SCHEMA = "source_file string, rule string, null_before bigint, incorrect bigint, null_after bigint"
