@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the named jobs return.
+"""SQL (DuckDB dialect) stating what the named jobs return.
 
 Each constant is a query over the raw tables registered as views under
 their own names.  The tests run it in DuckDB and compare the result with the

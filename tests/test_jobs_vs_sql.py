@@ -1,4 +1,4 @@
-"""Every named job with reference SQL returns what the SQL states."""
+"""Every named job with specification SQL returns what the SQL states."""
 
 import pytest
 
