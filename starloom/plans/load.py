@@ -116,7 +116,7 @@ def prepare_and_store_dimensions(
 
 def read_ledger(spark: SparkSession, out_dir: str) -> DataFrame | None:
     path = f"{out_dir}/{LEDGER_FOLDER}"
-    return read_json(spark, path, LEDGER_SCHEMA) if path_exists(path) else None
+    return read_json(spark, path, LEDGER_SCHEMA) if path_exists(path, spark) else None
 
 
 def _batches_to_load(
@@ -234,11 +234,9 @@ def run_load(
 
 def _remove_own_folder(path: str) -> None:
     """Delete a staging folder this run created under its own run id."""
-    import pyarrow.fs as pafs
+    from starloom.sources.files import remove_tree
 
-    fs, inner = pafs.FileSystem.from_uri(path)
-    if fs.get_file_info(inner).type != pafs.FileType.NotFound:
-        fs.delete_dir(inner)
+    remove_tree(path)
 
 
 def _write_report(df: DataFrame, out_dir: str, name: str, run_id: str) -> DataFrame:

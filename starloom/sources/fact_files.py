@@ -61,36 +61,29 @@ def raw_arrival_schema(with_batch: bool = True) -> StructType:
     return StructType(fields)
 
 
-def csv_header(path: str, encoding: str = "utf-8", probe_bytes: int = 1 << 16) -> tuple[str, ...]:
+def csv_header(path: str, encoding: str = "utf-8", spark: SparkSession | None = None) -> tuple[str, ...]:
     """Column names on the first line of a headed CSV file.
 
-    Only the first line is read, straight from the file system (local, HDFS,
-    S3, ...); names are split on commas as written, surrounding quotes
-    removed.
+    Only the first line is read; names are split on commas as written,
+    surrounding quotes removed.
     """
     import csv
     import io
 
-    import pyarrow.fs as pafs
+    from starloom.sources.files import first_line
 
-    fs, inner = pafs.FileSystem.from_uri(path)
-    with fs.open_input_stream(inner) as f:
-        head = b""
-        while b"\n" not in head:
-            chunk = f.read(probe_bytes)
-            if not chunk:
-                break
-            head += chunk
-    line = head.split(b"\n", 1)[0].rstrip(b"\r").decode(encoding)
+    line = first_line(spark, path).decode(encoding)
     return tuple(next(csv.reader(io.StringIO(line)), []))
 
 
-def group_by_header(paths: Sequence[str], max_workers: int = 16) -> dict[tuple[str, ...], list[str]]:
+def group_by_header(
+    paths: Sequence[str], spark: SparkSession | None = None, max_workers: int = 16
+) -> dict[tuple[str, ...], list[str]]:
     """Paths grouped by their header line, headers read concurrently."""
     from concurrent.futures import ThreadPoolExecutor
 
     with ThreadPoolExecutor(max_workers=max(1, min(max_workers, len(paths)))) as pool:
-        headers = list(pool.map(csv_header, paths))
+        headers = list(pool.map(lambda p: csv_header(p, spark=spark), paths))
     groups: dict[tuple[str, ...], list[str]] = {}
     for p, h in zip(paths, headers):
         groups.setdefault(h, []).append(p)
@@ -117,7 +110,7 @@ def scan_fact_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     type is inferred; empty fields read as NULL.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    groups = group_by_header(paths)
+    groups = group_by_header(paths, spark)
     frames = [_scan_one_header(spark, g) for g in groups.values()]
     out = frames[0]
     for f in frames[1:]:

@@ -23,12 +23,11 @@ CALENDAR_FOLDER = "dates"
 CALENDAR_SCHEMA = "arr_date date, year int, month int, day int"
 
 
-def path_exists(path: str) -> bool:
-    """Whether ``path`` exists, asked of its file system (local, HDFS, S3, ...)."""
-    import pyarrow.fs as pafs
+def path_exists(path: str, spark: SparkSession | None = None) -> bool:
+    """Whether ``path`` exists (local, HDFS, S3, ...)."""
+    from starloom.sources.files import exists
 
-    fs, inner = pafs.FileSystem.from_uri(path)
-    return fs.get_file_info(inner).type != pafs.FileType.NotFound
+    return exists(spark, path)
 
 
 def write_dimensions(dims: Mapping[str, DataFrame], out_dir: str) -> None:
@@ -87,7 +86,7 @@ def calendar_rows(conformed: DataFrame, date_column: str = "arr_date") -> DataFr
 def append_new_dates(spark: SparkSession, calendar: DataFrame, path: str) -> None:
     """Store the calendar rows whose date is not stored yet, by year and month."""
     new = calendar
-    if path_exists(path):
+    if path_exists(path, spark):
         stored = read_json(spark, path, CALENDAR_SCHEMA).select("arr_date")
         new = calendar.join(stored, "arr_date", "left_anti")
     new.write.partitionBy("year", "month").mode("append").json(path)

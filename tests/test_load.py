@@ -129,3 +129,17 @@ def test_batch_without_kept_rows_is_recorded_and_not_reloaded(spark, out):
     result = run_load(spark, typed, lookups(spark), out, S, mode="resume")
     assert result.loaded_files == ()
     assert _per_month(spark, out) == {(2016, 4): 5, (2016, 5): 6, (2016, 6): 5}
+
+
+def test_file_helpers(spark, tmp_path):
+    from starloom.sources.files import exists, first_line, remove_tree
+
+    f = tmp_path / "batch.csv"
+    f.write_text("a,b\r\n1,2\n")
+    assert exists(spark, str(f)) and exists(spark, f"file:{f}")
+    assert not exists(spark, str(tmp_path / "missing"))
+    assert first_line(spark, str(f)) == b"a,b"
+    d = tmp_path / "staging"
+    d.mkdir()
+    (d / "part").write_text("x")
+    assert remove_tree(str(d)) and not d.exists()
