@@ -8,6 +8,9 @@ shared checkpoint folder and return what they stored, read back.
 
 from __future__ import annotations
 
+import logging
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,12 +22,22 @@ from starloom.operators.projection import typed_union
 from starloom.operators.projection import validate_fact_schema as _validate_fact_schema
 from starloom.plans import analytics
 from starloom.plans.arrivals import ARRIVALS, FACT_TABLES, LOOKUP_TABLES
-from starloom.plans.load import run_load
+from starloom.plans.load import prepare_and_store_dimensions, quarantine, run_load, stage_counted
 from starloom.session import new_run_dir
-from starloom.sources.sinks import FACT_FOLDER, calendar_rows, read_fact, write_fact
+from starloom.sources.sinks import (
+    CALENDAR_FOLDER,
+    FACT_FOLDER,
+    append_new_dates,
+    calendar_rows,
+    read_calendar,
+    read_fact,
+    read_json,
+    write_fact,
+)
 from starloom.sources.tables import read_table, read_tables
 
 S = ARRIVALS
+log = logging.getLogger(__name__)
 
 
 # --- shared inputs -------------------------------------------------------------
@@ -99,14 +112,34 @@ def drop_null_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.drop_null_keys(read_table(spark, tables_dir, "arrival_records"), S.primary_key)
 
 
+def _staged_counts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str, str]:
+    out = new_run_dir(spark, "clean")
+    run_id = uuid.uuid4().hex
+    return stage_counted(spark, typed(spark, tables_dir), out, run_id, S), out, run_id
+
+
 def clean_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One copy of each repeated record per batch, records without a key removed."""
-    return cleaned(spark, tables_dir)
+    """One copy of each repeated record per batch, records without a key removed.
+
+    The distinct rows are staged once; duplicates and NULL-key rows removed
+    per batch are counted from them and logged before the cleaned rows are
+    returned.
+    """
+    counted, _, _ = _staged_counts(spark, tables_dir)
+    for r in cleaning.batch_cleaning_counts(counted, S).collect():
+        log.info(
+            "batch %s: %d rows read, %d repeated rows removed, %d rows without a key removed",
+            r[S.batch_column], r.rows_read, r.duplicates, r.null_keys,
+        )
+    return cleaning.clean_from_counted(counted, S)
 
 
 def rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records the cleaning removes, with the reason and the copies removed."""
-    return cleaning.rejected_rows(cleaning.counted_fact(typed(spark, tables_dir), S), S)
+    """Records the cleaning removes, with the reason and the copies removed, quarantined."""
+    counted, out, run_id = _staged_counts(spark, tables_dir)
+    path = quarantine(cleaning.rejected_rows(counted, S), out, run_id)
+    ddl = ", ".join(f"`{n}` {t}" for n, t in S.fact_columns) + ", reason string, removed bigint"
+    return read_json(spark, path, ddl)
 
 
 def cicid_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -165,8 +198,11 @@ def resolve_precedence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ports_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The port-of-entry dimension (port_id, location)."""
-    return dimensions.ports_dimension(read_table(spark, tables_dir, "port_codes"), _airports(spark, tables_dir))
+    """The port-of-entry dimension (port_id, location); its row and NULL-key counts are logged."""
+    ports = dimensions.ports_dimension(read_table(spark, tables_dir, "port_codes"), _airports(spark, tables_dir))
+    stats = dimensions.dimension_stats(ports).first()
+    log.info("ports dimension: %d merged rows, %d with a NULL port_id", stats.rows, stats.null_keys)
+    return ports
 
 
 def dimension_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -195,8 +231,21 @@ def dimension_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prepare_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every prepared rule dimension as (dimension, key, label, region) rows."""
-    return dimensions.prepared_rows(rule_dims(spark, tables_dir))
+    """Prepare, check and store every rule dimension; return them as (dimension, key, label, region).
+
+    The dimensions are written as JSON folders (overwrite); the key checks
+    (NULL keys, repeated keys, default members) are logged per dimension.
+    """
+    out = new_run_dir(spark, "dimensions")
+    stored, report = prepare_and_store_dimensions(spark, lookups(spark, tables_dir), out, S)
+    for r in report.collect():
+        log.info(
+            "dimension %s: %d rows in, %d repeated rows, %d NULL keys, repeated keys %s, default added %s, %d rows out",
+            r.dimension, r.rows_in, r.duplicate_rows, r.null_keys, r.has_duplicates, r.default_added, r.rows_out,
+        )
+    # The stored folders already hold one copy of each row and the default
+    # member, so preparing them again changes nothing.
+    return dimensions.prepared_rows(stored)
 
 
 # --- validation, repair and audits -------------------------------------------
@@ -323,8 +372,10 @@ def distinct_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def date_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The calendar: distinct arrival dates with year, month and day."""
-    return calendar_rows(conformed(spark, tables_dir))
+    """The calendar of arrival dates, stored as JSON by year and month and read back."""
+    path = f"{new_run_dir(spark, 'calendar')}/{CALENDAR_FOLDER}"
+    append_new_dates(spark, calendar_rows(conformed(spark, tables_dir)), path)
+    return read_calendar(spark, path)
 
 
 def late_arrival_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from starloom.concurrency import run_together
 from starloom.model import StarSchema
-from starloom.operators.cleaning import batch_cleaning_counts, clean_from_counted, counted_fact
+from starloom.operators.cleaning import batch_cleaning_counts, clean_from_counted, counted_fact, rejected_rows
 from starloom.operators.conform import DEFAULT_MAX_BROADCAST_KEYS, conform_validated, key_sets, validate_fact
 from starloom.operators.dimensions import RuleDimension, dimension_key_report, rule_dimensions
 from starloom.operators.quality import integrity_report, load_reconciliation
@@ -54,6 +54,7 @@ from starloom.sources.sinks import (
 
 LEDGER_FOLDER = "_ledger"
 STAGING_FOLDER = "_staging"
+QUARANTINE_FOLDER = "quarantine"
 REPORTS_FOLDER = "reports"
 LEDGER_SCHEMA = "run_id string, loaded_at timestamp, source_file string, i94yr int, i94mon int, rows bigint"
 MODES = ("append", "replace", "resume")
@@ -178,8 +179,7 @@ def run_load(
     # in the shared output folder: later steps read only the columns they
     # need, and a lost executor costs a re-read, not a re-run of the shuffle.
     staging = f"{out_dir}/{STAGING_FOLDER}/{run_id}"
-    counted_fact(typed, schema).write.parquet(f"{staging}/distinct")
-    counted = spark.read.parquet(f"{staging}/distinct")
+    counted = stage_counted(spark, typed, out_dir, run_id, schema)
     try:
         cleaning = batch_cleaning_counts(counted, schema).collect()
         loaded = tuple(sorted(r[b] for r in cleaning))
@@ -221,8 +221,9 @@ def run_load(
         ledger = spark.createDataFrame(entries, LEDGER_SCHEMA)
         saved = ledger.groupBy(b).agg(F.sum("rows").cast("bigint").alias("rows_saved"))
         cleaning_df = spark.createDataFrame(cleaning, batch_cleaning_counts(counted, schema).schema)
-        _, reconciliation, integrity, dim_report = run_together(
+        _, _, reconciliation, integrity, dim_report = run_together(
             lambda: ledger.write.mode("append").json(f"{out_dir}/{LEDGER_FOLDER}"),
+            lambda: quarantine(rejected_rows(counted, schema), out_dir, run_id),
             lambda: _write_report(load_reconciliation(cleaning_df, saved, b), out_dir, "reconciliation", run_id),
             lambda: _write_report(integrity_report(validated, schema), out_dir, "integrity", run_id),
             lambda: _write_report(dim_report, out_dir, "dimension_keys", run_id),
@@ -232,6 +233,20 @@ def run_load(
     return LoadResult(run_id, out_dir, schema, integrity, reconciliation, dim_report, loaded)
 
 
+def quarantine(rejected: DataFrame, out_dir: str, run_id: str) -> str:
+    """Store rows removed by cleaning, with reason and copies removed, for this run."""
+    path = f"{out_dir}/{QUARANTINE_FOLDER}/run_id={run_id}"
+    rejected.write.mode("overwrite").json(path)
+    return path
+
+
+def stage_counted(spark: SparkSession, typed: DataFrame, out_dir: str, run_id: str, schema: StarSchema) -> DataFrame:
+    """Write the distinct typed rows with their copy counts once; return them read back."""
+    path = f"{out_dir}/{STAGING_FOLDER}/{run_id}/distinct"
+    counted_fact(typed, schema).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _remove_own_folder(path: str) -> None:
     """Delete a staging folder this run created under its own run id."""
     from starloom.sources.files import remove_tree

@@ -143,3 +143,12 @@ def test_file_helpers(spark, tmp_path):
     d.mkdir()
     (d / "part").write_text("x")
     assert remove_tree(str(d)) and not d.exists()
+
+
+def test_load_quarantines_removed_rows(spark, out):
+    from starloom.plans.load import QUARANTINE_FOLDER
+
+    result = run_load(spark, _batches(spark), lookups(spark), out, S)
+    q = spark.read.json(f"{out}/{QUARANTINE_FOLDER}/run_id={result.run_id}")
+    got = sorted((r.source_file, r.reason, r.removed) for r in q.collect())
+    assert got == [("april.csv", "duplicate", 1), ("may.csv", "null_key", 1)]
