@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from starloom.concurrency import run_together
 from starloom.model import StarSchema
-from starloom.operators.cleaning import batch_cleaning_counts, clean_from_counted, counted_fact, rejected_rows
+from starloom.operators.cleaning import clean_from_counted, counted_fact, rejected_rows
 from starloom.operators.conform import DEFAULT_MAX_BROADCAST_KEYS, conform_validated, key_sets, validate_fact
 from starloom.operators.dimensions import RuleDimension, dimension_key_report, rule_dimensions
 from starloom.operators.quality import integrity_report, load_reconciliation
@@ -179,10 +179,30 @@ def run_load(
     # in the shared output folder: later steps read only the columns they
     # need, and a lost executor costs a re-read, not a re-run of the shuffle.
     staging = f"{out_dir}/{STAGING_FOLDER}/{run_id}"
-    counted = stage_counted(spark, typed, out_dir, run_id, schema)
     try:
-        cleaning = batch_cleaning_counts(counted, schema).collect()
-        loaded = tuple(sorted(r[b] for r in cleaning))
+        counted = stage_counted(spark, typed, out_dir, run_id, schema)
+        # One pass gives both the per-batch cleaning counts and the rows each
+        # batch keeps per reporting period (the ledger): a metadata-sized
+        # table of (batch, period) rows.
+        pk = F.col(schema.primary_key)
+        per_period = (
+            counted.groupBy(b, y, m)
+            .agg(
+                F.sum("copies").cast("bigint").alias("rows_read"),
+                F.count(F.lit(1)).alias("distinct_rows"),
+                F.count_if(pk.isNull()).cast("bigint").alias("null_keys"),
+                F.count_if(pk.isNotNull()).cast("bigint").alias("kept"),
+            )
+            .collect()
+        )
+        totals: dict[str, list[int]] = {}
+        for r in per_period:
+            t = totals.setdefault(r[b], [0, 0, 0])
+            t[0] += r["rows_read"]
+            t[1] += r["rows_read"] - r["distinct_rows"]
+            t[2] += r["null_keys"]
+        cleaning = [(f, *t) for f, t in sorted(totals.items())]
+        loaded = tuple(f for f, *_ in cleaning)
         clean = clean_from_counted(counted, schema)
         validated = validate_fact(clean, keys, schema)
         conformed = conform_validated(validated, schema, with_batch=True)
@@ -211,16 +231,19 @@ def run_load(
         # (batch, period), so it is metadata-sized.  Its total must equal the
         # rows the write counted.
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        ledger_rows = clean.groupBy(b, y, m).agg(F.count(F.lit(1)).alias("rows")).collect()
-        if sum(r["rows"] for r in ledger_rows) != written:
-            raise RuntimeError(f"fact write stored {written} rows, expected {sum(r['rows'] for r in ledger_rows)}")
-        entries = [(run_id, now, r[b], r[y], r[m], r["rows"]) for r in ledger_rows]
+        ledger_rows = [r for r in per_period if r["kept"] > 0]
+        expected = sum(r["kept"] for r in ledger_rows)
+        if expected != written:
+            raise RuntimeError(f"fact write stored {written} rows, expected {expected}")
+        entries = [(run_id, now, r[b], r[y], r[m], r["kept"]) for r in ledger_rows]
         # A batch whose rows were all removed is still recorded as loaded.
         stored_batches = {r[b] for r in ledger_rows}
         entries += [(run_id, now, f, None, None, 0) for f in loaded if f not in stored_batches]
         ledger = spark.createDataFrame(entries, LEDGER_SCHEMA)
         saved = ledger.groupBy(b).agg(F.sum("rows").cast("bigint").alias("rows_saved"))
-        cleaning_df = spark.createDataFrame(cleaning, batch_cleaning_counts(counted, schema).schema)
+        cleaning_df = spark.createDataFrame(
+            cleaning, f"`{b}` string, rows_read bigint, duplicates bigint, null_keys bigint"
+        )
         _, _, reconciliation, integrity, dim_report = run_together(
             lambda: ledger.write.mode("append").json(f"{out_dir}/{LEDGER_FOLDER}"),
             lambda: quarantine(rejected_rows(counted, schema), out_dir, run_id),
