@@ -34,3 +34,32 @@ def test_calendar_appends_only_new_dates(spark, tmp_path):
         (dt.date(2016, 4, 2), 2016, 4, 2),
         (dt.date(2016, 5, 1), 2016, 5, 1),
     ]
+
+
+def test_decode_files_one_task_per_file(spark, tmp_path):
+    import pandas as pd
+    import pyarrow as pa
+
+    from starloom.sources.fact_files import arrow_ipc_chunks, scan_fact_sas
+    from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+
+    schema = StructType(
+        [StructField("cicid", DoubleType()), StructField("i94port", StringType()), StructField("source_file", StringType())]
+    )
+    paths = []
+    for name, frame in (
+        ("i94_jan16_sub.sas7bdat", pd.DataFrame({"cicid": [1.0, float("nan")], "i94port": [b"NYC", None]})),
+        ("i94_feb16_sub.sas7bdat", pd.DataFrame({"cicid": [3.0], "i94port": ["LAX"], "extra": [7.0]})),
+    ):
+        path = str(tmp_path / name)
+        table = pa.Table.from_pandas(frame, preserve_index=False)
+        with pa.OSFile(path, "wb") as sink, pa.ipc.new_stream(sink, table.schema) as w:
+            w.write_table(table)
+        paths.append(path)
+    df = scan_fact_sas(spark, paths, schema, decoder=arrow_ipc_chunks)
+    got = sorted(((r.source_file, r.cicid, r.i94port) for r in df.collect()), key=lambda t: (t[0], t[1] is None, t[1] or 0))
+    assert got == [
+        ("i94_feb16_sub.sas7bdat", 3.0, "LAX"),
+        ("i94_jan16_sub.sas7bdat", 1.0, "NYC"),
+        ("i94_jan16_sub.sas7bdat", None, None),
+    ]
