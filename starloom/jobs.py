@@ -495,6 +495,11 @@ def arrivals_by_port_destination(spark: SparkSession, tables_dir: str) -> DataFr
     return analytics.count_by(conformed(spark, tables_dir), "port_id", "addr_id")
 
 
+def arrivals_by_age_and_visa_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrivals per age band and visa category: the age profile of each kind of visit."""
+    return analytics.arrivals_by_age(conformed(spark, tables_dir), "i94bir", "visacategory_id")
+
+
 def departures_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Departures per calendar month of the departure date."""
     return analytics.departures_by_month(conformed(spark, tables_dir))

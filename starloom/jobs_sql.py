@@ -430,3 +430,9 @@ DIMENSION_LABEL_CONFLICTS_SQL = _per_dim(
     f"list_sort(list(DISTINCT {others[0]}) FILTER (WHERE {others[0]} IS NOT NULL)) AS labels, count(*) AS rows "
     f"FROM clean_{rule} GROUP BY {key} HAVING count(DISTINCT {others[0]}) > 1"
 )
+ARRIVALS_BY_AGE_AND_VISA_CATEGORY_SQL = (
+    _WITH + "SELECT CASE WHEN i94bir IS NULL OR i94bir < 0 THEN 'unknown' WHEN i94bir <= 17 THEN '0-17' "
+    "WHEN i94bir <= 24 THEN '18-24' WHEN i94bir <= 34 THEN '25-34' WHEN i94bir <= 44 THEN '35-44' "
+    "WHEN i94bir <= 54 THEN '45-54' WHEN i94bir <= 64 THEN '55-64' ELSE '65+' END AS age_band, visacategory_id, "
+    "count(*) AS arrivals FROM conformed GROUP BY 1, 2"
+)

@@ -94,11 +94,15 @@ def band(value: Column, bands: Sequence[tuple[str, int, int | None]]) -> Column:
     return expr
 
 
-def arrivals_by_age(conformed: DataFrame, age: str = "i94bir") -> DataFrame:
-    """Arrivals per age band; NULL or negative ages are 'unknown'."""
+def age_band(age: str = "i94bir") -> Column:
+    """Age band label; NULL or negative ages are 'unknown'."""
     a = F.col(age)
-    b = F.when(a.isNull() | (a < 0), F.lit(UNKNOWN_AGE)).otherwise(band(a, AGE_BANDS))
-    return count_by(conformed, b.alias("age_band"))
+    return F.when(a.isNull() | (a < 0), F.lit(UNKNOWN_AGE)).otherwise(band(a, AGE_BANDS))
+
+
+def arrivals_by_age(conformed: DataFrame, age: str = "i94bir", *others: str) -> DataFrame:
+    """Arrivals per age band (and any further grouping columns)."""
+    return count_by(conformed, age_band(age).alias("age_band"), *others)
 
 
 def stay_days(arrival: str = "arr_date", departure: str = "dep_date") -> Column:
