@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.common import fold_remainder
+from starloom.llm.packing import pack_documents
 from starloom.llm.quality_classifier import fit_quality_model
 from starloom.sources.tables import read_table
 
@@ -20,3 +23,26 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = fit_quality_model(docs, labels.where(fold_remainder("doc_id", 4) != 2))
     scored = docs.select("doc_id", (fold_remainder("doc_id", 4) == 2).alias("held_out"), model.score().alias("score"))
     return scored.withColumn("predicted", F.when(F.col("score") >= GOOD_FROM, 1).otherwise(0))
+
+
+def default_tokenizer() -> str:
+    """The tokenizer that the packing jobs use, from the folder TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document goes when all are packed into sequences of 2048 tokens."""
+    return piece_digests(pack_documents(read_table(spark, tables_dir, "documents"), default_tokenizer()))
+
+
+def piece_digests(packed: DataFrame) -> DataFrame:
+    """Packed pieces with the length and checksum of their ids instead of the ids."""
+    return packed.select(
+        "doc_id",
+        "piece",
+        "start",
+        (F.octet_length("token_ids") / 4).cast("long").alias("length"),
+        F.crc32("token_ids").alias("ids_crc32"),
+        "sequence_id",
+        "offset",
+    )
