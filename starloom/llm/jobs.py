@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starloom.llm.common import fold_remainder
 from starloom.llm.packing import pack_documents
 from starloom.llm.quality_classifier import fit_quality_model
+from starloom.llm.simhash import near_duplicate_groups
 from starloom.sources.tables import read_table
 
 #: A document is kept when it is good with at least this probability.
@@ -46,3 +47,10 @@ def piece_digests(packed: DataFrame) -> DataFrame:
         "sequence_id",
         "offset",
     )
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and the group of near copies it belongs to."""
+    groups = near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+    fingerprint = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return groups.select("doc_id", fingerprint.alias("fingerprint"), "component_id")
