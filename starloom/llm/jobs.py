@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.common import fold_remainder
+from starloom.llm.decontamination import benchmark_matches
+from starloom.llm.line_dedup import drop_repeated_lines
 from starloom.llm.packing import pack_documents
-from starloom.llm.quality_classifier import fit_quality_model
+from starloom.llm.quality_classifier import QualityModel, fit_quality_model
 from starloom.llm.simhash import near_duplicate_groups
 from starloom.sources.tables import read_table
 
@@ -17,11 +19,15 @@ from starloom.sources.tables import read_table
 GOOD_FROM = 0.7
 
 
+def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Learnt from three quarters of the labels; the rest stays unseen, to measure it by."""
+    return fit_quality_model(docs, labels.where(fold_remainder("doc_id", 4) != 2))
+
+
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quality score of every document, learnt from three quarters of the labels."""
+    """Probability that each document is good, and the verdict on it."""
     docs = read_table(spark, tables_dir, "documents")
-    labels = read_table(spark, tables_dir, "labels")
-    model = fit_quality_model(docs, labels.where(fold_remainder("doc_id", 4) != 2))
+    model = quality_model(docs, read_table(spark, tables_dir, "labels"))
     scored = docs.select("doc_id", (fold_remainder("doc_id", 4) == 2).alias("held_out"), model.score().alias("score"))
     return scored.withColumn("predicted", F.when(F.col("score") >= GOOD_FROM, 1).otherwise(0))
 
@@ -54,3 +60,15 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     groups = near_duplicate_groups(read_table(spark, tables_dir, "documents"))
     fingerprint = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return groups.select("doc_id", fingerprint.alias("fingerprint"), "component_id")
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines of runs that an earlier document, or an earlier place in it, holds."""
+    return drop_repeated_lines(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold text of a benchmark item, verbatim or with other numbers, names or units."""
+    return benchmark_matches(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+    )

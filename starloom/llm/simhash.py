@@ -69,10 +69,11 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """(doc_id, text_hash, fingerprint, component_id) for each row of ``docs`` (doc_id, text).
+    """(doc_id, text_hash, fingerprint, component, component_id) for each row of ``docs`` (doc_id, text).
 
-    ``component_id`` is the smallest doc_id of the row's group; ``text_hash``
-    tells apart different texts that carry the same doc_id.
+    ``component`` is the smallest fingerprint of the row's group and
+    ``component_id`` the smallest doc_id; ``text_hash`` tells apart different
+    texts that carry the same doc_id.
     """
     prints = stored(
         docs.select("doc_id", F.xxhash64("text").alias("text_hash"), simhash("text", shingle_words).alias("fingerprint")),
@@ -84,8 +85,19 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
         "fingerprint", "first_doc", F.coalesce("component", "fingerprint").alias("component")
     )
     names = members.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    named = members.join(names, "component").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id")
+    named = members.join(names, "component").select("fingerprint", "component", "component_id")
+    return prints.join(named, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+    """``docs`` (doc_id, text and any other columns) with one document of each group, that of the smallest doc_id."""
+    groups = near_duplicate_groups(docs, shingle_words, max_distance)
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
+    stays = groups.groupBy("component").agg(F.min(rank).alias("first")).select("first.doc_id", "first.text_hash")
+    keyed = docs.select(F.xxhash64("doc_id", F.xxhash64("text")).alias("key"), F.struct("*").alias("doc"))
+    kept = keyed.join(stays.select(F.xxhash64("doc_id", "text_hash").alias("key")), "key", "left_semi")
+    # Rows repeated exactly share a key; one of them stays.
+    return kept.dropDuplicates(["key"]).select("doc.*")
 
 
 def fingerprint_links(prints: DataFrame, max_distance: int = 3) -> DataFrame:
