@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,3 +36,12 @@ def fold_remainder(column: str | Column, folds: int) -> Column:
     """CRC-32 of the id's decimal text modulo ``folds``: a stable random fold."""
     key = F.col(column) if isinstance(column, str) else column
     return F.crc32(key.cast("string").cast("binary")) % folds
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, with ``value`` computed once.
+
+    An expression used inside the lambda of ``transform`` or ``filter`` would
+    otherwise be computed again for every element.
+    """
+    return F.get(F.transform(F.array(value), body), F.lit(0))

@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.common import stored
+from starloom.llm.common import bind, stored
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 60) -> DataFrame:
@@ -111,10 +111,13 @@ def _windows(lines: str, min_chars: int) -> Column:
 
 def _without(text: str, deleted: str) -> Column:
     """The text's lines between the deleted ones, joined again."""
-    lines = F.split(text, "\n")
-    bounds = F.concat(F.array(F.lit(-1)), F.col(deleted), F.array(F.size(lines)))
-    between = F.transform(
-        F.sequence(F.lit(1), F.size(deleted) + 1),
-        lambda k: F.slice(lines, F.get(bounds, k - 1) + 2, F.get(bounds, k) - F.get(bounds, k - 1) - 1),
-    )
-    return F.array_join(F.flatten(between), "\n")
+
+    def between(bounds: Column, lines: Column) -> Column:
+        before = F.slice(bounds, 1, F.size(bounds) - 1)
+        return F.flatten(F.transform(before, lambda low, k: F.slice(lines, low + 2, F.get(bounds, k + 1) - low - 1)))
+
+    def rest(lines: Column) -> Column:
+        bounds = F.concat(F.array(F.lit(-1)), F.col(deleted), F.array(F.size(lines)))
+        return bind(bounds, lambda known: between(known, lines))
+
+    return F.array_join(bind(F.split(text, "\n"), rest), "\n")
