@@ -33,7 +33,7 @@ PIECES_PER_GROUP = 8192
 OPEN_SEQUENCES = 4096
 END_TOKEN = 0
 #: Word encodings that a Python worker remembers; beyond, it starts afresh.
-REMEMBERED_WORDS = 1 << 20
+REMEMBERED_WORDS = 1 << 19
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, token_ids binary, packing_group long"
 PACKED_SCHEMA = "doc_id long, piece int, start long, token_ids binary, sequence_id long, offset long"
@@ -144,6 +144,7 @@ def word_encoder(tokenizer_file: str):
 
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task per core
     tokenizer = Tokenizer.from_file(tokenizer_file)
+    plain = _plain_word_encoder(tokenizer)
     known: dict[bytes, bytes] = {}
 
     def encode(text: bytes) -> bytes:
@@ -153,8 +154,34 @@ def word_encoder(tokenizer_file: str):
             if len(known) + len(new) > REMEMBERED_WORDS:
                 known.clear()
                 new = list(dict.fromkeys(words))
+            if plain:
+                known.update((w, plain(w)) for w in new if w.isalpha() or w[:-1].isalpha() and w[-1:] in b".,")
+                new = [w for w in new if w not in known]
             encoded = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
             known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(new, encoded, strict=True))
         return b"".join([known[w] for w in words])
 
     return encode
+
+
+def _plain_word_encoder(tokenizer):
+    """A shortcut to the tokenizer's model for ASCII words, with or without a closing comma or full stop.
+
+    None unless normalisation only lower-cases such a word and splitting only
+    takes off the punctuation, so that the model sees the same pieces either way.
+    """
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return None
+    for mark in (",", "."):
+        pieces = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(letters.upper() + mark))
+        if [piece for piece, _ in pieces] != [letters, mark]:
+            return None
+    tokenize = tokenizer.model.tokenize
+
+    def encode(word: bytes) -> bytes:
+        text = word.lower().decode()
+        tokens = tokenize(text) if text.isalpha() else tokenize(text[:-1]) + tokenize(text[-1])
+        return b"".join([t.id.to_bytes(4, "little") for t in tokens])
+
+    return encode
