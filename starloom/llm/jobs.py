@@ -12,6 +12,7 @@ from starloom.llm.decontamination import benchmark_matches
 from starloom.llm.line_dedup import drop_repeated_lines
 from starloom.llm.packing import pack_documents
 from starloom.llm.quality_classifier import QualityModel, fit_quality_model
+from starloom.llm.quality_rules import judged_documents
 from starloom.llm.simhash import near_duplicate_groups
 from starloom.sources.tables import read_table
 
@@ -72,3 +73,17 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return benchmark_matches(
         read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
     )
+
+
+def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures of every document and whether the adaptive quality rules keep it."""
+    return judged_documents(read_table(spark, tables_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+    )
