@@ -11,6 +11,7 @@ from starloom.llm.common import fold_remainder
 from starloom.llm.decontamination import benchmark_matches
 from starloom.llm.line_dedup import drop_repeated_lines
 from starloom.llm.packing import pack_documents
+from starloom.llm.ppm import score_texts
 from starloom.llm.quality_classifier import QualityModel, fit_quality_model
 from starloom.llm.quality_rules import judged_documents
 from starloom.llm.simhash import near_duplicate_groups
@@ -87,3 +88,11 @@ def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
         "base_failed",
         "kept",
     )
+
+
+def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely a language model and word frequencies find every document, learnt from six sevenths of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = fold_remainder("doc_id", 7) == 2
+    measures = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    return score_texts(docs, docs.where(~held_out)).select("doc_id", held_out.alias("held_out"), *measures)
