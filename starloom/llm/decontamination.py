@@ -20,6 +20,7 @@ as one document.
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -45,6 +46,7 @@ UNITS = frozenset(
     "month months year years cent cents dollar dollars euro euros percent degree degrees".split()
 )
 NUMBER = re.compile(r"[+-]?[$€£]?\d[\d.,:/]*(%|[a-z]{1,3})?")
+OUTER_PUNCTUATION = re.compile(r"^\W+|\W+$")
 WORD, NUMBER_SLOT, UNIT_SLOT, PUNCTUATION = range(4)
 
 WINDOW_SCHEMA = "id long, at int, words int, window long, slots long, wording long"
@@ -116,7 +118,7 @@ def _windows(
             for size in [min(window_words, n)] if lengths is None else lengths:
                 if size < SHORTEST or size > n:
                     continue
-                for hashes in (templates.typed, templates.plain):
+                for hashes in templates.kinds:
                     windows = _rolling(hashes, size)
                     at = np.arange(len(windows))
                     if possible is not None:
@@ -148,6 +150,7 @@ class Templates:
         self.wording = codes["hash"]
         self.plain = np.where(codes["kind"] == WORD, codes["hash"], codes["kind"].astype(np.uint64))
         self.typed = np.where((codes["kind"] == WORD) & (codes["capital"] == 1) & ~opens, _NAME, self.plain)
+        self.kinds = [self.plain] if np.array_equal(self.typed, self.plain) else [self.typed, self.plain]
 
     def slots(self, hashes: np.ndarray, start: int, size: int) -> tuple[int, int] | None:
         """Hashes of which slots of a window are equal and of what its words are; None if it is mostly slots."""
@@ -163,6 +166,7 @@ class Templates:
 
 
 _CODE = np.dtype([("hash", "<u8"), ("kind", "u1"), ("capital", "u1"), ("closes", "u1")])
+ENTRY = struct.Struct("<QBBB")  # the same fields
 _NAME = np.uint64(PUNCTUATION)
 _known: dict[bytes, bytes] = {}
 
@@ -170,17 +174,16 @@ _known: dict[bytes, bytes] = {}
 def _template(word: bytes) -> bytes:
     """A word's entry: its hash without case and punctuation, its kind, a capital, the end of a sentence."""
     text = word.decode()
-    core = re.sub(r"^\W+|\W+$", "", text)
+    core = text if text.isalpha() else OUTER_PUNCTUATION.sub("", text)
     lower = core.lower()
     if not core:
         kind = PUNCTUATION
-    elif lower in NUMBER_WORDS or NUMBER.fullmatch(lower):
+    elif lower in NUMBER_WORDS or not lower.isalpha() and NUMBER.fullmatch(lower):
         kind = NUMBER_SLOT
     else:
         kind = UNIT_SLOT if lower in UNITS else WORD
-    closes = text.rstrip("\"')]»”’")[-1:] in (".", "!", "?", ":")
-    entry = (xxhash.xxh64_intdigest(lower.encode()), kind, core[:1].isupper(), closes)
-    return np.array(entry, _CODE).tobytes()
+    closes = core is not text and text.rstrip("\"')]»”’")[-1:] in (".", "!", "?", ":")
+    return ENTRY.pack(xxhash.xxh64_intdigest(lower.encode()), kind, core[:1].isupper(), closes)
 
 
 _BASE = 0x9E3779B97F4A7C15

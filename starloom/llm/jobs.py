@@ -15,6 +15,7 @@ from starloom.llm.ppm import score_texts
 from starloom.llm.quality_classifier import QualityModel, fit_quality_model
 from starloom.llm.quality_rules import judged_documents
 from starloom.llm.simhash import near_duplicate_groups
+from starloom.llm.substring_dedup import drop_repeated_passages
 from starloom.sources.tables import read_table
 
 #: A document is kept when it is good with at least this probability.
@@ -96,3 +97,9 @@ def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = fold_remainder("doc_id", 7) == 2
     measures = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     return score_texts(docs, docs.where(~held_out)).select("doc_id", held_out.alias("held_out"), *measures)
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document repeat elsewhere in passages of 35, and a checksum of the rest."""
+    kept = drop_repeated_passages(read_table(spark, tables_dir, "documents"), repeat_words=35)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))

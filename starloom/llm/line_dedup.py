@@ -52,12 +52,19 @@ def repeated_lines(docs: DataFrame, min_chars: int = 60) -> DataFrame:
         ),
         "line-windows",
     )
-    place = F.struct("doc_id", "key", "anchor")
-    repeated = windows.groupBy("fingerprint").agg(F.min(place).alias("low"), F.max(place).alias("high"))
-    candidates = windows.join(repeated.where("low != high").select("fingerprint"), "fingerprint", "left_semi")
+    # Written out, so that the joins below can split a common line's rows over several tasks.
+    place = F.xxhash64("doc_id", "key", "anchor")
+    repeated = stored(
+        windows.groupBy("fingerprint").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low != high"),
+        "repeated-fingerprints",
+    )
+    candidates = windows.join(repeated.select("fingerprint"), "fingerprint", "left_semi")
     start = F.struct("doc_id", "key", "first")
-    earliest = candidates.groupBy("content").agg(F.min(start).alias("low"), F.max(start).alias("high"))
-    later = candidates.join(earliest.where("low != high"), "content").where(start != F.col("low"))
+    earliest = stored(
+        candidates.groupBy("content").agg(F.min(start).alias("low"), F.max(start).alias("high")).where("low != high"),
+        "repeated-windows",
+    )
+    later = windows.join(earliest, "content").where(start != F.col("low"))
     return (
         later.select("key", F.explode("at").alias("at"))
         .groupBy("key")
@@ -86,7 +93,7 @@ def _windows(lines: str, min_chars: int) -> Column:
         return F.when(total["chars"] >= min_chars, total["lines"])
 
     def window(first: Column, size: Column) -> Column:
-        run = F.slice(lines, first + 1, size)
+        run = _part(F.col(lines), first, size)
         hashes = F.transform(run, lambda line: line["hash"])
         fingerprint = F.array_min(hashes)
         return F.struct(
@@ -98,9 +105,9 @@ def _windows(lines: str, min_chars: int) -> Column:
         )
 
     def around(line: Column, i: Column) -> Column:
-        after = F.slice(lines, i + 1, F.least(count - i, F.lit(min_chars)))
+        after = _part(F.col(lines), i, F.least(count - i, F.lit(min_chars)))
         reach = F.least(i + 1, F.lit(min_chars))
-        before = F.reverse(F.slice(lines, i + 2 - reach, reach))
+        before = F.reverse(_part(F.col(lines), i + 1 - reach, reach))
         return F.when(line["chars"] >= min_chars, F.array(window(i, F.lit(1)))).otherwise(
             F.array(window(i, taken(after)), window(i + 1 - taken(before), taken(before)))
         )
@@ -109,12 +116,20 @@ def _windows(lines: str, min_chars: int) -> Column:
     return F.filter(windows, lambda w: w["content"].isNotNull() & (F.size(w["at"]) > 0))
 
 
+def _part(lines: Column, first: Column, size: Column) -> Column:
+    """``size`` lines from number ``first`` on; slice() would copy the whole array each time."""
+    return F.transform(F.sequence(first, first + size - 1), lambda k: F.get(lines, k))
+
+
 def _without(text: str, deleted: str) -> Column:
     """The text's lines between the deleted ones, joined again."""
 
     def between(bounds: Column, lines: Column) -> Column:
-        before = F.slice(bounds, 1, F.size(bounds) - 1)
-        return F.flatten(F.transform(before, lambda low, k: F.slice(lines, low + 2, F.get(bounds, k + 1) - low - 1)))
+        def kept(low: Column, k: Column) -> Column:
+            high = F.get(bounds, k + 1)
+            return F.when(high - low > 1, _part(lines, low + 1, high - low - 1)).otherwise(F.array().cast("array<string>"))
+
+        return F.flatten(F.transform(F.slice(bounds, 1, F.size(bounds) - 1), kept))
 
     def rest(lines: Column) -> Column:
         bounds = F.concat(F.array(F.lit(-1)), F.col(deleted), F.array(F.size(lines)))
