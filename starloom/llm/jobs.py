@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.common import fold_remainder
 from starloom.llm.decontamination import benchmark_matches
+from starloom.llm.licenses import find_licences
 from starloom.llm.line_dedup import drop_repeated_lines
 from starloom.llm.packing import pack_documents
 from starloom.llm.ppm import score_texts
@@ -103,3 +104,8 @@ def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) ->
     """How many words of each document repeat elsewhere in passages of 35, and a checksum of the rest."""
     kept = drop_repeated_passages(read_table(spark, tables_dir, "documents"), repeat_words=35)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def licences_found(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence texts and statements in the documents, with their places."""
+    return find_licences(read_table(spark, tables_dir, "documents"))
