@@ -49,7 +49,7 @@ NUMBER = re.compile(r"[+-]?[$€£]?\d[\d.,:/]*(%|[a-z]{1,3})?")
 OUTER_PUNCTUATION = re.compile(r"^\W+|\W+$")
 WORD, NUMBER_SLOT, UNIT_SLOT, PUNCTUATION = range(4)
 
-WINDOW_SCHEMA = "id long, at int, words int, window long, slots long, wording long"
+WINDOW_SCHEMA = "id long, at int, words int, window long, slots long, wording long, filled array<long>"
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window_words: int = 13) -> DataFrame:
@@ -57,8 +57,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window_words: int =
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text.  ``n_windows``
     counts the places of the item whose windows were found, ``n_verbatim`` those
-    found with the same words in their slots.  One verbatim window is enough; with
-    other words in the slots, most of the item must be there.
+    found with the same words in their slots.  One verbatim window is enough.  With
+    other words in the slots, most of the item must be there, and throughout it each
+    number, unit or name must stand for the same one.
     """
     items = stored(
         benchmark.select(F.col("item_id").cast("long").alias("id"), text_bytes().alias("text"))
@@ -77,20 +78,24 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window_words: int =
         lambda batches: _windows(batches, window_words, lengths, packed), WINDOW_SCHEMA
     )
     matches = (
-        found.drop("at")
-        .distinct()
-        .withColumnsRenamed({"id": "doc_id", "wording": "doc_wording"})
+        found.distinct()
+        .withColumnsRenamed({"id": "doc_id", "at": "doc_at", "wording": "doc_wording", "filled": "doc_filled"})
         .join(items.withColumnRenamed("id", "item_id"), ["window", "slots", "words"])
     )
-    verbatim = F.when(F.col("wording") == F.col("doc_wording"), F.col("at"))
-    counted = matches.groupBy("doc_id", "item_id").agg(
-        F.count_distinct("at").alias("n_windows"), F.count_distinct(verbatim).alias("n_verbatim")
+    # Windows of one copy of the item are all shifted by the same number of words.
+    pairs = F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("filled", "doc_filled"))))
+    copies = matches.groupBy("doc_id", "item_id", (F.col("doc_at") - F.col("at")).alias("shift")).agg(
+        F.count_distinct("at").alias("n_windows"),
+        F.count_distinct(F.when(F.col("wording") == F.col("doc_wording"), F.col("at"))).alias("n_verbatim"),
+        pairs.alias("pairs"),
     )
+    one_to_one = [F.size(F.array_distinct(F.col(f"pairs.{side}"))) == F.size("pairs") for side in ("filled", "doc_filled")]
     places = items.groupBy(F.col("id").alias("item_id")).agg(F.count_distinct("at").alias("places"))
     return (
-        counted.join(places, "item_id")
-        .where("n_verbatim > 0 or 2 * n_windows > places")
-        .select("doc_id", "item_id", "n_windows", "n_verbatim")
+        copies.join(places, "item_id")
+        .where((F.col("n_verbatim") > 0) | (F.expr("2 * n_windows > places") & one_to_one[0] & one_to_one[1]))
+        .groupBy("doc_id", "item_id")
+        .agg(F.max("n_windows").alias("n_windows"), F.max("n_verbatim").alias("n_verbatim"))
     )
 
 
@@ -128,11 +133,11 @@ def _windows(
                         slots = templates.slots(hashes, start, size)
                         if slots is not None:
                             rows.append((id_, start, size, int(windows[start].view(np.int64)), *slots))
-        columns = list(zip(*rows, strict=True)) or [()] * 6
-        types = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
+        columns = list(zip(*rows, strict=True)) or [()] * 7
+        types = [pa.int64(), pa.int32(), pa.int32(), *[pa.int64()] * 3, pa.list_(pa.int64())]
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-            ["id", "at", "words", "window", "slots", "wording"],
+            ["id", "at", "words", "window", "slots", "wording", "filled"],
         )
 
 
@@ -152,17 +157,19 @@ class Templates:
         self.typed = np.where((codes["kind"] == WORD) & (codes["capital"] == 1) & ~opens, _NAME, self.plain)
         self.kinds = [self.plain] if np.array_equal(self.typed, self.plain) else [self.typed, self.plain]
 
-    def slots(self, hashes: np.ndarray, start: int, size: int) -> tuple[int, int] | None:
-        """Hashes of which slots of a window are equal and of what its words are; None if it is mostly slots."""
+    def slots(self, hashes: np.ndarray, start: int, size: int) -> tuple[int, int, list[int]] | None:
+        """Which slots of a window are equal and what all its words are, as hashes; and the words in the slots.
+
+        None if the window is mostly slots.
+        """
         words = self.wording[start : start + size]
-        in_slots = words[hashes[start : start + size] != words].tolist()
+        in_slots = words[hashes[start : start + size] != words].view(np.int64).tolist()
         if 2 * len(in_slots) > size:
             return None
         order = {word: i for i, word in enumerate(dict.fromkeys(in_slots))}
         pattern = np.array([order[word] for word in in_slots], np.int64)
-        return tuple(
-            int.from_bytes(xxhash.xxh64_digest(a.tobytes()), "big", signed=True) for a in (pattern, words)
-        )
+        hashed = (int.from_bytes(xxhash.xxh64_digest(a.tobytes()), "big", signed=True) for a in (pattern, words))
+        return *hashed, in_slots
 
 
 _CODE = np.dtype([("hash", "<u8"), ("kind", "u1"), ("capital", "u1"), ("closes", "u1")])

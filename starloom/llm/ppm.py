@@ -5,8 +5,9 @@ Each byte is predicted from the ``ORDER`` bytes before it.  If the context never
 led to that byte, the model escapes to the context that is one byte shorter, and
 so on down to all bytes being equally likely.  A shorter context leaves out the
 bytes that the longer one already offered (symbol exclusion), so that the
-probabilities of all texts add up to one.  The chance of an escape grows with the
-number of different bytes a context has led to.  A text's score is the decimal
+probabilities of all texts add up to one.  Every byte that a context has led to
+gives half an occurrence to the escape, so contexts that led to many different
+bytes escape more often.  A text's score is the decimal
 logarithm of its probability, that is its code length with the sign changed.
 
 All contexts are counted over all training texts.  The trie that scores holds the
@@ -48,7 +49,7 @@ class Level:
 
     contexts: np.ndarray
     offered: np.ndarray  # occurrences of the bytes the node keeps
-    escapes: np.ndarray  # different bytes kept, and occurrences of the bytes it doesn't
+    rest: np.ndarray  # occurrences of the bytes it doesn't keep
     kinds: np.ndarray  # different bytes kept
     below: np.ndarray  # occurrences of the bytes kept after the next shorter context
     pairs: np.ndarray  # context and byte
@@ -182,8 +183,7 @@ def fit_levels(grams: DataFrame) -> list[Level]:
             seen = np.where(contexts & 255 == END[0], offered, _find(shorter.pairs, shorter.counts, contexts))
             after = _find(shorter.pairs, shorter.counts, own & ((1 << 8 * order) - 1))
             below = np.add.reduceat(after, first)
-        escapes = kinds + np.maximum(seen - offered, 0)
-        levels.append(Level(contexts, offered, escapes, kinds, below, own, n))
+        levels.append(Level(contexts, offered, np.maximum(seen - offered, 0), kinds, below, own, n))
     return levels
 
 
@@ -207,11 +207,12 @@ def log_probabilities(grams: np.ndarray, levels: list[Level]) -> np.ndarray:
         at = np.minimum(np.searchsorted(level.contexts, pairs >> 8), len(level.contexts) - 1)
         known = level.contexts[at] == pairs >> 8
         count = _find(level.pairs, level.counts, pairs)
-        escapes = level.escapes[at] - out_kinds[open_]
-        total = level.offered[at] - out_count[open_] + escapes
-        share = np.where(count > 0, count, escapes)
-        step = np.log10(np.maximum(share, 1) / np.maximum(total, 1))
-        result[open_] += np.where(known, step, 0)
+        escape = (level.kinds[at] - out_kinds[open_]) / 2 + level.rest[at]
+        total = level.offered[at] - out_count[open_] + level.rest[at]
+        share = np.where(count > 0, count - 0.5, escape)
+        # Where all bytes of the context are excluded already, the escape is certain.
+        sure = ~known | (total == 0)
+        result[open_] += np.log10(np.where(sure, 1, share) / np.where(sure, 1, total))
         out_count[open_] = np.where(known, level.below[at], out_count[open_])
         out_kinds[open_] = np.where(known, level.kinds[at], out_kinds[open_])
         open_ = open_[count == 0]
