@@ -263,7 +263,7 @@ def conform_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_working_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Position, name and type of each column of the written fact layout."""
     fact = conform.conform_validated(validated(spark, tables_dir), S, with_batch=False)
-    return conform.layout(fact, S)
+    return conform.layout(fact)
 
 
 def integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -423,7 +423,7 @@ DEPARTURES_BY_MONTH_SQL = (
 STAY_LENGTH_BY_VISA_CATEGORY_SQL = (
     _WITH + "SELECT visacategory_id, count(*) AS stays, avg(date_diff('day', arr_date, dep_date)) AS avg_stay_days, "
     "CAST(max(date_diff('day', arr_date, dep_date)) AS INTEGER) AS max_stay_days FROM conformed "
-    "WHERE dep_date IS NOT NULL GROUP BY 1"
+    "WHERE dep_date >= arr_date GROUP BY 1"
 )
 DIMENSION_LABEL_CONFLICTS_SQL = _per_dim(
     lambda rule, table, key, others: f"SELECT '{rule}' AS dimension, {key} AS key, "
@@ -436,3 +436,4 @@ ARRIVALS_BY_AGE_AND_VISA_CATEGORY_SQL = (
     "WHEN i94bir <= 54 THEN '45-54' WHEN i94bir <= 64 THEN '55-64' ELSE '65+' END AS age_band, visacategory_id, "
     "count(*) AS arrivals FROM conformed GROUP BY 1, 2"
 )
+FACT_ROWS_BY_BATCH_SQL = _WITH + "SELECT source_file, count(*) AS fact_rows FROM conformed GROUP BY 1"

@@ -158,8 +158,7 @@ def conform_fact(clean: DataFrame, keys: KeySets, schema: StarSchema, with_batch
     return conform_validated(validate_fact(clean, keys, schema), schema, with_batch)
 
 
-def layout(conformed: DataFrame, schema: StarSchema) -> DataFrame:
+def layout(conformed: DataFrame) -> DataFrame:
     """(position, name, type) of the written fact layout."""
-    types = {f.name: f.dataType.simpleString() for f in conformed.schema.fields}
-    rows = [(i + 1, c, types[c]) for i, c in enumerate(schema.output_columns)]
+    rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(conformed.schema.fields)]
     return conformed.sparkSession.createDataFrame(rows, "position int, name string, type string")

@@ -155,8 +155,7 @@ def rule_dimensions(
             inputs = (tables["port_codes"], tables["airport_codes"])
         else:
             raise KeyError(f"no lookup table {src.table!r} for rule {fk.rule!r}")
-        cols = [c for c in (src.key, src.label, src.extra) if c]
-        out[fk.rule] = RuleDimension(fk.rule, src, fk.default, raw.select(*cols), inputs)
+        out[fk.rule] = RuleDimension(fk.rule, src, fk.default, raw, inputs)
     return out
 
 

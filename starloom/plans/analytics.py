@@ -129,16 +129,16 @@ def arrivals_by_region(conformed: DataFrame, dims: Mapping[str, RuleDimension],
 def arrivals_rollup(conformed: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Counts over the grouping sets (c1..cn), (c1, c2), (c1) and ().
 
-    ``level`` is how many of the columns are rolled up.  The grouping sets
-    expand each row inside the map stage and aggregate partially before the
-    shuffle.
+    ``level`` is how many of the columns are rolled up.  Rows are counted by all
+    columns first, so only counts are copied for each grouping set.
     """
     cols = list(columns)
     sets = [[F.col(c) for c in s] for s in (cols, cols[:2], cols[:1], [])]
     level = F.bit_count(F.grouping_id(*cols)).cast("int").alias("level")
     return (
-        conformed.groupingSets(sets, *cols)
-        .agg(level, F.count(F.lit(1)).alias(ARRIVALS))
+        count_by(conformed, *cols)
+        .groupingSets(sets, *cols)
+        .agg(level, F.sum(ARRIVALS).alias(ARRIVALS))
         .select(*cols, "level", ARRIVALS)
     )
 
@@ -197,10 +197,10 @@ def departures_by_month(conformed: DataFrame, departure: str = "dep_date") -> Da
 
 
 def stay_by(conformed: DataFrame, key: str, arrival: str = "arr_date", departure: str = "dep_date") -> DataFrame:
-    """Per key: rows with a departure date, and their mean and longest stay in days."""
+    """Per key: rows that departed on or after arrival, and their mean and longest stay in days."""
     days = stay_days(arrival, departure)
     return (
-        conformed.where(F.col(departure).isNotNull())
+        conformed.where(F.col(departure) >= F.col(arrival))
         .groupBy(key)
         .agg(
             F.count(F.lit(1)).alias("stays"),

@@ -12,8 +12,6 @@ import datetime as _dt
 from starloom.functions.dates import sas_day_of
 from starloom.model import DateRule, ForeignKey, LookupSource, StarSchema
 
-# Upper bound for arrival days: the load's as-of date, inclusive.
-DEFAULT_AS_OF = _dt.date(2017, 1, 1)
 # Upper bound for departure days: 2060-01-01, inclusive (day 36525).
 DEPARTURE_LIMIT = _dt.date(2060, 1, 1)
 
@@ -96,8 +94,9 @@ LOOKUP_TABLES = (
 FACT_TABLES = ("arrival_records", "arrival_records_text")
 
 
-def arrivals_schema(as_of: _dt.date = DEFAULT_AS_OF, departure_limit: _dt.date = DEPARTURE_LIMIT) -> StarSchema:
-    """The arrivals star schema with arrival days bounded by ``as_of``."""
+def arrivals_schema(as_of: _dt.date | None = None, departure_limit: _dt.date = DEPARTURE_LIMIT) -> StarSchema:
+    """The arrivals star schema; arrival days after ``as_of`` (default: today) are invalid."""
+    as_of = as_of or _dt.date.today()
     dates = (
         DateRule("arrival_date", "arrdate", "arr_date", sas_day_of(as_of), month_fallback=True),
         DateRule("depart_date", "depdate", "dep_date", sas_day_of(departure_limit), month_fallback=False),
@@ -114,4 +113,5 @@ def arrivals_schema(as_of: _dt.date = DEFAULT_AS_OF, departure_limit: _dt.date =
     )
 
 
-ARRIVALS = arrivals_schema()
+# For the files of 2016, whose last arrivals are from before the new year.
+ARRIVALS = arrivals_schema(as_of=_dt.date(2017, 1, 1))

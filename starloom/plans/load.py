@@ -6,7 +6,8 @@ per batch, drop NULL keys, validate against the stored dimensions, repair,
 convert dates, and write the calendar, the fact, a ledger of loaded batches
 and the audit reports.
 
-The only fact-sized shuffle is the per-batch de-duplication.  Its result
+The fact is shuffled twice, to de-duplicate each batch and to write partitions
+of even files.  The result of the first
 (distinct rows with their copy counts) is staged once as a Parquet table in
 the run's shared output folder, which cuts the lineage; every later action
 (fact write, calendar, reports) reads it, and the dimension lookups are
@@ -15,21 +16,27 @@ broadcast hash joins inside the same stages.
 Write modes:
 
 * ``append``  - add this load's rows to the store (the default).
-* ``replace`` - replace the stored partitions this load writes.
-* ``resume``  - skip batches the ledger records as loaded; reload the rest,
-  replacing the partitions they write (and reloading any loaded batch that
-  shares one of those partitions), so a run that stopped part-way is
-  finished without doubling rows.
+* ``replace`` - replace the stored partitions this load writes, whichever
+  batches their rows came from.
+* ``resume``  - load the given batches that are not completely stored.  Rows
+  that a stopped run left of them are replaced; rows of all other batches
+  stay, also in the same partitions and if those batches are not given.
+
+Every stored row keeps the name of its batch, and the ledger records what each
+run stored per batch and partition.  A batch is completely stored unless a
+later ``replace`` took one of its partitions.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.concurrency import run_together
@@ -38,16 +45,18 @@ from starloom.operators.cleaning import clean_from_counted, counted_fact, reject
 from starloom.operators.conform import DEFAULT_MAX_BROADCAST_KEYS, conform_validated, key_sets, validate_fact
 from starloom.operators.dimensions import RuleDimension, dimension_key_report, rule_dimensions
 from starloom.operators.quality import integrity_report, load_reconciliation
-from starloom.plans.arrivals import ARRIVALS
+from starloom.sources.dimension_files import read_lookup_csv
+from starloom.sources.fact_files import list_batch_files, pandas_sas_chunks, scan_fact_batches
+from starloom.sources.files import exists, remove_tree
 from starloom.sources.sinks import (
     CALENDAR_FOLDER,
     FACT_FOLDER,
     append_new_dates,
     calendar_rows,
-    path_exists,
     read_calendar,
     read_fact,
     read_json,
+    stream_owned,
     write_dimensions,
     write_fact,
 )
@@ -56,7 +65,9 @@ LEDGER_FOLDER = "_ledger"
 STAGING_FOLDER = "_staging"
 QUARANTINE_FOLDER = "quarantine"
 REPORTS_FOLDER = "reports"
-LEDGER_SCHEMA = "run_id string, loaded_at timestamp, source_file string, i94yr int, i94mon int, rows bigint"
+LEDGER_SCHEMA = (
+    "run_id string, loaded_at timestamp, mode string, source_file string, i94yr int, i94mon int, rows bigint"
+)
 MODES = ("append", "replace", "resume")
 
 
@@ -83,13 +94,23 @@ class LoadResult:
     def fact(self, spark: SparkSession) -> DataFrame:
         return stored_fact(spark, self.out_dir, self.schema)
 
+    def rows_by_batch(self, spark: SparkSession) -> DataFrame:
+        return fact_rows_by_batch(spark, self.out_dir, self.schema)
+
     def calendar(self, spark: SparkSession) -> DataFrame:
         return read_calendar(spark, self.calendar_path)
 
 
-def stored_fact(spark: SparkSession, out_dir: str, schema: StarSchema = ARRIVALS) -> DataFrame:
-    """The stored fact read back with its schema, in the written layout."""
-    return read_fact(spark, f"{out_dir}/{FACT_FOLDER}", schema.output_schema_ddl(), schema.output_columns)
+def stored_fact(spark: SparkSession, out_dir: str, schema: StarSchema, with_batch: bool = False) -> DataFrame:
+    """The stored fact read back with its schema, in the written layout; optionally with the batch names."""
+    columns = [*schema.output_columns, *([schema.batch_column] if with_batch else [])]
+    return read_fact(spark, f"{out_dir}/{FACT_FOLDER}", schema.output_schema_ddl(with_batch=True), columns)
+
+
+def fact_rows_by_batch(spark: SparkSession, out_dir: str, schema: StarSchema) -> DataFrame:
+    """Stored fact rows per batch file."""
+    stored = stored_fact(spark, out_dir, schema, with_batch=True)
+    return stored.groupBy(schema.batch_column).agg(F.count("*").alias("fact_rows"))
 
 
 def stored_dimension_schema(dim: RuleDimension) -> str:
@@ -117,37 +138,53 @@ def prepare_and_store_dimensions(
 
 def read_ledger(spark: SparkSession, out_dir: str) -> DataFrame | None:
     path = f"{out_dir}/{LEDGER_FOLDER}"
-    return read_json(spark, path, LEDGER_SCHEMA) if path_exists(path, spark) else None
+    return read_json(spark, path, LEDGER_SCHEMA) if exists(spark, path) else None
 
 
-def _batches_to_load(
-    spark: SparkSession, typed: DataFrame, out_dir: str, schema: StarSchema
-) -> list[str] | None:
-    """For resume: the batches to (re)load, or None to load everything.
+def complete_batches(spark: SparkSession, out_dir: str, schema: StarSchema) -> set[str]:
+    """Batches all of whose rows are stored, by the ledger (a row per run, batch and partition).
 
-    Works on small metadata only: the ledger and the distinct (batch,
-    period) pairs of the input, never on fact rows.
+    The run that loaded a batch last counts, unless a later one replaced a
+    partition that it wrote.
     """
     ledger = read_ledger(spark, out_dir)
-    if ledger is None:
-        return None
-    b = schema.batch_column
-    y, m = schema.period
-    done: dict[str, set[tuple[int, int]]] = {}
-    for r in ledger.select(b, y, m).distinct().collect():
-        periods_done = done.setdefault(r[b], set())
-        if r[y] is not None:
-            periods_done.add((r[y], r[m]))
-    periods: dict[str, set[tuple[int, int]]] = {}
-    for r in typed.select(b, y, m).distinct().collect():
-        periods.setdefault(r[b], set()).add((r[y], r[m]))
-    todo = {f for f in periods if f not in done}
-    while True:
-        touched = set().union(*(periods[f] for f in todo)) if todo else set()
-        extra = {f for f, ps in done.items() if f in periods and f not in todo and ps & touched}
-        if not extra:
-            return sorted(todo)
-        todo |= extra
+    entries = ledger.collect() if ledger is not None else []
+
+    def partition(entry) -> tuple:
+        return tuple(entry[c] for c in schema.period)
+
+    replaced, last = {}, {}
+    for e in entries:
+        if e.mode == "replace" and e.rows:
+            replaced[partition(e)] = max(replaced.get(partition(e), e.loaded_at), e.loaded_at)
+        last[e[schema.batch_column]] = max(last.get(e[schema.batch_column], e.loaded_at), e.loaded_at)
+    lost = {
+        e[schema.batch_column]
+        for e in entries
+        if e.rows and e.loaded_at == last[e[schema.batch_column]] < replaced.get(partition(e), e.loaded_at)
+    }
+    return last.keys() - lost
+
+
+def _write_resumed(
+    spark: SparkSession, fact: DataFrame, batches: Sequence[str], out_dir: str, staging: str, schema: StarSchema, counts: dict
+) -> dict[str, int]:
+    """Append the rows of ``batches``, replacing those that a stopped run left of them."""
+    path = f"{out_dir}/{FACT_FOLDER}"
+    own = F.col(schema.batch_column).isin(list(batches))
+    stored = stored_fact(spark, out_dir, schema, with_batch=True) if exists(spark, path) else fact.limit(0)
+    begun = [tuple(r) for r in stored.where(own).select(*schema.period).distinct().collect()]
+    if not begun:
+        return write_fact(fact, path, schema.period, counts=counts)
+    year, month = (F.col(c) for c in schema.period)
+    touched = reduce(or_, (year.eqNullSafe(F.lit(y)) & month.eqNullSafe(F.lit(m)) for y, m in begun))
+    # Rows of other batches in these partitions are set aside, then written again beside the new ones.
+    stored.where(touched & ~F.coalesce(own, F.lit(False))).write.parquet(f"{staging}/others")
+    others = spark.read.schema(stored.schema).parquet(f"{staging}/others")
+    both = fact.where(touched).unionByName(others)
+    rewritten = write_fact(both, path, schema.period, replace=True, counts=counts)
+    added = write_fact(fact.where(~touched), path, schema.period, counts=counts)
+    return {name: rewritten[name] + added[name] for name in counts}
 
 
 def run_load(
@@ -155,13 +192,15 @@ def run_load(
     typed: DataFrame,
     lookups: Mapping[str, DataFrame],
     out_dir: str,
-    schema: StarSchema = ARRIVALS,
+    schema: StarSchema,
     mode: str = "append",
     max_broadcast_keys: int = DEFAULT_MAX_BROADCAST_KEYS,
 ) -> LoadResult:
     """Load typed batches (see ``typed_union``) and lookups into ``out_dir``."""
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
+    if stream_owned(spark, f"{out_dir}/{FACT_FOLDER}"):
+        raise ValueError(f"{out_dir} belongs to a stream, whose readers would not see this load; use another folder")
     run_id = uuid.uuid4().hex
     b = schema.batch_column
     y, m = schema.period
@@ -169,11 +208,9 @@ def run_load(
     dims, dim_report = prepare_and_store_dimensions(spark, lookups, out_dir, schema)
     keys = key_sets(dims, schema, max_broadcast_keys)
 
-    files = None
     if mode == "resume":
-        files = _batches_to_load(spark, typed, out_dir, schema)
-        if files is not None:
-            typed = typed.where(F.col(b).isin(files))
+        done = complete_batches(spark, out_dir, schema)
+        typed = typed.where(~F.col(b).isin(list(done))) if done else typed
 
     # The distinct rows with their copy counts are staged as a Parquet table
     # in the shared output folder: later steps read only the columns they
@@ -210,37 +247,31 @@ def run_load(
         # Calendar and fact are written together; the ledger entry that marks
         # a batch as loaded is written only after both have committed.  The
         # calendar appends only new dates, so repeating it is harmless.  The
-        # write itself counts the rows it stores (one metric, whatever the
-        # number of batches).
-        written = 0
+        # write itself counts the rows it stores of each batch.
+        written = {}
         if loaded:
-            obs = Observation(f"saved_{run_id}")
-            observed = conformed.observe(obs, F.count(F.lit(1)).alias("rows"))
-            run_together(
-                lambda: append_new_dates(spark, calendar_rows(conformed), f"{out_dir}/{CALENDAR_FOLDER}"),
-                lambda: write_fact(
-                    observed.select(*schema.output_columns),
-                    f"{out_dir}/{FACT_FOLDER}",
-                    schema.period,
-                    replace=mode != "append",
-                ),
+            counts = {f"batch_{i}": F.count_if(F.col(b) == name) for i, name in enumerate(loaded)}
+            fact_path = f"{out_dir}/{FACT_FOLDER}"
+
+            def write() -> dict[str, int]:
+                if mode == "resume":
+                    return _write_resumed(spark, conformed, loaded, out_dir, staging, schema, counts)
+                return write_fact(conformed, fact_path, schema.period, replace=mode == "replace", counts=counts)
+
+            _, written = run_together(
+                lambda: append_new_dates(spark, calendar_rows(conformed), f"{out_dir}/{CALENDAR_FOLDER}"), write
             )
-            written = int(obs.get.get("rows", 0))
 
-        # Ledger of what this run stored, per batch and partition: one row per
-        # (batch, period), so it is metadata-sized.  Its total must equal the
-        # rows the write counted.
+        # Ledger of what this run stored, per batch and partition.  A batch whose
+        # rows were all removed is recorded as well, with no rows.
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        ledger_rows = [r for r in per_period if r["kept"] > 0]
-        expected = sum(r["kept"] for r in ledger_rows)
-        if expected != written:
-            raise RuntimeError(f"fact write stored {written} rows, expected {expected}")
-        entries = [(run_id, now, r[b], r[y], r[m], r["kept"]) for r in ledger_rows]
-        # A batch whose rows were all removed is still recorded as loaded.
-        stored_batches = {r[b] for r in ledger_rows}
-        entries += [(run_id, now, f, None, None, 0) for f in loaded if f not in stored_batches]
+        entries = [(run_id, now, mode, r[b], r[y], r[m], r["kept"]) for r in per_period if r["kept"] > 0]
+        stored_batches = {entry[3] for entry in entries}
+        entries += [(run_id, now, mode, f, None, None, 0) for f in loaded if f not in stored_batches]
         ledger = spark.createDataFrame(entries, LEDGER_SCHEMA)
-        saved = ledger.groupBy(b).agg(F.sum("rows").cast("bigint").alias("rows_saved"))
+        saved = spark.createDataFrame(
+            [(name, int(written[f"batch_{i}"])) for i, name in enumerate(loaded)], f"`{b}` string, rows_saved bigint"
+        )
         cleaning_df = spark.createDataFrame(
             cleaning, f"`{b}` string, rows_read bigint, duplicates bigint, null_keys bigint"
         )
@@ -252,10 +283,26 @@ def run_load(
             lambda: _write_report(dim_report, out_dir, "dimension_keys", run_id),
         )
     finally:
-        _remove_own_folder(staging)
+        remove_tree(spark, staging)
     return LoadResult(run_id, out_dir, schema, integrity, reconciliation, dim_report, loaded)
 
 
+def load_folders(
+    spark: SparkSession,
+    batch_folder: str,
+    lookup_folder: str,
+    out_dir: str,
+    schema: StarSchema,
+    mode: str = "append",
+    sas_decoder=pandas_sas_chunks,
+) -> LoadResult:
+    """Load a folder of batch files and a folder of headed CSV lookups, named after their tables, into ``out_dir``."""
+    typed = scan_fact_batches(spark, batch_folder, schema, sas_decoder)
+    names = {path: path.rsplit("/", 1)[-1] for path in list_batch_files(spark, lookup_folder)}
+    lookups = {name[:-4]: read_lookup_csv(spark, path) for path, name in names.items() if name.endswith(".csv")}
+    return run_load(spark, typed, lookups, out_dir, schema, mode)
+
+
 def quarantine(rejected: DataFrame, out_dir: str, run_id: str) -> str:
     """Store rows removed by cleaning, with reason and copies removed, for this run."""
     path = f"{out_dir}/{QUARANTINE_FOLDER}/run_id={run_id}"
@@ -270,13 +317,6 @@ def stage_counted(spark: SparkSession, typed: DataFrame, out_dir: str, run_id: s
     return spark.read.parquet(path)
 
 
-def _remove_own_folder(path: str) -> None:
-    """Delete a staging folder this run created under its own run id."""
-    from starloom.sources.files import remove_tree
-
-    remove_tree(path)
-
-
 def _write_report(df: DataFrame, out_dir: str, name: str, run_id: str) -> DataFrame:
     """Store a report of this run and return it read back from the store."""
     path = f"{out_dir}/{REPORTS_FOLDER}/{name}/run_id={run_id}"

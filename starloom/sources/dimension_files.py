@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 def read_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
     """One headed CSV lookup, every column a string, empty fields NULL."""
-    return spark.read.option("header", True).option("inferSchema", False).option("mode", "FAILFAST").csv(path)
+    return spark.read.option("header", True).option("inferSchema", False).option("multiLine", True).option("escape", '"').option("mode", "FAILFAST").csv(path)
 
 
 def read_lookups(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, DataFrame]:

@@ -9,6 +9,7 @@ of one format in a single scan; the batch name comes from the scan's
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from starloom.model import StarSchema
 from starloom.operators.projection import project_typed, union_batches
+from starloom.sources.files import first_line, is_folder
 
 BATCH = "source_file"
 
@@ -61,7 +63,7 @@ def raw_arrival_schema(with_batch: bool = True) -> StructType:
     return StructType(fields)
 
 
-def csv_header(path: str, encoding: str = "utf-8", spark: SparkSession | None = None) -> tuple[str, ...]:
+def csv_header(spark: SparkSession, path: str, encoding: str = "utf-8") -> tuple[str, ...]:
     """Column names on the first line of a headed CSV file.
 
     Only the first line is read; names are split on commas as written,
@@ -70,20 +72,16 @@ def csv_header(path: str, encoding: str = "utf-8", spark: SparkSession | None =
     import csv
     import io
 
-    from starloom.sources.files import first_line
-
     line = first_line(spark, path).decode(encoding)
     return tuple(next(csv.reader(io.StringIO(line)), []))
 
 
 def group_by_header(
-    paths: Sequence[str], spark: SparkSession | None = None, max_workers: int = 16
+    spark: SparkSession, paths: Sequence[str], max_workers: int = 16
 ) -> dict[tuple[str, ...], list[str]]:
     """Paths grouped by their header line, headers read concurrently."""
-    from concurrent.futures import ThreadPoolExecutor
-
     with ThreadPoolExecutor(max_workers=max(1, min(max_workers, len(paths)))) as pool:
-        headers = list(pool.map(lambda p: csv_header(p, spark=spark), paths))
+        headers = list(pool.map(lambda p: csv_header(spark, p), paths))
     groups: dict[tuple[str, ...], list[str]] = {}
     for p, h in zip(paths, headers):
         groups.setdefault(h, []).append(p)
@@ -110,7 +108,7 @@ def scan_fact_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     type is inferred; empty fields read as NULL.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    groups = group_by_header(paths, spark)
+    groups = group_by_header(spark, paths)
     frames = [_scan_one_header(spark, g) for g in groups.values()]
     out = frames[0]
     for f in frames[1:]:
@@ -164,12 +162,12 @@ def pandas_sas_chunks(path: str, chunk_rows: int = 200_000) -> Iterator[pd.DataF
             yield chunk
 
 
-def arrow_ipc_chunks(path: str) -> Iterator[pd.DataFrame]:
-    """Decode one Arrow IPC stream file, one record batch at a time."""
-    import pyarrow as pa
+def parquet_chunks(path: str) -> Iterator[pd.DataFrame]:
+    """Decode one Parquet file, one record batch at a time."""
+    import pyarrow.parquet as pq
 
     with _open_input(path) as f:
-        for rb in pa.ipc.open_stream(f):
+        for rb in pq.ParquetFile(f).iter_batches():
             yield rb.to_pandas()
 
 
@@ -217,17 +215,17 @@ def scan_fact_sas(
 ) -> DataFrame:
     """Decode SAS7BDAT files into records, one file per task.
 
-    Spark lists the files (``binaryFile`` without reading content) and
-    spreads them one per partition; each task streams its file in chunks
+    Folders are listed by Spark and every file gets a task of its own, which streams its file in chunks
     through ``decoder`` and yields Arrow batches, so no file passes through
     the driver and memory per task is one chunk.  Numbers arrive as doubles.
     """
     schema = schema or raw_arrival_schema()
     paths = [paths] if isinstance(paths, str) else list(paths)
     _ship_decoders_by_value()
-    listing = spark.read.format("binaryFile").load(paths).select("path")
-    n = max(1, len(paths))
-    spread = listing.repartition(n, "path")
+    files = [f for p in paths for f in (list_batch_files(spark, p) if is_folder(spark, p) else [p])]
+    # A range has one row per partition, so each task gets exactly one file.
+    names = F.array(*(F.lit(f) for f in files))
+    spread = spark.range(0, len(files), 1, len(files)).select(F.get(names, F.col("id")).alias("path"))
     return spread.mapInPandas(decode_files(schema, decoder), schema)
 
 
@@ -259,6 +257,13 @@ def group_by_reader(paths: Iterable[str]) -> dict[str, list[str]]:
     return groups
 
 
+def require_columns(found: Iterable[str], paths: Sequence[str], schema: StarSchema) -> None:
+    """An error naming the files if they lack a column that the load needs."""
+    missing = set(schema.typed_names) - {schema.batch_column} - set(found)
+    if missing:
+        raise ValueError(f"{', '.join(paths)}: missing columns {', '.join(sorted(missing))}")
+
+
 def scan_fact_batches(
     spark: SparkSession,
     folder: str,
@@ -268,9 +273,14 @@ def scan_fact_batches(
     """Typed union of every batch file in a folder, one scan per file format."""
     groups = group_by_reader(list_batch_files(spark, folder))
     frames = []
-    if "csv" in groups:
-        frames.append(project_typed(scan_fact_csv(spark, groups["csv"]), schema))
+    for header, paths in group_by_header(spark, groups.get("csv", [])).items():
+        require_columns(header, paths, schema)
+        frames.append(project_typed(_scan_one_header(spark, paths), schema))
     if "parquet" in groups:
+        with ThreadPoolExecutor(16) as pool:  # reads footers only
+            columns = pool.map(lambda p: spark.read.parquet(p).columns, groups["parquet"])
+            for path, found in zip(groups["parquet"], columns, strict=True):
+                require_columns(found, [path], schema)
         frames.append(project_typed(scan_fact_parquet(spark, groups["parquet"]), schema))
     if "sas" in groups:
         frames.append(project_typed(scan_fact_sas(spark, groups["sas"], decoder=sas_decoder), schema))

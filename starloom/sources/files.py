@@ -1,8 +1,6 @@
-"""File-system access from Python, with Spark as the fallback.
+"""File-system access from Python, through the Hadoop file systems that Spark itself uses.
 
-PyArrow reaches local, S3 and (with libhdfs installed) HDFS paths directly.
-Where it cannot, existence checks and header probes go through a small
-Spark read instead, which works on any file system Spark itself can use.
+So every address that Spark can read or write works here as well.
 """
 
 from __future__ import annotations
@@ -10,62 +8,35 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def file_system(uri: str):
-    """(filesystem, path) for ``uri``, or None when PyArrow cannot open it."""
-    import pyarrow.fs as pafs
-
-    try:
-        return pafs.FileSystem.from_uri(uri)
-    except (OSError, ValueError, ImportError):
-        return None
+def _opened(spark: SparkSession, uri: str):
+    """The Hadoop file system and path of ``uri``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(uri)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def exists(spark: SparkSession | None, uri: str) -> bool:
+def exists(spark: SparkSession, uri: str) -> bool:
     """Whether ``uri`` exists."""
-    import pyarrow.fs as pafs
+    fs, path = _opened(spark, uri)
+    return fs.exists(path)
 
-    found = file_system(uri)
-    if found is not None:
-        fs, path = found
-        return fs.get_file_info(path).type != pafs.FileType.NotFound
-    if spark is None:
-        raise OSError(f"cannot reach {uri} without a Spark session")
-    try:
-        spark.read.format("binaryFile").load(uri).select("path").limit(1).collect()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return False
-        raise
-    return True
 
+def is_folder(spark: SparkSession, uri: str) -> bool:
+    fs, path = _opened(spark, uri)
+    return fs.exists(path) and fs.getFileStatus(path).isDirectory()
 
-def remove_tree(uri: str) -> bool:
-    """Delete a folder this run created; False when the file system is unreachable."""
-    import pyarrow.fs as pafs
 
-    found = file_system(uri)
-    if found is None:
-        return False
-    fs, path = found
-    if fs.get_file_info(path).type != pafs.FileType.NotFound:
-        fs.delete_dir(path)
-    return True
+def remove_tree(spark: SparkSession, uri: str) -> None:
+    """Delete a folder this run created; an error if it is still there afterwards."""
+    fs, path = _opened(spark, uri)
+    if not fs.delete(path, True) and fs.exists(path):
+        raise OSError(f"could not remove {uri}")
 
 
-def first_line(spark: SparkSession | None, uri: str, probe_bytes: int = 1 << 16) -> bytes:
+def first_line(spark: SparkSession, uri: str) -> bytes:
     """The first line of a text file, without its line break."""
-    found = file_system(uri)
-    if found is None:
-        if spark is None:
-            raise OSError(f"cannot reach {uri} without a Spark session")
-        row = spark.read.text(uri).limit(1).collect()
-        return row[0][0].encode("utf-8") if row else b""
-    fs, path = found
-    with fs.open_input_stream(path) as f:
-        head = b""
-        while b"\n" not in head:
-            chunk = f.read(probe_bytes)
-            if not chunk:
-                break
-            head += chunk
-    return head.split(b"\n", 1)[0].rstrip(b"\r")
+    fs, path = _opened(spark, uri)
+    stream = fs.open(path)
+    try:
+        return (stream.readLine() or "").encode("latin-1")  # the stream gives each byte as one character
+    finally:
+        stream.close()

@@ -15,19 +15,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.sources.files import exists
+
 FACT_FOLDER = "i94records"
 CALENDAR_FOLDER = "dates"
 CALENDAR_SCHEMA = "arr_date date, year int, month int, day int"
 
 
-def path_exists(path: str, spark: SparkSession | None = None) -> bool:
-    """Whether ``path`` exists (local, HDFS, S3, ...)."""
-    from starloom.sources.files import exists
-
-    return exists(spark, path)
+def stream_owned(spark: SparkSession, fact_path: str) -> bool:
+    """Whether a streaming file sink wrote the folder; readers then see that stream's files only."""
+    return exists(spark, f"{fact_path}/_spark_metadata")
 
 
 def write_dimensions(dims: Mapping[str, DataFrame], out_dir: str) -> None:
@@ -52,19 +52,28 @@ def write_fact(
     path: str,
     partition_by: Sequence[str],
     replace: bool = False,
-) -> None:
+    counts: Mapping[str, Column] | None = None,
+) -> dict[str, int]:
     """Append the fact as JSON Lines, partitioned; optionally replace touched partitions.
 
+    ``counts`` are aggregates over the rows as they are written; their values are returned.
+
     The ``rebalance`` hint lets adaptive execution split a hot partition
     value over several tasks and merge tiny ones, so file sizes stay even
     whatever the month skew.
     """
-    writer = conformed.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+    rows = conformed.hint("rebalance", *partition_by)
+    # Observed after the last shuffle, where each row is counted once even if earlier tasks run again.
+    written = Observation()
+    if counts:
+        rows = rows.observe(written, *(count.alias(name) for name, count in counts.items()))
+    writer = rows.write.partitionBy(*partition_by)
     if replace:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
         writer = writer.mode("append")
     writer.json(path)
+    return written.get if counts else {}
 
 
 def read_fact(spark: SparkSession, path: str, schema_ddl: str, columns: Sequence[str]) -> DataFrame:
@@ -86,7 +95,7 @@ def calendar_rows(conformed: DataFrame, date_column: str = "arr_date") -> DataFr
 def append_new_dates(spark: SparkSession, calendar: DataFrame, path: str) -> None:
     """Store the calendar rows whose date is not stored yet, by year and month."""
     new = calendar
-    if path_exists(path, spark):
+    if exists(spark, path):
         stored = read_json(spark, path, CALENDAR_SCHEMA).select("arr_date")
         new = calendar.join(stored, "arr_date", "left_anti")
     new.write.partitionBy("year", "month").mode("append").json(path)

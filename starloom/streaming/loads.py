@@ -42,8 +42,8 @@ from starloom.operators.conform import (
 from starloom.operators.dimensions import RuleDimension
 from starloom.operators.projection import project_typed
 from starloom.operators.quality import rule_counts, unpivot_rule_counts
-from starloom.plans.arrivals import ARRIVALS
-from starloom.sources.sinks import CALENDAR_FOLDER, CALENDAR_SCHEMA, FACT_FOLDER, read_json
+from starloom.sources.files import exists
+from starloom.sources.sinks import CALENDAR_FOLDER, CALENDAR_SCHEMA, FACT_FOLDER, read_json, stream_owned
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
@@ -84,7 +84,7 @@ def clean_stream(raw: DataFrame, schema: StarSchema) -> DataFrame:
 def validated_stream(
     raw: DataFrame,
     dims: Mapping[str, RuleDimension],
-    schema: StarSchema = ARRIVALS,
+    schema: StarSchema,
     max_broadcast_keys: int = DEFAULT_MAX_BROADCAST_KEYS,
 ) -> DataFrame:
     """The cleaned stream with a status per rule (stream-static lookups)."""
@@ -141,7 +141,7 @@ def start_fact_stream(
     dims: Mapping[str, RuleDimension],
     out_dir: str,
     checkpoint_dir: str,
-    schema: StarSchema = ARRIVALS,
+    schema: StarSchema,
     available_now: bool = True,
     interval: str = "1 minute",
     partitions: int | None = None,
@@ -151,15 +151,18 @@ def start_fact_stream(
     The calendar query needs no row de-duplication (a date set is
     unaffected by repeats); it keeps one state entry per distinct date.
     """
-    validated = validated_stream(raw, dims, schema)
-    fact = conform_validated(validated, schema, with_batch=False)
     spark = raw.sparkSession
+    fact_path = f"{out_dir}/{FACT_FOLDER}"
+    if exists(spark, fact_path) and not stream_owned(spark, fact_path):
+        raise ValueError(f"{out_dir} holds a batch load, whose rows a stream into it would hide; use another folder")
+    validated = validated_stream(raw, dims, schema)
+    fact = conform_validated(validated, schema, with_batch=True)
     with state_partitions(spark, partitions):
         fact_q = _trigger(
             fact.writeStream.format("json")
             .partitionBy(*schema.period)
             .option("checkpointLocation", f"{checkpoint_dir}/fact")
-            .option("path", f"{out_dir}/{FACT_FOLDER}"),
+            .option("path", fact_path),
             available_now,
             interval,
         ).start()
@@ -197,7 +200,7 @@ def start_monthly_counts(
     dims: Mapping[str, RuleDimension],
     result_path: str,
     checkpoint_dir: str,
-    schema: StarSchema = ARRIVALS,
+    schema: StarSchema,
     key: str = "port_id",
     available_now: bool = True,
     interval: str = "1 minute",
@@ -220,7 +223,7 @@ def start_integrity_stream(
     dims: Mapping[str, RuleDimension],
     result_path: str,
     checkpoint_dir: str,
-    schema: StarSchema = ARRIVALS,
+    schema: StarSchema,
     available_now: bool = True,
     interval: str = "1 minute",
     partitions: int | None = None,

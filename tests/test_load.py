@@ -73,7 +73,7 @@ def test_resume_finishes_without_doubling(spark, out):
 
     keys = conform.key_sets(dimensions.rule_dimensions(lookups(spark), S), S)
     may = cleaning.clean_fact(typed.where(F.col("source_file") == "may.csv"), S)
-    conform.conform_fact(may, keys, S, with_batch=False).limit(2).write.partitionBy("i94yr", "i94mon").mode("append").json(out + "/i94records")
+    conform.conform_fact(may, keys, S).limit(2).write.partitionBy("i94yr", "i94mon").mode("append").json(out + "/i94records")
     result = run_load(spark, typed, lookups(spark), out, S, mode="resume")
     assert set(result.loaded_files) == {"may.csv", "june.csv"}
     assert _per_month(spark, out) == {(2016, 4): 5, (2016, 5): 6, (2016, 6): 5}
@@ -142,7 +142,8 @@ def test_file_helpers(spark, tmp_path):
     d = tmp_path / "staging"
     d.mkdir()
     (d / "part").write_text("x")
-    assert remove_tree(str(d)) and not d.exists()
+    remove_tree(spark, str(d))
+    assert not d.exists()
 
 
 def test_load_quarantines_removed_rows(spark, out):
@@ -152,3 +153,96 @@ def test_load_quarantines_removed_rows(spark, out):
     q = spark.read.json(f"{out}/{QUARANTINE_FOLDER}/run_id={result.run_id}")
     got = sorted((r.source_file, r.reason, r.removed) for r in q.collect())
     assert got == [("april.csv", "duplicate", 1), ("may.csv", "null_key", 1)]
+
+
+def _rows_per_batch(spark, out):
+    from starloom.plans.load import fact_rows_by_batch
+
+    return {r.source_file: r.fact_rows for r in fact_rows_by_batch(spark, out, S).collect()}
+
+
+def _some(spark, name, month, *ids):
+    return project_typed(raw_rows(spark, *({"cicid": str(i), "i94mon": month, "source_file": name} for i in ids)), S)
+
+
+def test_resume_keeps_finished_batches_that_are_not_given(spark, out):
+    a, b = _some(spark, "a.csv", "4", 1, 2, 3), _some(spark, "b.csv", "4", 4, 5)
+    no_period = _some(spark, "c.csv", None, 6, 7)
+    run_load(spark, a.unionByName(no_period), lookups(spark), out, S)
+    assert run_load(spark, b, lookups(spark), out, S, mode="resume").loaded_files == ("b.csv",)
+    assert run_load(spark, a.unionByName(b).unionByName(no_period), lookups(spark), out, S, mode="resume").loaded_files == ()
+    assert _rows_per_batch(spark, out) == {"a.csv": 3, "b.csv": 2, "c.csv": 2}
+
+
+def test_resume_restores_what_a_replacement_took(spark, out):
+    both_months = _some(spark, "a.csv", "4", 1, 2).unionByName(_some(spark, "a.csv", "5", 3))
+    april = _some(spark, "b.csv", "4", 4)
+    run_load(spark, both_months, lookups(spark), out, S)
+    run_load(spark, april, lookups(spark), out, S, mode="replace")
+    assert _rows_per_batch(spark, out) == {"a.csv": 1, "b.csv": 1}
+    run_load(spark, both_months.unionByName(april), lookups(spark), out, S, mode="resume")
+    assert _rows_per_batch(spark, out) == {"a.csv": 3, "b.csv": 1}
+
+
+def test_rows_saved_are_counted_by_the_write(spark, out, monkeypatch):
+    """Rows that are lost on the way to the store make the reconciliation fail for their batch only."""
+    from starloom.plans import load
+
+    write = load.write_fact
+    monkeypatch.setattr(load, "write_fact", lambda rows, *a, **b: write(rows.where("cicid != 402"), *a, **b))
+    result = run_load(spark, _batches(spark), lookups(spark), out, S)
+    assert {r.source_file: r.balanced for r in result.reconciliation.collect()} == {
+        "april.csv": False, "may.csv": True, "june.csv": True,
+    }
+
+
+def test_arrivals_are_valid_up_to_today_by_default(spark, out):
+    from starloom.plans.arrivals import arrivals_schema
+
+    late = project_typed(raw_rows(spark, {"arrdate": "21215", "i94yr": "2018", "i94mon": "2"}), S)
+    dates = [r.arr_date.isoformat() for r in run_load(spark, late, lookups(spark), out, arrivals_schema()).fact(spark).collect()]
+    assert dates == ["2018-01-31"]
+
+
+def _write_csv(path, df):
+    path.write_text("\n".join([",".join(df.columns), *(",".join(v or "" for v in r) for r in df.collect())]) + "\n")
+
+
+def test_load_from_folders_keeps_all_lookup_columns(spark, out, tmp_path):
+    from starloom.plans.load import load_folders
+
+    batches, tables = tmp_path / "batches", tmp_path / "lookups"
+    batches.mkdir(), tables.mkdir()
+    _write_csv(batches / "april.csv", raw_rows(spark, {"cicid": "1"}, {"cicid": "2"}).drop("source_file"))
+    for name, table in lookups(spark).items():
+        wide = table.withColumn("note", F.lit("n")) if name == "states" else table
+        wide = wide.select([F.regexp_replace(c, ",", ";").alias(c) for c in wide.columns])
+        _write_csv(tables / f"{name}.csv", wide)
+    result = load_folders(spark, str(batches), str(tables), out, S)
+    assert result.fact(spark).count() == 2 and result.loaded_files == ("april.csv",)
+    assert {r.note for r in spark.read.json(f"{out}/addr").collect()} == {"n"}
+
+
+@pytest.mark.parametrize("kind", ["csv", "parquet"])
+def test_batch_without_a_required_column_is_named(spark, tmp_path, kind):
+    from starloom.sources.fact_files import scan_fact_batches
+
+    rows = raw_rows(spark, {}).drop("source_file")
+    for name, df in (("good", rows), ("bad", rows.drop("cicid"))):
+        if kind == "csv":
+            _write_csv(tmp_path / f"{name}.csv", df)
+        else:
+            df.toPandas().to_parquet(tmp_path / f"{name}.parquet")
+    with pytest.raises(ValueError, match=f"bad.{kind}: missing columns cicid"):
+        scan_fact_batches(spark, str(tmp_path), S)
+
+
+def test_batch_and_stream_loads_refuse_each_others_store(spark, out, tmp_path):
+    from starloom.streaming.loads import start_fact_stream
+
+    run_load(spark, _some(spark, "a.csv", "4", 1), lookups(spark), out, S)
+    with pytest.raises(ValueError, match="batch load"):
+        start_fact_stream(_some(spark, "b.csv", "4", 1), {}, out, str(tmp_path), S)
+    (tmp_path / "i94records" / "_spark_metadata").mkdir(parents=True)
+    with pytest.raises(ValueError, match="belongs to a stream"):
+        run_load(spark, _some(spark, "a.csv", "4", 1), lookups(spark), str(tmp_path), S)
