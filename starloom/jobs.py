@@ -552,3 +552,27 @@ def sink_fact_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.count_by(stored, *S.period).withColumnRenamed("arrivals", "rows")
 
 
+
+
+# --- wide and derived facts ------------------------------------------------------
+
+def wide_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The conformed fact joined to the labels of all its dimensions."""
+    return analytics.wide_fact(*_conformed_and_dims(spark, tables_dir), S)
+
+
+def visitors_present_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visitors present on each day per first intended state."""
+    return analytics.present_by_day(conformed(spark, tables_dir), "addr_id")
+
+
+def overstays_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visitors per country of residence who stayed longer than they were admitted for."""
+    return analytics.overstays_by(conformed(spark, tables_dir), "country_id", F.lit("2017-01-01").cast("date"))
+
+
+def merge_resent_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records sent again in later batches merged into the one that first reported them."""
+    merged = cleaning.merge_resent(cleaned(spark, tables_dir), S)
+    checked = conform.validate_fact(merged, conform.key_sets(rule_dims(spark, tables_dir), S), S)
+    return conform.with_outputs(checked, S).select(*S.output_columns, S.batch_column, "times_sent")

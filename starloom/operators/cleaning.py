@@ -83,3 +83,17 @@ def batch_cleaning_counts(counted: DataFrame, schema: StarSchema) -> DataFrame:
         (F.sum(COPIES) - F.count(F.lit(1))).cast("bigint").alias("duplicates"),
         F.count_if(F.col(schema.primary_key).isNull()).cast("bigint").alias("null_keys"),
     )
+
+
+def merge_resent(clean: DataFrame, schema: StarSchema) -> DataFrame:
+    """One row per record sent in several batches, as first reported, with ``times_sent``.
+
+    Records are equal when all columns but the reporting period and the batch are.
+    """
+    sent = [*schema.period, schema.batch_column]
+    same = [c for c in schema.typed_names if c not in sent]
+    # Periods without a year or month come last.
+    order = [o for c in schema.period for o in (F.col(c).isNull(), F.col(c))]
+    first = F.min(F.struct(*(o.alias(f"o{i}") for i, o in enumerate(order)), F.struct(*reversed(sent)).alias("row")))
+    merged = clean.groupBy(*same).agg(first.alias("first"), F.count("*").alias("times_sent"))
+    return merged.select(*(F.col(f"first.row.{c}").alias(c) if c in sent else c for c in schema.typed_names), "times_sent")

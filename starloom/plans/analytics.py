@@ -208,3 +208,61 @@ def stay_by(conformed: DataFrame, key: str, arrival: str = "arr_date", departure
             F.max(days).alias("max_stay_days"),
         )
     )
+
+
+def wide_fact(conformed: DataFrame, dims: Mapping[str, RuleDimension], schema: StarSchema) -> DataFrame:
+    """The fact with the labels of all its keys and the length of stay, one row per fact row."""
+    wide, labels = conformed.select(*schema.output_columns), []
+    for fk in schema.keys:
+        source = dims[fk.rule].source
+        own = [c for c in (source.label, source.extra) if c]
+        table = label_table(dims[fk.rule], fk.integer, own).withColumnRenamed("_key", fk.output)
+        wide = wide.join(table, fk.output, "left")
+        labels.append((fk.rule, own))
+    named = [c for _, own in labels for c in own]
+    return wide.select(*schema.output_columns, *named, stay_days().alias("stay_days"))
+
+
+def present_by_day(conformed: DataFrame, key: str, arrival: str = "arr_date", departure: str = "dep_date") -> DataFrame:
+    """Visitors present, arriving and departing per calendar day of arrivals and ``key``.
+
+    Stays are summed to changes per day first, so a long stay costs no more than
+    a short one; the days between two changes then share one running total.
+    """
+    arr, dep = F.col(arrival), F.col(departure)
+
+    def move(day: Column, arrivals: int, departures: int, change: int) -> Column:
+        return F.struct(day.alias("day"), *(F.lit(v).alias(n) for n, v in (("a", arrivals), ("d", departures), ("c", change))))
+
+    moves = F.explode(F.array(move(arr, 1, 0, 1), move(dep, 0, 1, 0), move(F.date_add(dep, 1), 0, 0, -1)))
+    changes = (
+        conformed.where(dep >= arr)
+        .select(key, moves.alias("m"))
+        .groupBy(key, F.col("m.day").alias("start"))
+        .agg(F.sum("m.a").alias("a"), F.sum("m.d").alias("d"), F.sum("m.c").alias("c"))
+    )
+    by_day = Window.partitionBy(key).orderBy("start")
+    spans = changes.select(key, "start", "a", "d", F.sum("c").over(by_day).alias("present"), F.lead("start").over(by_day).alias("next"))
+    days = spans.where("present > 0").select("*", F.explode(F.sequence("start", F.date_sub("next", 1))).alias("day"))
+    first = F.col("day") == F.col("start")
+    return days.join(conformed.select(arr.alias("day")).distinct(), "day", "left_semi").select(
+        "day",
+        key,
+        "present",
+        F.when(first, F.col("a")).otherwise(0).alias("arrivals"),
+        F.when(first, F.col("d")).otherwise(0).alias("departures"),
+    )
+
+
+def overstays_by(conformed: DataFrame, key: str, as_of: Column, admitted: str = "dtaddto", departure: str = "dep_date") -> DataFrame:
+    """Per ``key``: visitors with an admitted-until date, and those who left later or had not left by ``as_of``."""
+    until, dep = F.col(admitted), F.col(departure)
+    limit = F.when(until.rlike(r"^[0-9]{8}\z"), F.try_to_timestamp(until, F.lit("MMddyyyy")).cast("date"))
+    counts = conformed.select(key, until, dep, limit.alias("limit")).groupBy(key).agg(
+        F.count("*").alias(ARRIVALS),
+        F.count("limit").alias("limited"),
+        F.count_if(until == "D/S").alias("duration_of_status"),
+        F.count_if(dep > F.col("limit")).alias("left_late"),
+        F.count_if(dep.isNull() & (F.col("limit") < as_of)).alias("not_left"),
+    )
+    return counts.withColumn("overstay_share", F.try_divide(F.col("left_late") + F.col("not_left"), "limited"))

@@ -17,7 +17,7 @@ def test_conform_plan_is_native_and_broadcast(spark, small_dir):
 
 
 def test_fact_scan_reads_only_load_columns(spark, small_dir):
-    plan = _plan(jobs.clean_fact(spark, small_dir))
+    plan = _plan(jobs.cleaned(spark, small_dir))
     assert "airline" not in plan and "fltno" not in plan and "i94cit" not in plan
 
 
