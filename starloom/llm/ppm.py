@@ -39,8 +39,10 @@ from starloom.llm.common import stored, text_bytes
 ORDER = 5
 NODES = 1 << 20
 END = b"\n"
-#: Text that a task works on at once.
-CHUNK_BYTES = 4 << 20
+#: Text that a task counts, and scores, at once.
+COUNT_BYTES, SCORE_BYTES = 4 << 20, 1 << 20
+#: Probabilities that a task remembers: two to this power.
+REMEMBERED_BITS = 21
 
 
 @dataclass(frozen=True)
@@ -77,8 +79,9 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     levels = fit_levels(counts.where("kind = 0").select("key", "n"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in _chunks(batches):
-            yield _score(ids, texts, levels, keys, known)
+        model = Remembered(levels)
+        for ids, texts in _chunks(batches, SCORE_BYTES):
+            yield _score(ids, texts, model, keys, known)
 
     scored = stored(
         docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
@@ -108,8 +111,8 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     )
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[list[bytes]]]]:
-    """Ids and words of some rows at a time, about CHUNK_BYTES of text."""
+def _chunks(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[list, list[list[bytes]]]]:
+    """Ids and words of some rows at a time, about ``most`` bytes of text."""
     ids, texts, size = [], [], 0
     for batch in batches:
         id_column = batch.column(0).to_pylist() if batch.num_columns > 1 else [None] * batch.num_rows
@@ -118,7 +121,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[list
             ids.append(id_)
             texts.append(text.lower().split())
             size += len(text)
-            if size >= CHUNK_BYTES:
+            if size >= most:
                 yield ids, texts
                 ids, texts, size = [], [], 0
     if ids:
@@ -148,7 +151,7 @@ def _grams(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, texts in _chunks(batches):
+    for _, texts in _chunks(batches, COUNT_BYTES):
         for kind, keys in enumerate((_grams(texts)[0], _word_keys(texts))):
             keys, n = np.unique(keys, return_counts=True)
             kinds = pa.array(np.full(len(keys), kind, np.int32))
@@ -220,11 +223,31 @@ def log_probabilities(grams: np.ndarray, levels: list[Level]) -> np.ndarray:
     return result
 
 
-def _score(ids: list, texts: list[list[bytes]], levels: list[Level], keys: np.ndarray, known: np.ndarray) -> pa.RecordBatch:
+class Remembered:
+    """A model's probabilities, each computed once while a table by hash remembers it."""
+
+    def __init__(self, levels: list[Level]):
+        self.levels = levels
+        self.grams = np.full(1 << REMEMBERED_BITS, -1, np.int64)
+        self.values = np.zeros(1 << REMEMBERED_BITS)
+
+    def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
+        slots = (grams.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - REMEMBERED_BITS)).view(np.int64)
+        result = self.values[slots]
+        new = np.flatnonzero(self.grams[slots] != grams)
+        distinct, first, which = np.unique(grams[new], return_index=True, return_inverse=True)
+        computed = log_probabilities(distinct, self.levels)
+        result[new] = computed[which]
+        # Of several that share a slot, the first keeps it.
+        slots, kept = np.unique(slots[new[first]], return_index=True)
+        self.grams[slots], self.values[slots] = distinct[kept], computed[kept]
+        return result
+
+
+def _score(ids: list, texts: list[list[bytes]], model: Remembered, keys: np.ndarray, known: np.ndarray) -> pa.RecordBatch:
     grams, lengths = _grams(texts)
-    distinct, which = np.unique(grams, return_inverse=True)
     starts = np.cumsum(lengths) - lengths
-    scores = np.add.reduceat(log_probabilities(distinct, levels)[which], starts)
+    scores = np.add.reduceat(model.log_probabilities(grams), starts)
 
     n_tokens = np.array([len(words) + 1 for words in texts])
     starts = np.cumsum(n_tokens) - n_tokens
