@@ -104,14 +104,18 @@ def key_status(fk: ForeignKey) -> Column:
 
 
 def validate_fact(clean: DataFrame, keys: KeySets, schema: StarSchema) -> DataFrame:
-    """Cleaned fact plus one status column per rule: 'valid', 'missing' or 'invalid'."""
+    """Cleaned fact plus one status column per rule: 'valid', 'missing' or 'invalid'.
+
+    Columns that the schema doesn't know are kept after the typed ones.
+    """
     out = clean
+    others = [c for c in clean.columns if c not in schema.typed_types]
     for fk in schema.keys:
         side = keys.join_side(fk.rule)
         out = out.join(side, F.col(fk.source) == F.col(_match_col(fk)), "left")
     statuses = [key_status(fk).alias(fk.status) for fk in schema.keys]
     statuses += [sas_day_status(d.source, d.upper).alias(d.status) for d in schema.dates]
-    return out.select(*schema.typed_names, *statuses)
+    return out.select(*schema.typed_names, *others, *statuses)
 
 
 def source_text(fk_or_col: ForeignKey | str, schema: StarSchema) -> Column:
