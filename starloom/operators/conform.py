@@ -46,7 +46,7 @@ def dimension_match_keys(dim: RuleDimension, fk: ForeignKey) -> DataFrame:
     one key and a non-numeric key matches nothing.
     """
     spark = dim.raw.sparkSession
-    keys = dim.raw.select(F.col(dim.source.key).alias("_k")).unionByName(
+    keys = (dim.raw if dim.keys is None else dim.keys).select(F.col(dim.source.key).alias("_k")).unionByName(
         spark.range(1).select(F.lit(dim.default).alias("_k"))
     )
     k = lenient_int("_k") if fk.integer else F.col("_k")

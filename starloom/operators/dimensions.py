@@ -88,6 +88,12 @@ def ports_dimension(port_codes: DataFrame, airport_codes: DataFrame) -> DataFram
     return resolve_ports(merged).select("port_id", "location")
 
 
+def port_keys(port_codes: DataFrame, airport_codes: DataFrame) -> DataFrame:
+    """The codes that ``ports_dimension`` holds: those of either source."""
+    web = filter_sentinel_codes(filter_contains(project_rename(airport_codes)), "port_id")
+    return curated_ports(port_codes).select("port_id").union(web.select("port_id"))
+
+
 def dimension_stats(dim: DataFrame, key: str = "port_id") -> DataFrame:
     """Row count and NULL-key count of a dimension, in one aggregate."""
     return dim.agg(
@@ -108,6 +114,10 @@ class RuleDimension:
     raw: DataFrame
     # Tables the dimension is built from; their row counts bound its size.
     inputs: tuple[DataFrame, ...] = ()
+    # The keys of ``raw``, where they take less than building its rows.
+    keys: DataFrame | None = None
+    # Whether ``raw`` was prepared before it was stored.
+    stored: bool = False
 
     @property
     def deduplicated(self) -> DataFrame:
@@ -121,7 +131,7 @@ class RuleDimension:
     @property
     def prepared(self) -> DataFrame:
         """Cleaned rows plus the default member when no key equals it."""
-        return add_default_member(self.cleaned, self.source.key, self.default)
+        return self.raw if self.stored else add_default_member(self.cleaned, self.source.key, self.default)
 
 
 def add_default_member(dim: DataFrame, key: str, default: str) -> DataFrame:
@@ -148,14 +158,15 @@ def rule_dimensions(
     for fk in schema.keys:
         src = schema.lookups[fk.rule]
         if src.table in tables:
-            raw = tables[src.table]
+            raw, keys = tables[src.table], None
             inputs = (raw,)
         elif fk.rule == "ports":
             raw = ports_dimension(tables["port_codes"], tables["airport_codes"])
             inputs = (tables["port_codes"], tables["airport_codes"])
+            keys = port_keys(*inputs)
         else:
             raise KeyError(f"no lookup table {src.table!r} for rule {fk.rule!r}")
-        out[fk.rule] = RuleDimension(fk.rule, src, fk.default, raw, inputs)
+        out[fk.rule] = RuleDimension(fk.rule, src, fk.default, raw, inputs, keys)
     return out
 
 

@@ -129,7 +129,7 @@ def prepare_and_store_dimensions(
     write_dimensions({rule: d.prepared for rule, d in dims.items()}, out_dir)
     stored = {
         rule: RuleDimension(
-            rule, d.source, d.default, read_json(spark, f"{out_dir}/{rule}", stored_dimension_schema(d))
+            rule, d.source, d.default, read_json(spark, f"{out_dir}/{rule}", stored_dimension_schema(d)), stored=True
         )
         for rule, d in dims.items()
     }
