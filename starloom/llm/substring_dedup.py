@@ -147,7 +147,7 @@ def _packed(docs: pa.Table, hashes: np.ndarray, flags: np.ndarray, parts: int) -
     bounds = np.append(np.searchsorted(keys, least), len(keys))
     filled = np.flatnonzero(np.diff(bounds)).tolist()
     batch = docs["batch"][0].as_py() if filled else 0
-    return _keys_table(filled, [batch] * len(filled), [keys[bounds[i] : bounds[i + 1]].tobytes() for i in filled])
+    return _keys_table(filled, [batch] * len(filled), [_to_bytes(keys[bounds[i] : bounds[i + 1]]) for i in filled])
 
 
 def _merged(keys: np.ndarray) -> np.ndarray:
@@ -163,18 +163,30 @@ def _merged(keys: np.ndarray) -> np.ndarray:
 
 def _repeated(part: pa.Table) -> pa.Table:
     """For each batch, those of its hashes that are a block somewhere and occur at two places or more."""
-    keys = [np.frombuffer(data.as_py(), np.uint64) for data in part["keys"]]
+    keys = [_from_bytes(data) for data in part["keys"].to_pylist()]
     together = _merged(np.concatenate(keys))
     both = np.uint64(MANY | BLOCK)
     repeated = together[together & both == both] >> np.uint64(FLAG_BITS)
-    found = [own[_in_sorted(repeated, own >> np.uint64(FLAG_BITS))].tobytes() for own in keys]
+    found = [_to_bytes(own[_in_sorted(repeated, own >> np.uint64(FLAG_BITS))]) for own in keys]
     return _keys_table(part["part"], part["batch"], found)
 
 
 def _among(hashes: np.ndarray, replies: pa.Table) -> np.ndarray:
     """Whether each hash is one of those that the index found repeated."""
-    data = b"".join(replies.sort_by("part")["keys"].to_pylist())  # parts are ranges, so this is in order
-    return _in_sorted(np.frombuffer(data, np.uint64) >> np.uint64(FLAG_BITS), hashes >> np.uint64(FLAG_BITS))
+    found = [_from_bytes(data) for data in replies.sort_by("part")["keys"].to_pylist()]
+    if not found:
+        return np.zeros(len(hashes), bool)
+    # Parts are ranges, so together they are in order.
+    return _in_sorted(np.concatenate(found) >> np.uint64(FLAG_BITS), hashes >> np.uint64(FLAG_BITS))
+
+
+def _to_bytes(keys: np.ndarray) -> bytes:
+    """All first bytes, then all second ones, and so on: the high bytes of sorted keys compress well."""
+    return keys.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _from_bytes(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
 
 
 def _in_sorted(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
