@@ -38,9 +38,8 @@ def test_calendar_appends_only_new_dates(spark, tmp_path):
 
 def test_decode_files_one_task_per_file(spark, tmp_path):
     import pandas as pd
-    import pyarrow as pa
 
-    from starloom.sources.fact_files import arrow_ipc_chunks, scan_fact_sas
+    from starloom.sources.fact_files import parquet_chunks, scan_fact_sas
     from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
     schema = StructType(
@@ -52,11 +51,10 @@ def test_decode_files_one_task_per_file(spark, tmp_path):
         ("i94_feb16_sub.sas7bdat", pd.DataFrame({"cicid": [3.0], "i94port": ["LAX"], "extra": [7.0]})),
     ):
         path = str(tmp_path / name)
-        table = pa.Table.from_pandas(frame, preserve_index=False)
-        with pa.OSFile(path, "wb") as sink, pa.ipc.new_stream(sink, table.schema) as w:
-            w.write_table(table)
+        frame.to_parquet(path)
         paths.append(path)
-    df = scan_fact_sas(spark, paths, schema, decoder=arrow_ipc_chunks)
+    df = scan_fact_sas(spark, paths, schema, decoder=parquet_chunks)
+    assert df.rdd.getNumPartitions() == len(paths)
     got = sorted(((r.source_file, r.cicid, r.i94port) for r in df.collect()), key=lambda t: (t[0], t[1] is None, t[1] or 0))
     assert got == [
         ("i94_feb16_sub.sas7bdat", 3.0, "LAX"),
