@@ -10,12 +10,13 @@ gives half an occurrence to the escape, so contexts that led to many different
 bytes escape more often.  A text's score is the decimal
 logarithm of its probability, that is its code length with the sign changed.
 
-All contexts are counted over all training texts.  The trie that scores holds the
-nodes that make up at least one in ``NODES`` of all bytes, so each of its levels
-has at most that many nodes, however large the corpus; rarer bytes of a context
-count towards its escapes.  Likewise the word counts of the baseline are sent to
-all tasks for words that make up one in ``NODES`` of all tokens or more; all
-other words are looked up by a join, in which none of them can be frequent.
+All contexts are counted over all training texts, and all of them take part in
+every score, so the trie grows with the corpus.  It is dealt out by the last
+``SHARED`` bytes of a context: contexts and the shorter ones they escape to lie
+together, and only contexts shorter than that, of which there is a limited number,
+are sent to all tasks.  Byte sequences that make up at least one in ``NODES`` of all
+bytes have their probabilities sent to the tasks that score; all others are looked
+up by a join.  The word counts of the baseline are split in the same way.
 
 NULL and empty texts consist of the closing line feed only.  Repeated rows are
 counted and scored as often as they occur.  Without training texts all bytes are
@@ -37,12 +38,16 @@ from pyspark.sql import functions as F
 from starloom.llm.common import stored, text_bytes
 
 ORDER = 5
-NODES = 1 << 20
+#: Contexts with fewer bytes than this are known to all tasks.
+SHARED = 3
+NODES = 1 << 22
+#: Distinct byte sequences whose probabilities a task computes at once, about.
+GRAMS_PER_GROUP = 1 << 17
 END = b"\n"
 #: Text that a task counts, and scores, at once.
 COUNT_BYTES, SCORE_BYTES = 4 << 20, 1 << 20
-#: Probabilities that a task remembers: two to this power.
-REMEMBERED_BITS = 21
+#: Size of the table by hash in which a task finds most probabilities: two to this power.
+TABLE_BITS = 21
 
 
 @dataclass(frozen=True)
@@ -50,10 +55,9 @@ class Level:
     """The trie's nodes of one context length: contexts with their totals, and the bytes that followed."""
 
     contexts: np.ndarray
-    offered: np.ndarray  # occurrences of the bytes the node keeps
-    rest: np.ndarray  # occurrences of the bytes it doesn't keep
-    kinds: np.ndarray  # different bytes kept
-    below: np.ndarray  # occurrences of the bytes kept after the next shorter context
+    offered: np.ndarray  # occurrences of the bytes that followed
+    kinds: np.ndarray  # different bytes among them
+    below: np.ndarray  # occurrences of the same bytes after the next shorter context
     pairs: np.ndarray  # context and byte
     counts: np.ndarray
 
@@ -76,17 +80,22 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     often = words.where(F.col("n") * NODES >= tokens)
     frequent = often.toArrow().sort_by("key")
     keys, known = frequent["key"].to_numpy(), frequent["n"].to_numpy()
-    levels = fit_levels(counts.where("kind = 0").select("key", "n"))
+    grams = counts.where("kind = 0").select("key", "n")
+    total = grams.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    shared = fit_levels(grams, SHARED)
+    likely = gram_probabilities(grams, grams.where(F.col("n") * NODES >= total).select("key"), shared).toArrow().sort_by("key")
+    likely_grams, likely_values = likely["key"].to_numpy(), likely["value"].to_numpy()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = Remembered(levels)
+        model = Likely(likely_grams, likely_values)
         for ids, texts in _chunks(batches, SCORE_BYTES):
             yield _score(ids, texts, model, keys, known)
 
     scored = stored(
         docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
         .mapInArrow(
-            score, "doc_id long, n_tokens long, n_known long, base double, score double, others array<long>"
+            score,
+            "doc_id long, n_tokens long, n_known long, base double, score double, others array<long>, rare array<long>",
         )
         .withColumn("row", F.monotonically_increasing_id()),
         "language-scores",
@@ -97,7 +106,14 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         .groupBy("row")
         .agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_base"))
     )
-    return scored.join(others, "row", "left").select(
+    rare = scored.select("row", F.explode("rare").alias("key"))
+    wanted = stored(rare.select("key").distinct(), "rare-sequences")
+    rare_scores = (
+        rare.join(stored(gram_probabilities(grams, wanted, shared), "rare-probabilities"), "key")
+        .groupBy("row")
+        .agg(F.sum("value").alias("more_score"))
+    )
+    return scored.join(others, "row", "left").join(rare_scores, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
@@ -107,7 +123,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             + F.coalesce("more_base", F.lit(0.0))
             - F.col("n_tokens") * math.log10(tokens + vocabulary + 1)
         ).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"),
     )
 
 
@@ -158,38 +174,66 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([kinds, pa.array(keys), pa.array(n)], ["kind", "key", "n"])
 
 
-def fit_levels(grams: DataFrame) -> list[Level]:
-    """The trie's levels, shortest context first, from the counts (key, n) of all byte sequences."""
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    masks = F.array(*(F.lit((1 << 8 * (order + 1)) - 1).cast("long") for order in range(ORDER + 1)))
+def gram_probabilities(grams: DataFrame, wanted: DataFrame, shared: list[Level]) -> DataFrame:
+    """(key, value): the decimal logarithm of the probability of each wanted sequence's last byte.
+
+    ``grams`` has the counts (key, n) of all byte sequences, ``wanted`` distinct keys,
+    and ``shared`` the levels of the contexts shorter than ``SHARED``.
+    """
+    groups = -(-(grams.count() + wanted.count()) // GRAMS_PER_GROUP) or 1
+    ending = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * SHARED) - 1).cast("long"))
+
+    def compute(group: pa.Table) -> pa.Table:
+        keys, n = group["key"].to_numpy(), group["n"].to_numpy()
+        counted, levels = n > 0, list(shared)
+        if counted.any():
+            for order in range(SHARED, ORDER + 1):
+                levels.append(_level(order, keys[counted], n[counted], levels[-1]))
+        asked = keys[~counted]
+        return pa.table({"key": asked, "value": log_probabilities(asked, levels)})
+
+    return (
+        grams.unionByName(wanted.select("key", F.lit(0).cast("long").alias("n")))
+        .groupBy(F.pmod(F.xxhash64(ending), F.lit(groups)).alias("part"))
+        .applyInArrow(compute, "key long, value double")
+    )
+
+
+def fit_levels(grams: DataFrame, number: int = ORDER + 1) -> list[Level]:
+    """The trie's first levels, shortest context first, from the counts (key, n) of all byte sequences."""
+    masks = F.array(*(F.lit(_mask(order)).cast("long") for order in range(number)))
     nodes = (
         grams.select("n", "key", F.posexplode(masks).alias("order", "mask"))
         .groupBy("order", F.col("key").bitwiseAND(F.col("mask")).alias("pair"))
         .agg(F.sum("n").alias("n"))
-        .where(F.col("n") * NODES >= total)
         .toArrow()
-        .sort_by([("order", "ascending"), ("pair", "ascending")])
     )
     orders, pairs, counts = (nodes[c].to_numpy() for c in ("order", "pair", "n"))
     levels: list[Level] = []
-    for order in range(ORDER + 1):
-        own, n = pairs[orders == order], counts[orders == order]
-        contexts, first, kinds = np.unique(own >> 8, return_index=True, return_counts=True)
-        if not len(own):
-            break
-        offered = np.add.reduceat(n, first)
-        if order == 0:
-            seen, below = np.array([total]), np.zeros(1, np.int64)
-        else:
-            shorter = levels[-1]
-            # How often a context occurred is how often its last byte followed the rest of it.
-            seen = np.where(contexts & 255 == END[0], offered, _find(shorter.pairs, shorter.counts, contexts))
-            after = _find(shorter.pairs, shorter.counts, own & ((1 << 8 * order) - 1))
-            below = np.add.reduceat(after, first)
-        levels.append(Level(contexts, offered, np.maximum(seen - offered, 0), kinds, below, own, n))
+    for order in range(number if len(orders) else 0):
+        levels.append(_level(order, pairs[orders == order], counts[orders == order], levels[-1] if levels else None))
     return levels
 
 
+def _mask(order: int) -> int:
+    """The bits of a byte and the ``order`` bytes before it."""
+    return (1 << 8 * (order + 1)) - 1
+
+
+def _level(order: int, grams: np.ndarray, n: np.ndarray, shorter: Level | None) -> Level:
+    """The level of contexts of ``order`` bytes, from byte sequences with their counts and the level before it."""
+    pairs = grams & _mask(order)
+    sorted_ = np.argsort(pairs)
+    pairs, first = np.unique(pairs[sorted_], return_index=True)
+    counts = np.add.reduceat(n[sorted_], first)
+    contexts, first, kinds = np.unique(pairs >> 8, return_index=True, return_counts=True)
+    if shorter is None:
+        below = np.zeros(1, np.int64)
+    else:
+        below = np.add.reduceat(_find(shorter.pairs, shorter.counts, pairs & _mask(order - 1)), first)
+    return Level(contexts, np.add.reduceat(counts, first), kinds, below, pairs, counts)
+
+
 def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The value of each wanted key, 0 if it isn't there."""
     if not len(keys):
@@ -210,8 +254,8 @@ def log_probabilities(grams: np.ndarray, levels: list[Level]) -> np.ndarray:
         at = np.minimum(np.searchsorted(level.contexts, pairs >> 8), len(level.contexts) - 1)
         known = level.contexts[at] == pairs >> 8
         count = _find(level.pairs, level.counts, pairs)
-        escape = (level.kinds[at] - out_kinds[open_]) / 2 + level.rest[at]
-        total = level.offered[at] - out_count[open_] + level.rest[at]
+        escape = (level.kinds[at] - out_kinds[open_]) / 2
+        total = level.offered[at] - out_count[open_]
         share = np.where(count > 0, count - 0.5, escape)
         # Where all bytes of the context are excluded already, the escape is certain.
         sure = ~known | (total == 0)
@@ -223,31 +267,37 @@ def log_probabilities(grams: np.ndarray, levels: list[Level]) -> np.ndarray:
     return result
 
 
-class Remembered:
-    """A model's probabilities, each computed once while a table by hash remembers it."""
+class Likely:
+    """The probabilities of frequent byte sequences, found by hash or else by search."""
 
-    def __init__(self, levels: list[Level]):
-        self.levels = levels
-        self.grams = np.full(1 << REMEMBERED_BITS, -1, np.int64)
-        self.values = np.zeros(1 << REMEMBERED_BITS)
+    def __init__(self, grams: np.ndarray, values: np.ndarray):
+        self.sorted_grams, self.sorted_values = grams, values
+        self.grams = np.full(1 << TABLE_BITS, -1, np.int64)
+        self.values = np.zeros(1 << TABLE_BITS)
+        # Of several that share a slot, the first keeps it.
+        slots, kept = np.unique(self._slots(grams), return_index=True)
+        self.grams[slots], self.values[slots] = grams[kept], values[kept]
+
+    @staticmethod
+    def _slots(grams: np.ndarray) -> np.ndarray:
+        return (grams.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - TABLE_BITS)).view(np.int64)
 
-    def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
-        slots = (grams.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - REMEMBERED_BITS)).view(np.int64)
+    def log_probabilities(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each gram's value, 0 where it isn't known, and the places of those."""
+        slots = self._slots(grams)
         result = self.values[slots]
-        new = np.flatnonzero(self.grams[slots] != grams)
-        distinct, first, which = np.unique(grams[new], return_index=True, return_inverse=True)
-        computed = log_probabilities(distinct, self.levels)
-        result[new] = computed[which]
-        # Of several that share a slot, the first keeps it.
-        slots, kept = np.unique(slots[new[first]], return_index=True)
-        self.grams[slots], self.values[slots] = distinct[kept], computed[kept]
-        return result
+        missed = np.flatnonzero(self.grams[slots] != grams)
+        result[missed] = _find(self.sorted_grams, self.sorted_values, grams[missed])
+        # No known value is 0, as half an occurrence always goes to the escape.
+        return result, missed[result[missed] == 0]
 
 
-def _score(ids: list, texts: list[list[bytes]], model: Remembered, keys: np.ndarray, known: np.ndarray) -> pa.RecordBatch:
+def _score(ids: list, texts: list[list[bytes]], model: Likely, keys: np.ndarray, known: np.ndarray) -> pa.RecordBatch:
     grams, lengths = _grams(texts)
     starts = np.cumsum(lengths) - lengths
-    scores = np.add.reduceat(model.log_probabilities(grams), starts)
+    values, rare = model.log_probabilities(grams)
+    scores = np.add.reduceat(values, starts)
+    rare_ends = np.searchsorted(rare, np.concatenate([[0], np.cumsum(lengths)]))
 
     n_tokens = np.array([len(words) + 1 for words in texts])
     starts = np.cumsum(n_tokens) - n_tokens
@@ -263,5 +313,6 @@ def _score(ids: list, texts: list[list[bytes]], model: Remembered, keys: np.ndar
         pa.array(np.add.reduceat(np.log10(counts + 1), starts)),
         pa.array(scores),
         pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(word_keys[other])),
+        pa.ListArray.from_arrays(pa.array(rare_ends, pa.int32()), pa.array(grams[rare])),
     ]
-    return pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "n_known", "base", "score", "others"])
+    return pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "n_known", "base", "score", "others", "rare"])

@@ -119,6 +119,19 @@ def test_word_scores_and_held_out_texts(spark, monkeypatch, nodes):
         assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
 
 
+def test_rare_sequences_count_in_scores(spark, monkeypatch):
+    """Scores come from the whole trie, however few sequences are frequent."""
+    monkeypatch.setattr(ppm, "GRAMS_PER_GROUP", 500)
+    train, docs = [phrases(i, 40) for i in range(30)], [phrases(i + 20, 40) for i in range(20)] + ["", "É unseen"]
+    grams, counts = np.unique(ppm._grams([t.encode().split() for t in train])[0], return_counts=True)
+    levels = ppm.fit_levels(spark.createDataFrame(list(zip(grams.tolist(), counts.tolist(), strict=True)), "key long, n long"))
+    whole = [ppm.log_probabilities(ppm._grams([t.encode().lower().split()])[0], levels).sum() for t in docs]
+    for nodes in (50, 1 << 22):
+        monkeypatch.setattr(ppm, "NODES", nodes)
+        scores = {r.doc_id: r.score for r in score_texts(frame(spark, docs), frame(spark, train)).collect()}
+        assert np.allclose([scores[i] for i in range(len(docs))], whole, rtol=1e-9)
+
+
 def test_scores_without_training_texts(spark):
     rows = score_texts(frame(spark, ["ab"]), frame(spark, ["x"]).limit(0)).collect()
     assert [(r.n_tokens, r.n_known, r.train_tokens) for r in rows] == [(2, 0, 0)]
