@@ -2,8 +2,10 @@
 
 Lines are compared by the hash of their trimmed text; blank lines take no part.
 A run counts once it holds ``min_chars`` characters, be it one long line or
-several short ones.  From each line the shortest run that is long enough makes a
-window, and another one ends at it.  The smallest line hash of a window is its
+several short ones, and so does each single line of ``min_words`` words, as short
+boilerplate often stands between lines that differ.  From each line the shortest
+run that is long enough makes a window, and another one ends at it; a line that
+counts by its words is a window too.  The smallest line hash of a window is its
 fingerprint (winnowing): copies of a run hold the same windows, so they are
 guaranteed to share fingerprints, while a window whose fingerprint occurs at one
 place only cannot be repeated and is set aside.  The positions of the others are
@@ -25,23 +27,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.common import bind, stored
+from starloom.llm.common import WORD_BREAKS, bind, stored
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = 60) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_chars: int = 60, min_words: int = 3) -> DataFrame:
     """``docs`` (doc_id, text and any other columns) without lines of later repeated runs."""
     whole = docs.select(_document_key().alias("key"), F.struct("*").alias("doc"))
-    cleaned = whole.join(repeated_lines(docs, min_chars), "key", "left")
+    cleaned = whole.join(repeated_lines(docs, min_chars, min_words), "key", "left")
     text = F.when(F.col("lines").isNull(), F.col("doc.text")).otherwise(_without("doc.text", "lines"))
     return cleaned.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
 
 
-def repeated_lines(docs: DataFrame, min_chars: int = 60) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_chars: int = 60, min_words: int = 3) -> DataFrame:
     """(key, lines): per document with repeated runs, the ascending numbers of the lines to delete."""
+    enough_words = rf"(?:[^\x20\x09-\x0D]++{WORD_BREAKS}){{{min_words - 1}}}[^\x20\x09-\x0D]"
     lines = F.filter(
         F.transform(
             F.split("text", "\n"),
-            lambda line, i: F.struct(i.alias("at"), F.length(F.trim(line)).alias("chars"), F.xxhash64(F.trim(line)).alias("hash")),
+            lambda line, i: F.struct(
+                i.alias("at"),
+                F.length(F.trim(line)).alias("chars"),
+                F.xxhash64(F.trim(line)).alias("hash"),
+                ((F.length(F.trim(line)) < min_chars) & line.rlike(enough_words)).alias("alone"),
+            ),
         ),
         lambda line: line["chars"] > 0,
     )
@@ -77,7 +85,7 @@ def _document_key() -> Column:
 
 
 def _windows(lines: str, min_chars: int) -> Column:
-    """Per line, the shortest long enough run that starts there and the one that ends there."""
+    """Per line, the shortest long enough run that starts there, the one that ends there, and the line if it counts alone."""
     count = F.size(lines)
 
     def taken(run: Column) -> Column:
@@ -109,7 +117,10 @@ def _windows(lines: str, min_chars: int) -> Column:
         reach = F.least(i + 1, F.lit(min_chars))
         before = F.reverse(_part(F.col(lines), i + 1 - reach, reach))
         return F.when(line["chars"] >= min_chars, F.array(window(i, F.lit(1)))).otherwise(
-            F.array(window(i, taken(after)), window(i + 1 - taken(before), taken(before)))
+            F.concat(
+                F.array(window(i, taken(after)), window(i + 1 - taken(before), taken(before))),
+                F.when(line["alone"], F.array(window(i, F.lit(1)))).otherwise(F.array()),
+            )
         )
 
     windows = F.flatten(F.transform(lines, around))

@@ -46,6 +46,12 @@ def test_lines_of_repeated_runs_go(spark, min_chars):
     assert got == lines_left(docs, min_chars)
 
 
+def test_short_lines_go_between_others(spark):
+    docs = {i: f"{prose(i, 12)}\nRead more news here\n{prose(50 + i, 12)}\nNext page" for i in range(3)}
+    got = {r.doc_id: r.text for r in drop_repeated_lines(frame(spark, docs.items())).collect()}
+    assert got == {i: t.replace("\nRead more news here", "") if i else t for i, t in docs.items()}
+
+
 def test_lines_of_odd_rows(spark):
     docs = frame(spark, ODD)
     cleaned = drop_repeated_lines(docs)
