@@ -11,8 +11,9 @@ A word with a capital counts as a name unless it opens a sentence.  As that is a
 guess, and a passage can be quoted in other case, each window is also compared
 with its names left as words.
 
-An item shorter than a window is compared whole, from ``SHORTEST`` words on.
-Windows made of placeholders for more than half say too little and are left out.
+An item shorter than a window is compared whole.  Under ``SHORTEST`` words, or
+when placeholders make up more than half, a template says too little: such windows
+are found only by the same words.
 NULL and empty texts hold no window and match nothing; repeated rows are matched
 as one document.
 """
@@ -49,7 +50,7 @@ NUMBER = re.compile(r"[+-]?[$€£]?\d[\d.,:/]*(%|[a-z]{1,3})?")
 OUTER_PUNCTUATION = re.compile(r"^\W+|\W+$")
 WORD, NUMBER_SLOT, UNIT_SLOT, PUNCTUATION = range(4)
 
-WINDOW_SCHEMA = "id long, at int, words int, window long, slots long, wording long, filled array<long>"
+WINDOW_SCHEMA = "id long, at int, words int, window long, slots long, wording long, filled array<long>, exact boolean"
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window_words: int = 13) -> DataFrame:
@@ -68,7 +69,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window_words: int =
         "benchmark-windows",
     )
     # Both are small whatever the benchmark's size: as many lengths as a window has words, and a fixed number of slots.
-    lengths = [r[0] for r in items.select("words").distinct().collect()]
+    lengths = {r[0]: r[1] for r in items.groupBy("words").agg(F.bool_or("exact")).collect()}
     slots = items.select(F.shiftrightunsigned("window", 64 - FILTER_BITS).cast("int").alias("slot")).distinct().toArrow()
     possible = np.zeros(1 << FILTER_BITS, bool)
     possible[slots["slot"].to_numpy()] = True
@@ -78,7 +79,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window_words: int =
         lambda batches: _windows(batches, window_words, lengths, packed), WINDOW_SCHEMA
     )
     matches = (
-        found.distinct()
+        found.drop("exact")
+        .distinct()
         .withColumnsRenamed({"id": "doc_id", "at": "doc_at", "wording": "doc_wording", "filled": "doc_filled"})
         .join(items.withColumnRenamed("id", "item_id"), ["window", "slots", "words"])
     )
@@ -90,7 +92,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window_words: int =
         pairs.alias("pairs"),
     )
     one_to_one = [F.size(F.array_distinct(F.col(f"pairs.{side}"))) == F.size("pairs") for side in ("filled", "doc_filled")]
-    places = items.groupBy(F.col("id").alias("item_id")).agg(F.count_distinct("at").alias("places"))
+    places = items.groupBy(F.col("id").alias("item_id")).agg(
+        F.count_distinct(F.when(~F.col("exact"), F.col("at"))).alias("places")
+    )
     return (
         copies.join(places, "item_id")
         .where((F.col("n_verbatim") > 0) | (F.expr("2 * n_windows > places") & one_to_one[0] & one_to_one[1]))
@@ -110,34 +114,40 @@ def drop_benchmark_documents(docs: DataFrame, benchmark: DataFrame, window_words
 def _windows(
     batches: Iterator[pa.RecordBatch],
     window_words: int,
-    lengths: list[int] | None = None,
+    lengths: dict[int, bool] | None = None,
     possible: np.ndarray | None = None,
 ) -> Iterator[pa.RecordBatch]:
-    """Template windows of each text: all of an item's, or those a document may share with an item."""
+    """Template windows of each text: all of an item's, or those a document may share with an item.
+
+    ``lengths`` tells for each window length of the items whether some are found only by the same words.
+    """
     for batch in batches:
         rows: list[tuple] = []
         for id_, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
             words = text.as_py().split()
             templates = Templates(words)
             n = len(templates.plain)
-            for size in [min(window_words, n)] if lengths is None else lengths:
-                if size < SHORTEST or size > n:
+            for size, exact in ({min(window_words, n): True} if lengths is None else lengths).items():
+                if not 0 < size <= n:
                     continue
-                for hashes in templates.kinds:
+                for hashes in [*(templates.kinds if size >= SHORTEST else []), *([templates.wording] if exact else [])]:
                     windows = _rolling(hashes, size)
                     at = np.arange(len(windows))
                     if possible is not None:
                         slot = windows >> np.uint64(64 - FILTER_BITS)
                         at = np.flatnonzero(possible[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1)
+                    by_words = hashes is templates.wording
                     for start in at.tolist():
+                        if by_words and possible is None and size >= SHORTEST and templates.slots(templates.plain, start, size):
+                            continue  # the item's template already finds the same words
                         slots = templates.slots(hashes, start, size)
                         if slots is not None:
-                            rows.append((id_, start, size, int(windows[start].view(np.int64)), *slots))
-        columns = list(zip(*rows, strict=True)) or [()] * 7
-        types = [pa.int64(), pa.int32(), pa.int32(), *[pa.int64()] * 3, pa.list_(pa.int64())]
+                            rows.append((id_, start, size, int(windows[start].view(np.int64)), *slots, by_words))
+        columns = list(zip(*rows, strict=True)) or [()] * 8
+        types = [pa.int64(), pa.int32(), pa.int32(), *[pa.int64()] * 3, pa.list_(pa.int64()), pa.bool_()]
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-            ["id", "at", "words", "window", "slots", "wording", "filled"],
+            ["id", "at", "words", "window", "slots", "wording", "filled", "exact"],
         )
 
 

@@ -156,6 +156,13 @@ def test_reworded_questions_are_found(spark):
     assert benchmark_matches(docs, items.limit(0)).count() == benchmark_matches(docs.limit(0), items).count() == 0
 
 
+def test_copies_of_short_and_numeric_items_are_found(spark):
+    sums, short = "What is 12 + 34 + 56 + 78 ?", "Name three primes"
+    docs = frame(spark, [f"{prose(1, 30)} {sums} {prose(2, 30)}", f"So: {short.lower()}.", sums.replace("56", "57"), "Name four primes"])
+    items = spark.createDataFrame([(1, sums), (2, short)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id, r.n_verbatim) for r in benchmark_matches(docs, items).collect()} == {(0, 1, 1), (1, 2, 1)}
+
+
 # --- licences --------------------------------------------------------------------
 
 def test_licences_are_found_in_place(spark):
