@@ -7,8 +7,9 @@ Because a template says nothing about what stood in its slots, the slots must
 also be consistent: where the question repeats a number or name, the document
 must repeat its own, and where they differ they must differ.
 
-A word with a capital counts as a name unless it opens a sentence.  As that is a
-guess, and a passage can be quoted in other case, each window is also compared
+A word with a capital counts as a name.  Where it opens a sentence it may be any
+word, and a passage can be quoted in other case, so each window is compared in
+three forms: with all such words as names, without those that open a sentence, and
 with its names left as words.
 
 An item shorter than a window is compared whole.  Under ``SHORTEST`` words, or
@@ -152,7 +153,7 @@ def _windows(
 
 
 class Templates:
-    """A text's words as template hashes, with names typed and with names as words."""
+    """A text's words as template hashes: with all names typed, without those that open a sentence, with none."""
 
     def __init__(self, words: list[bytes]):
         if len(_known) + len(words) > REMEMBERED_WORDS:
@@ -164,8 +165,12 @@ class Templates:
         codes, opens = codes[kept], opens[kept]
         self.wording = codes["hash"]
         self.plain = np.where(codes["kind"] == WORD, codes["hash"], codes["kind"].astype(np.uint64))
-        self.typed = np.where((codes["kind"] == WORD) & (codes["capital"] == 1) & ~opens, _NAME, self.plain)
-        self.kinds = [self.plain] if np.array_equal(self.typed, self.plain) else [self.typed, self.plain]
+        names = (codes["kind"] == WORD) & (codes["capital"] == 1)
+        self.kinds = [self.plain]
+        if (names & ~opens).any():
+            self.kinds.append(np.where(names & ~opens, _NAME, self.plain))
+        if (names & opens).any():
+            self.kinds.append(np.where(names, _NAME, self.plain))
 
     def slots(self, hashes: np.ndarray, start: int, size: int) -> tuple[int, int, list[int]] | None:
         """Which slots of a window are equal and what all its words are, as hashes; and the words in the slots.

@@ -156,6 +156,15 @@ def test_reworded_questions_are_found(spark):
     assert benchmark_matches(docs, items.limit(0)).count() == benchmark_matches(docs.limit(0), items).count() == 0
 
 
+def test_names_that_open_sentences_are_replaced(spark):
+    question = "Tom has 12 red marbles. Anna has 7 blue marbles. How many more does Tom have?"
+    short = "Tom walks to the old school by the river every day."
+    renamed = [t.replace("Tom", "Eve").replace("Anna", "Bob") for t in (question, short)]
+    docs = frame(spark, [*renamed, renamed[0].replace("does Eve", "does Bob"), prose(1, 60)])
+    items = spark.createDataFrame([(1, question), (2, short)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in benchmark_matches(docs, items).collect()} == {(0, 1), (1, 2)}
+
+
 def test_copies_of_short_and_numeric_items_are_found(spark):
     sums, short = "What is 12 + 34 + 56 + 78 ?", "Name three primes"
     docs = frame(spark, [f"{prose(1, 30)} {sums} {prose(2, 30)}", f"So: {short.lower()}.", sums.replace("56", "57"), "Name four primes"])
