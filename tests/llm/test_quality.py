@@ -181,3 +181,13 @@ def test_licences_are_found_in_place(spark):
     found = sorted((r.doc_id, r.license, r.first_word, r.dice > 0.9) for r in find_licences(docs).collect())
     words = len(re.sub(r"[^A-Za-z0-9]+", " ", text).split())
     assert found == [(0, "CC-BY-NC", words - 10, True), (0, "MIT", 2, True)]
+
+
+def test_notices_of_related_licences_are_told_apart(spark):
+    notice = (
+        "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License "
+        "as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    )
+    kinds = [("program", "General", "3"), ("library", "Lesser General", "2.1"), ("program", "Affero General", "3")]
+    found = find_licences(frame(spark, [notice.format(*kind) for kind in kinds])).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(0, "GPL"), (1, "LGPL"), (2, "AGPL")]
