@@ -2,9 +2,10 @@
 
 Text is normalised to lower-case ASCII words without punctuation.  A passage of a
 document is as similar to a licence template as the Dice coefficient of their word
-bigrams.  Only passages of the template's own length are compared, as a much
-longer or shorter one could not be similar enough, and a template is left out for
-a document that doesn't hold enough of its bigrams at all.
+bigrams.  Passages of all lengths that can be similar enough are compared, so cut
+texts and texts with words put in are found too.  A template is left out for a
+document that doesn't hold enough of its bigrams at all.  As licences share much of
+their wording, a passage must hold a bigram that only its own licence has.
 
 NULL and empty texts hold no licence.  Repeated rows are scanned and reported as
 often as they occur.
@@ -83,6 +84,12 @@ class Scanner:
         self.holders = np.zeros((len(known) + 1, len(templates)), bool)
         for template, counts in enumerate(self.bigrams):
             self.holders[[known[b] for b in counts], template] = True
+        # The bigrams of each template that no other licence has; all of them if there are none.
+        licences: dict[int, set[str]] = {}
+        for name, counts in zip(self.names, self.bigrams, strict=True):
+            for b in counts:
+                licences.setdefault(b, set()).add(name)
+        self.own = [{b for b in counts if len(licences[b]) == 1} or set(counts) for counts in self.bigrams]
 
     def _bigrams(self, words: list[bytes]) -> np.ndarray:
         ids = np.frombuffer(b"".join([self.words.get(word, b"\0\0") for word in words]), np.uint16).astype(np.int64)
@@ -95,18 +102,17 @@ class Scanner:
         if not len(at):
             return []
         holders = self.holders[self.row[bigrams[at]]]
-        enough = np.ceil(self.min_dice * self.sizes - 1e-9)
+        # A passage of m bigrams shares m at most, so these are the fewest it must share and the most it can have.
+        enough = np.ceil(self.sizes * self.min_dice / (2 - self.min_dice) - 1e-9)
+        longest = np.floor(self.sizes * (2 - self.min_dice) / self.min_dice + 1e-9).astype(np.int64)
         matches = []
         for template in np.flatnonzero(holders.sum(axis=0) >= enough).tolist():
-            size = int(self.sizes[template])
             starts = at[holders[:, template]]
-            inside = np.searchsorted(starts, starts + size) - np.arange(len(starts))
-            for start in starts[inside >= enough[template]].tolist():
-                # A passage may start before the first bigram that it shares, but not gain from it.
-                common = Counter(bigrams[start : start + size].tolist()) & self.bigrams[template]
-                dice = 2 * common.total() / (size + min(size, len(bigrams) - start))
+            ends = np.searchsorted(starts, starts + longest[template])
+            for first in np.flatnonzero(ends - np.arange(len(starts)) >= enough[template]).tolist():
+                dice, size = self._best(template, bigrams, starts[first : ends[first]])
                 if dice >= self.min_dice:
-                    matches.append((-dice, -size, start, template))
+                    matches.append((-dice, -size, int(starts[first]), template))
         found: list[tuple[str, float, int, int]] = []
         taken = np.zeros(len(bigrams) + 1, bool)
         for dice, size, start, template in sorted(matches):
@@ -114,3 +120,19 @@ class Scanner:
                 taken[start : start - size + 1] = True
                 found.append((self.names[template], -dice, start, -size + 1))
         return found
+
+    def _best(self, template: int, bigrams: np.ndarray, places: np.ndarray) -> tuple[float, int]:
+        """Dice and size of the most similar passage from the first of the places that hold the template's bigrams.
+
+        A passage gains nothing from reaching beyond the bigrams that it shares.
+        """
+        left, own = dict(self.bigrams[template]), self.own[template]
+        common, distinct, best = 0, False, (0.0, 0)
+        for place, bigram in zip((places - places[0] + 1).tolist(), bigrams[places].tolist(), strict=True):
+            if left[bigram]:
+                left[bigram] -= 1
+                common += 1
+                distinct = distinct or bigram in own
+                if distinct:
+                    best = max(best, (2 * common / (int(self.sizes[template]) + place), place))
+        return best

@@ -191,3 +191,12 @@ def test_notices_of_related_licences_are_told_apart(spark):
     kinds = [("program", "General", "3"), ("library", "Lesser General", "2.1"), ("program", "Affero General", "3")]
     found = find_licences(frame(spark, [notice.format(*kind) for kind in kinds])).collect()
     assert sorted((r.doc_id, r.license) for r in found) == [(0, "GPL"), (1, "LGPL"), (2, "AGPL")]
+
+
+def test_cut_and_stretched_licences_are_found(spark):
+    words = TEXTS[0][1].split()
+    cut = " ".join(words[: int(0.7 * len(words))])
+    stretched = " ".join(words[:40] + prose(3, len(words) // 3).split() + words[40:])
+    docs = frame(spark, [cut, stretched, "This file is licensed under the moon", " ".join(words[: len(words) // 2])])
+    found = {r.doc_id: (r.license, r.first_word) for r in find_licences(docs).collect()}
+    assert found == {0: ("MIT", 0), 1: ("MIT", 0)}
