@@ -45,3 +45,14 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     otherwise be computed again for every element.
     """
     return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def word_count(column: str | Column = "text") -> Column:
+    """Number of words of a text; a NULL text has none."""
+    return F.size(words_of(column)).cast("long")
+
+
+def words_of(column: str | Column = "text") -> Column:
+    """The words of a text in their order; a NULL text has none."""
+    text = F.col(column) if isinstance(column, str) else column
+    return F.filter(F.split(F.coalesce(text, F.lit("")), WORD_BREAKS), lambda word: word != "")

@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.common import fold_remainder
+from starloom.llm.common import fold_remainder, stored
 from starloom.llm.decontamination import benchmark_matches
+from starloom.llm.filter_audit import audit_filters
 from starloom.llm.licenses import find_licences
 from starloom.llm.line_dedup import drop_repeated_lines
 from starloom.llm.packing import pack_documents
@@ -16,8 +17,10 @@ from starloom.llm.ppm import score_texts
 from starloom.llm.quality_classifier import QualityModel, fit_quality_model
 from starloom.llm.quality_rules import judged_documents
 from starloom.llm.simhash import near_duplicate_groups
+from starloom.llm.source_mix import draw_copies
 from starloom.llm.substring_dedup import drop_repeated_passages
-from starloom.sources.tables import read_table
+from starloom.llm.vector_codes import encode_vectors
+from starloom.sources.tables import read_table, table_path
 
 #: A document is kept when it is good with at least this probability.
 GOOD_FROM = 0.7
@@ -109,3 +112,33 @@ def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) ->
 def licences_found(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence texts and statements in the documents, with their places."""
     return find_licences(read_table(spark, tables_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove of each source, step by step, in each of their 120 orders."""
+    docs = read_table(spark, tables_dir, "documents")
+    files = spark.readStream.schema(docs.schema).option("maxFilesPerTrigger", spark.sparkContext.defaultParallelism)
+    return audit_filters(
+        files.parquet(table_path(tables_dir, "documents")), read_table(spark, tables_dir, "labels"), docs.count()
+    )
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document go into a mix of one and a half times the corpus, weighted by source."""
+    drawn = draw_copies(read_table(spark, tables_dir, "documents"), weights=(3, 1, 2), share=1.5, most=2.0)
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return drawn.select("document.doc_id", "size", "source_size", "target", taken)
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A four-byte code of every embedding, with the error it makes, and that of all vectors with its label."""
+    codes, books = encode_vectors(read_table(spark, tables_dir, "embeddings"), parts=4, entries=256, rounds=4)
+    codes = stored(codes, "vector-codes")
+    by_label = stored(codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")), "label-errors")
+    return codes.join(by_label, codes["label"].eqNullSafe(by_label["of"])).select(
+        "vec_id",
+        F.lower(F.hex("codes")).alias("code"),
+        "error",
+        "label_error",
+        F.sha2(F.lit(books.text()).cast("binary"), 256).alias("codebooks_sha256"),
+    )
