@@ -118,9 +118,9 @@ def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What five quality filters remove of each source, step by step, in each of their 120 orders."""
     docs = read_table(spark, tables_dir, "documents")
     files = spark.readStream.schema(docs.schema).option("maxFilesPerTrigger", spark.sparkContext.defaultParallelism)
-    return audit_filters(
-        files.parquet(table_path(tables_dir, "documents")), read_table(spark, tables_dir, "labels"), docs.count()
-    )
+    # The braces make the path a pattern: a stream takes a plain path for a folder, even if it is a file.
+    stream = files.parquet(table_path(tables_dir, "{documents}"))
+    return audit_filters(stream, read_table(spark, tables_dir, "labels"), docs.count())
 
 
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
