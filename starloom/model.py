@@ -7,7 +7,10 @@ to any set of lookup dimensions.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+
+#: Stored beside a fact row: its values of foreign keys that were set to the default.
+UNMATCHED = "unmatched"
 
 
 @dataclass(frozen=True)
@@ -110,6 +113,23 @@ class StarSchema:
         cols = list(self.output_columns) + ([self.batch_column] if with_batch else [])
         return ", ".join(f"`{c}` {types[c]}" for c in cols)
 
+    @property
+    def stored_columns(self) -> list[str]:
+        """Columns of a stored fact row: the output, the batch, and the key values that no dimension had."""
+        return [*self.output_columns, self.batch_column, UNMATCHED]
+
+    def stored_schema_ddl(self) -> str:
+        unmatched = ", ".join(f"`{k.output}`: string" for k in self.keys)
+        return f"{self.output_schema_ddl(with_batch=True)}, {UNMATCHED} struct<{unmatched}>"
+
+    def with_columns(self, **types: str) -> StarSchema:
+        """The same schema with further source columns kept in the fact, by their Spark SQL types."""
+        return replace(
+            self,
+            fact_columns=(*self.fact_columns, *types.items()),
+            output_columns=(*self.output_columns, *types),
+        )
+
     def output_types(self) -> dict[str, str]:
         types = dict(self.fact_columns)
         for k in self.keys:

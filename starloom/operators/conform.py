@@ -26,7 +26,7 @@ from starloom.functions.dates import (
     sas_to_date_or_month_start,
     sas_to_date_or_null,
 )
-from starloom.model import ForeignKey, StarSchema
+from starloom.model import UNMATCHED, ForeignKey, StarSchema
 from starloom.operators.dimensions import RuleDimension
 
 # Largest key set broadcast to every task; beyond it the lookup shuffles.
@@ -108,14 +108,19 @@ def validate_fact(clean: DataFrame, keys: KeySets, schema: StarSchema) -> DataFr
 
     Columns that the schema doesn't know are kept after the typed ones.
     """
-    out = clean
     others = [c for c in clean.columns if c not in schema.typed_types]
+    days = [sas_day_status(d.source, d.upper).alias(d.status) for d in schema.dates]
+    checked = with_key_status(clean, keys, schema)
+    return checked.select(*schema.typed_names, *others, *(fk.status for fk in schema.keys), *days)
+
+
+def with_key_status(fact: DataFrame, keys: KeySets, schema: StarSchema) -> DataFrame:
+    """``fact`` plus a status column per key rule, from its source columns."""
+    out = fact
     for fk in schema.keys:
         side = keys.join_side(fk.rule)
         out = out.join(side, F.col(fk.source) == F.col(_match_col(fk)), "left")
-    statuses = [key_status(fk).alias(fk.status) for fk in schema.keys]
-    statuses += [sas_day_status(d.source, d.upper).alias(d.status) for d in schema.dates]
-    return out.select(*schema.typed_names, *others, *statuses)
+    return out.select(*fact.columns, *(key_status(fk).alias(fk.status) for fk in schema.keys))
 
 
 def source_text(fk_or_col: ForeignKey | str, schema: StarSchema) -> Column:
@@ -130,6 +135,13 @@ def repaired_key(fk: ForeignKey, schema: StarSchema) -> Column:
     return F.when(F.col(fk.status) == F.lit(VALID), source_text(fk, schema)).otherwise(F.lit(fk.default))
 
 
+def unmatched_keys(schema: StarSchema) -> Column:
+    """The source values of keys that were set to the default, NULL if all keys matched or were missing."""
+    found = {fk: F.when(F.col(fk.status) == F.lit(INVALID), source_text(fk, schema)) for fk in schema.keys}
+    some = F.coalesce(*found.values()).isNotNull()
+    return F.when(some, F.struct(*(value.alias(fk.output) for fk, value in found.items())))
+
+
 def output_columns(schema: StarSchema) -> dict[str, Column]:
     """Expressions for the conformed outputs of every rule, from a validated fact."""
     y, m = schema.period
@@ -148,6 +160,12 @@ def with_outputs(validated: DataFrame, schema: StarSchema) -> DataFrame:
     return validated.select("*", *[c.alias(n) for n, c in outs.items()])
 
 
+def conform_for_store(validated: DataFrame, schema: StarSchema) -> DataFrame:
+    """The fact as it is stored: the written layout, the batch and the unmatched keys."""
+    outputs = with_outputs(validated, schema).withColumn(UNMATCHED, unmatched_keys(schema))
+    return outputs.select(*schema.stored_columns)
+
+
 def conform_validated(validated: DataFrame, schema: StarSchema, with_batch: bool = True) -> DataFrame:
     """The written fact layout (plus the batch column) from a validated fact."""
     outs = output_columns(schema)

@@ -1,64 +1,64 @@
 """The end-to-end star-schema load.
 
-One run prepares and overwrites the dimensions, then conforms every batch
-file given to it in one plan (not a loop over files): type, de-duplicate
-per batch, drop NULL keys, validate against the stored dimensions, repair,
-convert dates, and write the calendar, the fact, a ledger of loaded batches
-and the audit reports.
+One run prepares the dimensions, then conforms every batch file given to it in
+one plan (not a loop over files): type, de-duplicate per batch, drop NULL keys,
+validate against the prepared dimensions, repair and convert dates.  It writes
+the fact, the calendar, a ledger of loaded batches and the audit reports.
 
 The fact is shuffled twice, to de-duplicate each batch and to write partitions
-of even files.  The result of the first
-(distinct rows with their copy counts) is staged once as a Parquet table in
-the run's shared output folder, which cuts the lineage; every later action
-(fact write, calendar, reports) reads it, and the dimension lookups are
-broadcast hash joins inside the same stages.
+of even files.  The result of the first (distinct rows with their copy counts)
+is staged once as a Parquet table in the run's shared output folder, which cuts
+the lineage; every later action (fact write, reports) reads it, and the
+dimension lookups are broadcast hash joins inside the same stages.
 
-Write modes:
+Readers see a load's dimensions, rows and dates together, from its record in the
+store's log on (``starloom.sources.store``).  Loads may run at the same time, and
+beside streams into the same store.  Write modes:
 
 * ``append``  - add this load's rows to the store (the default).
 * ``replace`` - replace the stored partitions this load writes, whichever
   batches their rows came from.
-* ``resume``  - load the given batches that are not completely stored.  Rows
-  that a stopped run left of them are replaced; rows of all other batches
-  stay, also in the same partitions and if those batches are not given.
+* ``correct`` - replace all stored rows of the given batches and no others.
+* ``resume``  - as ``correct``, but only for those of the given batches that are
+  not completely stored.
 
-Every stored row keeps the name of its batch, and the ledger records what each
-run stored per batch and partition.  A batch is completely stored unless a
-later ``replace`` took one of its partitions.
+The ledger records how many rows each run kept per batch and partition.  A batch
+is completely stored if the store still holds as many as its last run kept.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import reduce
-from operator import or_
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.concurrency import run_together
 from starloom.model import StarSchema
 from starloom.operators.cleaning import clean_from_counted, counted_fact, rejected_rows
-from starloom.operators.conform import DEFAULT_MAX_BROADCAST_KEYS, conform_validated, key_sets, validate_fact
+from starloom.operators.conform import DEFAULT_MAX_BROADCAST_KEYS, conform_for_store, key_sets, validate_fact
 from starloom.operators.dimensions import RuleDimension, dimension_key_report, rule_dimensions
 from starloom.operators.quality import integrity_report, load_reconciliation
 from starloom.sources.dimension_files import read_lookup_csv
 from starloom.sources.fact_files import list_batch_files, pandas_sas_chunks, scan_fact_batches
 from starloom.sources.files import exists, remove_tree
-from starloom.sources.sinks import (
-    CALENDAR_FOLDER,
-    FACT_FOLDER,
-    append_new_dates,
-    calendar_rows,
-    read_calendar,
-    read_fact,
-    read_json,
-    stream_owned,
-    write_dimensions,
-    write_fact,
+from starloom.sources.sinks import read_json, write_dimensions, write_fact
+from starloom.sources.store import (
+    Change,
+    Version,
+    commit,
+    contents,
+    new_load,
+    read_rows,
+    read_store,
+    read_stored_calendar,
+    read_version,
+    save_rows,
 )
 
 LEDGER_FOLDER = "_ledger"
@@ -68,7 +68,7 @@ REPORTS_FOLDER = "reports"
 LEDGER_SCHEMA = (
     "run_id string, loaded_at timestamp, mode string, source_file string, i94yr int, i94mon int, rows bigint"
 )
-MODES = ("append", "replace", "resume")
+MODES = ("append", "replace", "correct", "resume")
 
 
 @dataclass(frozen=True)
@@ -83,14 +83,6 @@ class LoadResult:
     dimension_report: DataFrame
     loaded_files: tuple[str, ...]
 
-    @property
-    def fact_path(self) -> str:
-        return f"{self.out_dir}/{FACT_FOLDER}"
-
-    @property
-    def calendar_path(self) -> str:
-        return f"{self.out_dir}/{CALENDAR_FOLDER}"
-
     def fact(self, spark: SparkSession) -> DataFrame:
         return stored_fact(spark, self.out_dir, self.schema)
 
@@ -98,93 +90,99 @@ class LoadResult:
         return fact_rows_by_batch(spark, self.out_dir, self.schema)
 
     def calendar(self, spark: SparkSession) -> DataFrame:
-        return read_calendar(spark, self.calendar_path)
+        return read_stored_calendar(spark, self.out_dir)
 
 
-def stored_fact(spark: SparkSession, out_dir: str, schema: StarSchema, with_batch: bool = False) -> DataFrame:
-    """The stored fact read back with its schema, in the written layout; optionally with the batch names."""
+def stored_fact(
+    spark: SparkSession, out_dir: str, schema: StarSchema, with_batch: bool = False, version: Version | None = None
+) -> DataFrame:
+    """The stored fact in the written layout; optionally with the batch names, or as of an earlier version."""
     columns = [*schema.output_columns, *([schema.batch_column] if with_batch else [])]
-    return read_fact(spark, f"{out_dir}/{FACT_FOLDER}", schema.output_schema_ddl(with_batch=True), columns)
+    return read_store(spark, out_dir, schema, version).select(*columns)
 
 
 def fact_rows_by_batch(spark: SparkSession, out_dir: str, schema: StarSchema) -> DataFrame:
-    """Stored fact rows per batch file."""
-    stored = stored_fact(spark, out_dir, schema, with_batch=True)
-    return stored.groupBy(schema.batch_column).agg(F.count("*").alias("fact_rows"))
-
-
-def stored_dimension_schema(dim: RuleDimension) -> str:
-    return ", ".join(f"`{c}` string" for c in dim.raw.columns)
+    """Stored fact rows per batch file, from the counts kept beside the log."""
+    held = contents(spark, out_dir, schema, read_version(spark, out_dir))
+    return held.groupBy(schema.batch_column).agg(F.sum("rows").alias("fact_rows"))
 
 
 def prepare_and_store_dimensions(
     spark: SparkSession, lookups: Mapping[str, DataFrame], out_dir: str, schema: StarSchema
 ) -> tuple[dict[str, RuleDimension], DataFrame]:
-    """Prepare every rule dimension, overwrite its JSON folder, and read it back.
+    """Prepare every rule dimension, make them those of the store, and read them back; also their key report."""
+    dims = rule_dimensions(lookups, schema)
+    load, stored = save_dimensions(spark, dims, out_dir)
+    commit(spark, out_dir, schema, lambda version: Change("dimensions", dimensions=load))
+    return stored, dimension_key_report(dims)
+
+
+def save_dimensions(
+    spark: SparkSession, dims: Mapping[str, RuleDimension], out_dir: str
+) -> tuple[str, dict[str, RuleDimension]]:
+    """Write the dimensions of a load, each to a JSON folder named after its rule, and read them back.
 
     The fact is conformed against the stored copy, so the lookups a load
     used are exactly the ones it wrote, and their lineage ends at the store.
     """
-    dims = rule_dimensions(lookups, schema)
-    write_dimensions({rule: d.prepared for rule, d in dims.items()}, out_dir)
-    stored = {
-        rule: RuleDimension(
-            rule, d.source, d.default, read_json(spark, f"{out_dir}/{rule}", stored_dimension_schema(d)), stored=True
-        )
-        for rule, d in dims.items()
-    }
-    return stored, dimension_key_report(dims)
+    load = new_load()
+    write_dimensions({f"{rule}/{load}": d.prepared for rule, d in dims.items()}, out_dir)
+    return load, {rule: _stored_dimension(spark, d, out_dir, load) for rule, d in dims.items()}
+
+
+def _stored_dimension(spark: SparkSession, dim: RuleDimension, out_dir: str, load: str) -> RuleDimension:
+    columns = ", ".join(f"`{c}` string" for c in dim.raw.columns)
+    rows = read_json(spark, f"{out_dir}/{dim.rule}/{load}", columns)
+    return RuleDimension(dim.rule, dim.source, dim.default, rows, stored=True)
+
 
+# --- which batches are stored ----------------------------------------------------------
 
 def read_ledger(spark: SparkSession, out_dir: str) -> DataFrame | None:
     path = f"{out_dir}/{LEDGER_FOLDER}"
-    return read_json(spark, path, LEDGER_SCHEMA) if exists(spark, path) else None
+    return read_json(spark, path, LEDGER_SCHEMA).drop("load") if exists(spark, path) else None
 
 
 def complete_batches(spark: SparkSession, out_dir: str, schema: StarSchema) -> set[str]:
-    """Batches all of whose rows are stored, by the ledger (a row per run, batch and partition).
+    """Batches of which the store holds all rows that their last run kept, in every partition."""
+    ledger = read_ledger(spark, out_dir)
+    if ledger is None:
+        return set()
+    b = schema.batch_column
+    last = Window.partitionBy(b).orderBy(F.desc("loaded_at"))
+    kept = ledger.withColumn("run", F.rank().over(last)).where("run = 1")
+    held = (
+        contents(spark, out_dir, schema, read_version(spark, out_dir))
+        .groupBy(b, *schema.period)
+        .agg(F.sum("rows").alias("held"))
+    )
+    same = reduce(and_, (kept[c].eqNullSafe(held[c]) for c in (b, *schema.period)))
+    checked = kept.join(held, same, "left").select(kept[b], (F.coalesce("held", F.lit(0)) >= F.col("rows")).alias("whole"))
+    return {r[0] for r in checked.groupBy(b).agg(F.min("whole").alias("whole")).where("whole").collect()}
+
+
+# --- replacing stored rows ---------------------------------------------------------------
+
+def files_of_periods(spark: SparkSession, out_dir: str, schema: StarSchema, version: Version, periods: DataFrame) -> list[str]:
+    """Fact files of a version that hold rows of the given periods; each file holds one period."""
+    held = contents(spark, out_dir, schema, version)
+    same = reduce(and_, (held[c].eqNullSafe(periods[c]) for c in schema.period))
+    return sorted(r.file for r in held.join(periods, same, "left_semi").select("file").distinct().collect())
+
+
+def without_batches(
+    spark: SparkSession, out_dir: str, schema: StarSchema, version: Version, batches: Collection[str]
+) -> tuple[dict[str, list[str]], list[str]]:
+    """Take batches out of a version: files written with the other batches' rows, and the files they replace.
 
-    The run that loaded a batch last counts, unless a later one replaced a
-    partition that it wrote.
+    Only files that hold rows of these batches are read.
     """
-    ledger = read_ledger(spark, out_dir)
-    entries = ledger.collect() if ledger is not None else []
-
-    def partition(entry) -> tuple:
-        return tuple(entry[c] for c in schema.period)
-
-    replaced, last = {}, {}
-    for e in entries:
-        if e.mode == "replace" and e.rows:
-            replaced[partition(e)] = max(replaced.get(partition(e), e.loaded_at), e.loaded_at)
-        last[e[schema.batch_column]] = max(last.get(e[schema.batch_column], e.loaded_at), e.loaded_at)
-    lost = {
-        e[schema.batch_column]
-        for e in entries
-        if e.rows and e.loaded_at == last[e[schema.batch_column]] < replaced.get(partition(e), e.loaded_at)
-    }
-    return last.keys() - lost
-
-
-def _write_resumed(
-    spark: SparkSession, fact: DataFrame, batches: Sequence[str], out_dir: str, staging: str, schema: StarSchema, counts: dict
-) -> dict[str, int]:
-    """Append the rows of ``batches``, replacing those that a stopped run left of them."""
-    path = f"{out_dir}/{FACT_FOLDER}"
-    own = F.col(schema.batch_column).isin(list(batches))
-    stored = stored_fact(spark, out_dir, schema, with_batch=True) if exists(spark, path) else fact.limit(0)
-    begun = [tuple(r) for r in stored.where(own).select(*schema.period).distinct().collect()]
-    if not begun:
-        return write_fact(fact, path, schema.period, counts=counts)
-    year, month = (F.col(c) for c in schema.period)
-    touched = reduce(or_, (year.eqNullSafe(F.lit(y)) & month.eqNullSafe(F.lit(m)) for y, m in begun))
-    # Rows of other batches in these partitions are set aside, then written again beside the new ones.
-    stored.where(touched & ~F.coalesce(own, F.lit(False))).write.parquet(f"{staging}/others")
-    others = spark.read.schema(stored.schema).parquet(f"{staging}/others")
-    both = fact.where(touched).unionByName(others)
-    rewritten = write_fact(both, path, schema.period, replace=True, counts=counts)
-    added = write_fact(fact.where(~touched), path, schema.period, counts=counts)
-    return {name: rewritten[name] + added[name] for name in counts}
+    own = F.coalesce(F.col(schema.batch_column).isin(list(batches)), F.lit(False))
+    held = contents(spark, out_dir, schema, version)
+    shared = held.groupBy("file").agg(F.max(own).alias("own"), F.min(own).alias("only")).where("own").collect()
+    mixed = [r.file for r in shared if not r.only]
+    others = save_rows(read_rows(spark, out_dir, schema, mixed).where(~own).drop("file"), out_dir, schema) if mixed else {}
+    return others, sorted(r.file for r in shared)
 
 
 def run_load(
@@ -199,13 +197,12 @@ def run_load(
     """Load typed batches (see ``typed_union``) and lookups into ``out_dir``."""
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
-    if stream_owned(spark, f"{out_dir}/{FACT_FOLDER}"):
-        raise ValueError(f"{out_dir} belongs to a stream, whose readers would not see this load; use another folder")
     run_id = uuid.uuid4().hex
     b = schema.batch_column
-    y, m = schema.period
 
-    dims, dim_report = prepare_and_store_dimensions(spark, lookups, out_dir, schema)
+    source_dims = rule_dimensions(lookups, schema)
+    dims_load, dims = save_dimensions(spark, source_dims, out_dir)
+    dim_report = dimension_key_report(source_dims)
     keys = key_sets(dims, schema, max_broadcast_keys)
 
     if mode == "resume":
@@ -218,65 +215,36 @@ def run_load(
     staging = f"{out_dir}/{STAGING_FOLDER}/{run_id}"
     try:
         counted = stage_counted(spark, typed, out_dir, run_id, schema)
-        # One pass gives both the per-batch cleaning counts and the rows each
-        # batch keeps per reporting period (the ledger): a metadata-sized
-        # table of (batch, period) rows.
-        pk = F.col(schema.primary_key)
-        per_period = (
-            counted.groupBy(b, y, m)
-            .agg(
-                F.sum("copies").cast("bigint").alias("rows_read"),
-                F.count(F.lit(1)).alias("distinct_rows"),
-                F.count_if(pk.isNull()).cast("bigint").alias("null_keys"),
-                F.count_if(pk.isNotNull()).cast("bigint").alias("kept"),
-            )
-            .collect()
-        )
-        totals: dict[str, list[int]] = {}
-        for r in per_period:
-            t = totals.setdefault(r[b], [0, 0, 0])
-            t[0] += r["rows_read"]
-            t[1] += r["rows_read"] - r["distinct_rows"]
-            t[2] += r["null_keys"]
-        cleaning = [(f, *t) for f, t in sorted(totals.items())]
-        loaded = tuple(f for f, *_ in cleaning)
-        clean = clean_from_counted(counted, schema)
-        validated = validate_fact(clean, keys, schema)
-        conformed = conform_validated(validated, schema, with_batch=True)
-
-        # Calendar and fact are written together; the ledger entry that marks
-        # a batch as loaded is written only after both have committed.  The
-        # calendar appends only new dates, so repeating it is harmless.  The
-        # write itself counts the rows it stores of each batch.
-        written = {}
-        if loaded:
-            counts = {f"batch_{i}": F.count_if(F.col(b) == name) for i, name in enumerate(loaded)}
-            fact_path = f"{out_dir}/{FACT_FOLDER}"
-
-            def write() -> dict[str, int]:
-                if mode == "resume":
-                    return _write_resumed(spark, conformed, loaded, out_dir, staging, schema, counts)
-                return write_fact(conformed, fact_path, schema.period, replace=mode == "replace", counts=counts)
-
-            _, written = run_together(
-                lambda: append_new_dates(spark, calendar_rows(conformed), f"{out_dir}/{CALENDAR_FOLDER}"), write
-            )
-
-        # Ledger of what this run stored, per batch and partition.  A batch whose
-        # rows were all removed is recorded as well, with no rows.
+        cleaning, kept = _cleaning_counts(counted, schema)
+        loaded = tuple(sorted(cleaning))
+        validated = validate_fact(clean_from_counted(counted, schema), keys, schema)
+        adds = save_rows(conform_for_store(validated, schema), out_dir, schema, write_fact) if loaded else {}
+        written = contents(spark, out_dir, schema, Version(files={load: names for load, names in adds.items() if names}))
+
+        def change(version: Version) -> Change:
+            others, removes = {}, []
+            if mode == "replace":
+                removes = files_of_periods(spark, out_dir, schema, version, written.select(*schema.period).distinct())
+            elif mode != "append" and loaded:
+                others, removes = without_batches(spark, out_dir, schema, version, loaded)
+            return Change(mode, {**adds, **others}, removes, dims_load)
+
+        commit(spark, out_dir, schema, change)
+
+        # The ledger comes last: a batch without an entry is loaded again by a
+        # resumed run, which replaces its rows.  A batch whose rows were all
+        # removed is recorded as well, with no rows.
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        entries = [(run_id, now, mode, r[b], r[y], r[m], r["kept"]) for r in per_period if r["kept"] > 0]
-        stored_batches = {entry[3] for entry in entries}
-        entries += [(run_id, now, mode, f, None, None, 0) for f in loaded if f not in stored_batches]
+        entries = [(run_id, now, mode, *entry) for entry in kept]
+        entries += [(run_id, now, mode, f, None, None, 0) for f in set(loaded) - {entry[0] for entry in kept}]
         ledger = spark.createDataFrame(entries, LEDGER_SCHEMA)
-        saved = spark.createDataFrame(
-            [(name, int(written[f"batch_{i}"])) for i, name in enumerate(loaded)], f"`{b}` string, rows_saved bigint"
-        )
+        saved = written.groupBy(b).agg(F.sum("rows").alias("rows_saved"))
         cleaning_df = spark.createDataFrame(
-            cleaning, f"`{b}` string, rows_read bigint, duplicates bigint, null_keys bigint"
+            [(name, *counts) for name, counts in cleaning.items()],
+            f"`{b}` string, rows_read bigint, duplicates bigint, null_keys bigint",
         )
         _, _, reconciliation, integrity, dim_report = run_together(
-            lambda: ledger.write.mode("append").json(f"{out_dir}/{LEDGER_FOLDER}"),
+            lambda: ledger.coalesce(1).write.json(f"{out_dir}/{LEDGER_FOLDER}/load={run_id}"),
             lambda: quarantine(rejected_rows(counted, schema), out_dir, run_id),
             lambda: _write_report(load_reconciliation(cleaning_df, saved, b), out_dir, "reconciliation", run_id),
             lambda: _write_report(integrity_report(validated, schema), out_dir, "integrity", run_id),
@@ -287,6 +255,28 @@ def run_load(
     return LoadResult(run_id, out_dir, schema, integrity, reconciliation, dim_report, loaded)
 
 
+def _cleaning_counts(counted: DataFrame, schema: StarSchema) -> tuple[dict[str, tuple[int, int, int]], list[tuple]]:
+    """Per batch the rows read, repeated and without a key; and (batch, year, month, rows kept) where any are.
+
+    One pass over the distinct rows gives a table of batches and periods, from which both are summed up.
+    """
+    pk = F.col(schema.primary_key)
+    per_period = counted.groupBy(schema.batch_column, *schema.period).agg(
+        F.sum("copies").alias("rows_read"),
+        F.count("*").alias("distinct_rows"),
+        F.count_if(pk.isNull()).alias("null_keys"),
+        F.count(pk).alias("kept"),
+    )
+    totals: dict[str, tuple[int, int, int]] = {}
+    kept = []
+    for batch, year, month, read, distinct, null_keys, rows in per_period.collect():
+        before = totals.get(batch, (0, 0, 0))
+        totals[batch] = (before[0] + read, before[1] + read - distinct, before[2] + null_keys)
+        if rows:
+            kept.append((batch, year, month, rows))
+    return totals, kept
+
+
 def load_folders(
     spark: SparkSession,
     batch_folder: str,

@@ -1,9 +1,7 @@
 """JSON Lines sinks of the star schema and their typed read-back.
 
 * Dimensions are overwritten, one folder per rule.
-* The fact is appended, partitioned by reporting year and month.  With
-  ``replace=True`` only the partitions this write touches are replaced
-  (dynamic partition overwrite); all others stay as they are.
+* The fact is appended, partitioned by reporting year and month.
 * The calendar is appended with the dates not stored yet (a left anti join
   against the stored keys), so loads and reruns never store a date twice.
 
@@ -15,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.sources.files import exists
@@ -25,11 +23,6 @@ CALENDAR_FOLDER = "dates"
 CALENDAR_SCHEMA = "arr_date date, year int, month int, day int"
 
 
-def stream_owned(spark: SparkSession, fact_path: str) -> bool:
-    """Whether a streaming file sink wrote the folder; readers then see that stream's files only."""
-    return exists(spark, f"{fact_path}/_spark_metadata")
-
-
 def write_dimensions(dims: Mapping[str, DataFrame], out_dir: str) -> None:
     """Each prepared dimension to ``out_dir/<rule>`` as JSON, replacing earlier output.
 
@@ -47,33 +40,14 @@ def read_json(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).json(path)
 
 
-def write_fact(
-    conformed: DataFrame,
-    path: str,
-    partition_by: Sequence[str],
-    replace: bool = False,
-    counts: Mapping[str, Column] | None = None,
-) -> dict[str, int]:
-    """Append the fact as JSON Lines, partitioned; optionally replace touched partitions.
-
-    ``counts`` are aggregates over the rows as they are written; their values are returned.
+def write_fact(conformed: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Append the fact as JSON Lines, partitioned.
 
     The ``rebalance`` hint lets adaptive execution split a hot partition
     value over several tasks and merge tiny ones, so file sizes stay even
     whatever the month skew.
     """
-    rows = conformed.hint("rebalance", *partition_by)
-    # Observed after the last shuffle, where each row is counted once even if earlier tasks run again.
-    written = Observation()
-    if counts:
-        rows = rows.observe(written, *(count.alias(name) for name, count in counts.items()))
-    writer = rows.write.partitionBy(*partition_by)
-    if replace:
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    else:
-        writer = writer.mode("append")
-    writer.json(path)
-    return written.get if counts else {}
+    conformed.hint("rebalance", *partition_by).write.partitionBy(*partition_by).mode("append").json(path)
 
 
 def read_fact(spark: SparkSession, path: str, schema_ddl: str, columns: Sequence[str]) -> DataFrame:

@@ -9,9 +9,9 @@ against dimensions prepared once up front (stream-static broadcast joins).
 
 Outputs and their guarantees:
 
-* fact and calendar: file sinks with a checkpoint each, so a restart resumes
-  exactly where the last committed micro-batch ended, and readers see only
-  committed files (through the sink's metadata log);
+* fact and calendar: each micro-batch is committed to the store's log with its
+  number, so a restart neither loses nor repeats one, and readers see only
+  committed files;
 * running counts and the integrity report: streaming aggregations whose
   state is checkpointed; each micro-batch rewrites the complete (small)
   result table, which makes a replayed batch harmless.
@@ -22,6 +22,7 @@ local disk instead of the JVM heap.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -34,16 +35,17 @@ from pyspark.sql.types import StructType
 from starloom.model import StarSchema
 from starloom.operators.conform import (
     DEFAULT_MAX_BROADCAST_KEYS,
+    conform_for_store,
     conform_validated,
     key_sets,
-    output_columns,
     validate_fact,
 )
 from starloom.operators.dimensions import RuleDimension
 from starloom.operators.projection import project_typed
 from starloom.operators.quality import rule_counts, unpivot_rule_counts
-from starloom.sources.files import exists
-from starloom.sources.sinks import CALENDAR_FOLDER, CALENDAR_SCHEMA, FACT_FOLDER, read_json, stream_owned
+from starloom.sources.files import read_text
+from starloom.sources.sinks import read_json
+from starloom.sources.store import Change, Version, commit, read_version, save_rows
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
@@ -148,44 +150,29 @@ def start_fact_stream(
 ) -> StreamLoad:
     """Stream conformed fact rows and new calendar dates into the store.
 
-    The calendar query needs no row de-duplication (a date set is
-    unaffected by repeats); it keeps one state entry per distinct date.
+    Each micro-batch is a load of its own, so batch loads and other streams can write to the
+    same store.  Its record names the stream and the micro-batch: one that is repeated after
+    a restart is recognised and left out.
     """
     spark = raw.sparkSession
-    fact_path = f"{out_dir}/{FACT_FOLDER}"
-    if exists(spark, fact_path) and not stream_owned(spark, fact_path):
-        raise ValueError(f"{out_dir} holds a batch load, whose rows a stream into it would hide; use another folder")
-    validated = validated_stream(raw, dims, schema)
-    fact = conform_validated(validated, schema, with_batch=True)
-    with state_partitions(spark, partitions):
-        fact_q = _trigger(
-            fact.writeStream.format("json")
-            .partitionBy(*schema.period)
-            .option("checkpointLocation", f"{checkpoint_dir}/fact")
-            .option("path", fact_path),
-            available_now,
-            interval,
-        ).start()
-
-    arr = next(d for d in schema.dates if d.month_fallback)
-    dates = (
-        project_typed(raw, schema)
-        .where(F.col(schema.primary_key).isNotNull())
-        .select(output_columns(schema)[arr.output].alias("arr_date"))
-        .where(F.col("arr_date").isNotNull())
-        .dropDuplicates(["arr_date"])
-        .select("arr_date", F.year("arr_date").alias("year"), F.month("arr_date").alias("month"), F.dayofmonth("arr_date").alias("day"))
-    )
+    progress = f"{checkpoint_dir}/fact"
+    fact = conform_for_store(validated_stream(raw, dims, schema), schema)
+
+    def store(batch: DataFrame, number: int) -> None:
+        stream = json.loads(read_text(spark, f"{progress}/metadata"))["id"]
+        if read_version(spark, out_dir).streams.get(stream, -1) >= number:
+            return
+        adds = save_rows(batch, out_dir, schema)
+
+        def change(version: Version) -> Change | None:
+            done = version.streams.get(stream, -1) >= number
+            return None if done else Change("stream", adds, stream=(stream, number))
+
+        commit(spark, out_dir, schema, change)
+
+    writer = fact.writeStream.option("checkpointLocation", progress).foreachBatch(store)
     with state_partitions(spark, partitions):
-        dates_q = _trigger(
-            dates.writeStream.format("json")
-            .partitionBy("year", "month")
-            .option("checkpointLocation", f"{checkpoint_dir}/dates")
-            .option("path", f"{out_dir}/{CALENDAR_FOLDER}"),
-            available_now,
-            interval,
-        ).start()
-    return StreamLoad(out_dir, checkpoint_dir, (fact_q, dates_q))
+        return StreamLoad(out_dir, checkpoint_dir, (_trigger(writer, available_now, interval).start(),))
 
 
 def _overwrite_each_batch(path: str):
@@ -254,7 +241,3 @@ MONTHLY_COUNTS_SCHEMA = "port_id string, i94yr int, i94mon int, arrivals bigint"
 
 def read_result(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     return read_json(spark, path, ddl)
-
-
-def read_stream_calendar(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_json(spark, f"{out_dir}/{CALENDAR_FOLDER}", CALENDAR_SCHEMA).select("arr_date", "year", "month", "day")

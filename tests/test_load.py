@@ -60,9 +60,9 @@ def test_append_doubles_but_replace_does_not(spark, out):
 
 
 def result_calendar(spark, out):
-    from starloom.sources.sinks import read_calendar
+    from starloom.sources.store import read_stored_calendar
 
-    return read_calendar(spark, out + "/dates")
+    return read_stored_calendar(spark, out)
 
 
 def test_resume_finishes_without_doubling(spark, out):
@@ -235,14 +235,3 @@ def test_batch_without_a_required_column_is_named(spark, tmp_path, kind):
             df.toPandas().to_parquet(tmp_path / f"{name}.parquet")
     with pytest.raises(ValueError, match=f"bad.{kind}: missing columns cicid"):
         scan_fact_batches(spark, str(tmp_path), S)
-
-
-def test_batch_and_stream_loads_refuse_each_others_store(spark, out, tmp_path):
-    from starloom.streaming.loads import start_fact_stream
-
-    run_load(spark, _some(spark, "a.csv", "4", 1), lookups(spark), out, S)
-    with pytest.raises(ValueError, match="batch load"):
-        start_fact_stream(_some(spark, "b.csv", "4", 1), {}, out, str(tmp_path), S)
-    (tmp_path / "i94records" / "_spark_metadata").mkdir(parents=True)
-    with pytest.raises(ValueError, match="belongs to a stream"):
-        run_load(spark, _some(spark, "a.csv", "4", 1), lookups(spark), str(tmp_path), S)

@@ -8,6 +8,7 @@ from starloom.operators import cleaning, conform, dimensions, quality
 from starloom.operators.projection import project_typed
 from starloom.plans.arrivals import ARRIVALS as S
 from starloom.plans.load import prepare_and_store_dimensions, stored_fact
+from starloom.sources.store import read_stored_calendar
 from starloom.streaming import loads as streaming
 from tests.builders import lookups, raw_rows
 from tests.support import spark_rows
@@ -51,7 +52,7 @@ def test_stream_fact_load_matches_batch(spark):
     raw, out = _run(spark, start)
     expected = conform.conform_validated(_batch_validated(spark, raw), S, with_batch=False)
     assert spark_rows(stored_fact(spark, out, S)) == spark_rows(expected)
-    dates = streaming.read_stream_calendar(spark, out)
+    dates = read_stored_calendar(spark, out)
     assert dates.count() == dates.select("arr_date").distinct().count() == expected.select("arr_date").distinct().count()
 
 
