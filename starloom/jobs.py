@@ -527,6 +527,13 @@ def load_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_star_schema_result(spark, tables_dir).fact(spark)
 
 
+def load_extra_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A full load that keeps the airline and flight number of every record."""
+    wide = S.with_columns(airline="string", fltno="string")
+    records = typed_union(raw_batches(spark, tables_dir), wide)
+    return run_load(spark, records, lookups(spark, tables_dir), new_run_dir(spark, "load"), wide).fact(spark)
+
+
 def load_monthly_file(spark: SparkSession, tables_dir: str, source_file: str = "i94_aug16_sub.sas7bdat") -> DataFrame:
     """Load one monthly batch end to end; return its stored fact rows."""
     batch = read_table(spark, tables_dir, "arrival_records").where(F.col(S.batch_column) == F.lit(source_file))
