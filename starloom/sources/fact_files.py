@@ -18,6 +18,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from starloom.model import StarSchema
 from starloom.operators.projection import project_typed, union_batches
+from starloom.sources.csv_records import read_csv
 from starloom.sources.files import first_line, is_folder
 
 BATCH = "source_file"
@@ -88,28 +89,16 @@ def group_by_header(
     return groups
 
 
-def _scan_one_header(spark: SparkSession, paths: list[str]) -> DataFrame:
-    df = (
-        spark.read.option("header", True)
-        .option("enforceSchema", False)
-        .option("inferSchema", False)
-        .option("mode", "FAILFAST")
-        .csv(paths)
-    )
-    return df.select("*", F.col("_metadata.file_name").alias(BATCH))
-
-
 def scan_fact_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Headed CSV batch files as strings, plus ``source_file`` = file name.
 
     Columns bind by header name: files are grouped by their header line and
-    each group is read in one scan (Spark also checks every file's header
-    against its group's names), then the groups are stacked by name.  No
-    type is inferred; empty fields read as NULL.
+    each group is read in one scan, then the groups are stacked by name.  No
+    type is inferred; empty fields read as NULL, all others exactly as written,
+    with their blanks, quotes and line breaks.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    groups = group_by_header(spark, paths)
-    frames = [_scan_one_header(spark, g) for g in groups.values()]
+    frames = [read_csv(spark, group, header, BATCH) for header, group in group_by_header(spark, paths).items()]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
@@ -275,7 +264,7 @@ def scan_fact_batches(
     frames = []
     for header, paths in group_by_header(spark, groups.get("csv", [])).items():
         require_columns(header, paths, schema)
-        frames.append(project_typed(_scan_one_header(spark, paths), schema))
+        frames.append(project_typed(read_csv(spark, paths, header, BATCH), schema))
     if "parquet" in groups:
         with ThreadPoolExecutor(16) as pool:  # reads footers only
             columns = pool.map(lambda p: spark.read.parquet(p).columns, groups["parquet"])
