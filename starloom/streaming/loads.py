@@ -49,6 +49,8 @@ from starloom.sources.store import Change, Version, commit, read_version, save_r
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+#: How long the parts of one batch may keep arriving; repeats are found that long.
+REMEMBER = "31 days"
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -77,10 +79,15 @@ def read_batch_stream(
     return df
 
 
-def clean_stream(raw: DataFrame, schema: StarSchema) -> DataFrame:
-    """Typed records, one copy per batch (stateful), NULL keys removed."""
-    typed = project_typed(raw, schema)
-    return typed.dropDuplicates(schema.typed_names).where(F.col(schema.primary_key).isNotNull())
+def clean_stream(raw: DataFrame, schema: StarSchema, remember: str = REMEMBER) -> DataFrame:
+    """Typed records, one copy per batch (stateful), NULL keys removed.
+
+    A record is remembered for ``remember`` after it arrived and then leaves the state.  Its time
+    is that of the micro-batch, so no record is ever too late and none is dropped for its age.
+    """
+    arrived = project_typed(raw, schema).withColumn("arrived", F.current_timestamp())
+    once = arrived.withWatermark("arrived", remember).dropDuplicatesWithinWatermark(schema.typed_names)
+    return once.where(F.col(schema.primary_key).isNotNull()).select(*schema.typed_names)
 
 
 def validated_stream(
@@ -88,10 +95,11 @@ def validated_stream(
     dims: Mapping[str, RuleDimension],
     schema: StarSchema,
     max_broadcast_keys: int = DEFAULT_MAX_BROADCAST_KEYS,
+    remember: str = REMEMBER,
 ) -> DataFrame:
     """The cleaned stream with a status per rule (stream-static lookups)."""
     keys = key_sets(dims, schema, max_broadcast_keys)
-    return validate_fact(clean_stream(raw, schema), keys, schema)
+    return validate_fact(clean_stream(raw, schema, remember), keys, schema)
 
 
 @dataclass(frozen=True)
@@ -147,6 +155,7 @@ def start_fact_stream(
     available_now: bool = True,
     interval: str = "1 minute",
     partitions: int | None = None,
+    remember: str = REMEMBER,
 ) -> StreamLoad:
     """Stream conformed fact rows and new calendar dates into the store.
 
@@ -156,7 +165,7 @@ def start_fact_stream(
     """
     spark = raw.sparkSession
     progress = f"{checkpoint_dir}/fact"
-    fact = conform_for_store(validated_stream(raw, dims, schema), schema)
+    fact = conform_for_store(validated_stream(raw, dims, schema, remember=remember), schema)
 
     def store(batch: DataFrame, number: int) -> None:
         stream = json.loads(read_text(spark, f"{progress}/metadata"))["id"]

@@ -1,6 +1,7 @@
 """Streaming loads equal the batch load, across a stop and restart."""
 
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
@@ -74,3 +75,28 @@ def test_stream_monthly_counts_match_batch(spark):
     fact = conform.conform_validated(_batch_validated(spark, raw), S)
     expected = fact.groupBy("port_id", "i94yr", "i94mon").agg(F.count(F.lit(1)).alias("arrivals"))
     assert spark_rows(got) == spark_rows(expected)
+
+
+def _clean(spark, folder, cicids, remember):
+    """Let one more file arrive and run the stream again; records in its state and rows written so far."""
+    records = [{"cicid": str(i), "source_file": "a.csv"} for i in cicids]
+    raw_rows(spark, *records).coalesce(1).write.mode("append").parquet(f"{folder}/in")
+    stream = streaming.read_batch_stream(spark, f"{folder}/in", raw_rows(spark, {}).schema)
+    writer = streaming.clean_stream(stream, S, remember).writeStream.option("checkpointLocation", f"{folder}/progress")
+    with streaming.state_partitions(spark, 2):
+        query = writer.option("path", f"{folder}/out").trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query.lastProgress["stateOperators"][0]["numRowsTotal"], spark.read.parquet(f"{folder}/out").count()
+
+
+def test_repeats_go_across_a_restart(spark, tmp_path):
+    assert _clean(spark, tmp_path, range(20), "1 hour") == (20, 20)
+    assert _clean(spark, tmp_path, [*range(15), 99], "1 hour") == (21, 21)
+
+
+def test_records_leave_the_state_when_their_time_is_over(spark, tmp_path):
+    _clean(spark, tmp_path, range(20), "1 second")
+    time.sleep(2)
+    _clean(spark, tmp_path, [30], "1 second")
+    in_state, rows = _clean(spark, tmp_path, [31], "1 second")
+    assert in_state <= 2 and rows == 22
