@@ -3,15 +3,17 @@
 Every rule dimension contributes one set of distinct match keys.  The sets
 are counted in a single small job; a set within ``max_broadcast_keys`` rows
 is broadcast, so the fact streams through all lookups in one stage with no
-shuffle.  A larger set falls back to a shuffled join, where adaptive query
-execution splits skewed fact keys.  Keys are distinct, so a lookup never
+shuffle.  A larger set of integers is packed, 64 neighbouring keys to a row of
+bits, and broadcast if that brings it within the limit: 100 million customer
+numbers given out one after another are 1.6 million rows.  Any other falls back
+to a shuffled join, where adaptive query execution splits skewed fact keys.  Keys are distinct, so a lookup never
 multiplies fact rows even when a dimension repeats a key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -65,13 +67,29 @@ class KeySets:
     tables: Mapping[str, DataFrame]
     bounds: Mapping[str, int]
     max_broadcast_keys: int
+    # Sets of integers that are small enough only when packed.
+    packed: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def broadcastable(self, rule: str) -> bool:
         return self.bounds[rule] <= self.max_broadcast_keys
 
-    def join_side(self, rule: str) -> DataFrame:
-        t = self.tables[rule]
-        return F.broadcast(t) if self.broadcastable(rule) else t
+    def look_up(self, fact: DataFrame, fk: ForeignKey) -> DataFrame:
+        """``fact`` with the key that each row's source value matches, NULL if none."""
+        source, match = F.col(fk.source), _match_col(fk)
+        if fk.rule in self.packed:
+            bits = self.packed[fk.rule]
+            found = fact.join(F.broadcast(bits), F.shiftright(source, 6) == F.col("_word"), "left")
+            is_set = F.getbit("_bits", source.bitwiseAND(63)) == 1
+            return found.withColumn(match, F.when(is_set, source)).drop("_word", "_bits")
+        keys = self.tables[fk.rule]
+        return fact.join(F.broadcast(keys) if self.broadcastable(fk.rule) else keys, source == F.col(match), "left")
+
+
+def pack_keys(keys: DataFrame, column: str) -> DataFrame:
+    """Integer keys as (_word, _bits): bit i of word w stands for the key 64 * w + i."""
+    key = F.col(column)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), key.bitwiseAND(63).cast("int"))
+    return keys.groupBy(F.shiftright(key, 6).alias("_word")).agg(F.bit_or(bit).alias("_bits"))
 
 
 def input_row_counts(dims: Mapping[str, RuleDimension]) -> dict[str, int]:
@@ -91,7 +109,11 @@ def key_sets(
 ) -> KeySets:
     """Every rule's match keys, with size bounds counted in one small job."""
     tables = {fk.rule: dimension_match_keys(dims[fk.rule], fk) for fk in schema.keys}
-    return KeySets(tables, input_row_counts(dims), max_broadcast_keys)
+    bounds = input_row_counts(dims)
+    large = [fk for fk in schema.keys if fk.integer and bounds[fk.rule] > max_broadcast_keys]
+    packed = {fk.rule: pack_keys(tables[fk.rule], _match_col(fk)) for fk in large}
+    packed = {rule: bits for rule, bits in packed.items() if bits.count() <= max_broadcast_keys}
+    return KeySets(tables, bounds, max_broadcast_keys, packed)
 
 
 def key_status(fk: ForeignKey) -> Column:
@@ -118,8 +140,7 @@ def with_key_status(fact: DataFrame, keys: KeySets, schema: StarSchema) -> DataF
     """``fact`` plus a status column per key rule, from its source columns."""
     out = fact
     for fk in schema.keys:
-        side = keys.join_side(fk.rule)
-        out = out.join(side, F.col(fk.source) == F.col(_match_col(fk)), "left")
+        out = keys.look_up(out, fk)
     return out.select(*fact.columns, *(key_status(fk).alias(fk.status) for fk in schema.keys))
 
 

@@ -1,7 +1,13 @@
 """Plan shape: native expressions only, broadcast lookups, pruned scans."""
 
+from pyspark.sql import functions as F
+
 from starloom import jobs
+from starloom.operators import conform, dimensions
+from starloom.operators.projection import project_typed
 from starloom.plans.arrivals import ARRIVALS as S
+from tests.builders import lookups, raw_rows
+from tests.support import spark_rows
 
 
 def _plan(df):
@@ -34,3 +40,17 @@ def test_summaries_aggregate_before_labels(spark, small_dir):
     join_at = optimized.find("Join LeftOuter")
     assert join_at != -1
     assert "Aggregate [port_id" in optimized[join_at:]
+
+
+def test_many_integer_keys_are_packed_and_broadcast(spark):
+    """2,000 countries are too many for the limit of 200 rows, but fit into 33 rows of 64 bits."""
+    members = spark.range(100, 2100).select((F.col("id") + F.when(F.col("id") > 1500, 7).otherwise(0)).cast("string").alias("country_id"))
+    countries = members.select("country_id", F.lit("c").alias("country"), F.lit("r").alias("region"))
+    dims = dimensions.rule_dimensions(lookups(spark, countries=countries), S)
+    rows = [{"cicid": str(i), "i94res": str(v) if v is not None else None} for i, v in enumerate([99, 100, 163, 164, 1500, 1501, 1507, 1508, 2106, 2107, -1, None])]
+    fact = project_typed(raw_rows(spark, *rows), S)
+    few, many = (conform.key_sets(dims, S, limit) for limit in (200, 1_000_000))
+    assert set(few.packed) == {"resid"} and not many.packed
+    checked = conform.validate_fact(fact, few, S)
+    assert spark_rows(checked) == spark_rows(conform.validate_fact(fact, many, S))
+    assert "SortMergeJoin" not in checked._jdf.queryExecution().executedPlan().toString()
