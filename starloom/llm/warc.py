@@ -8,7 +8,8 @@ own blocks.  Record ids follow from the response's id, so a repeated run gives t
 same ones.
 
 A response without a body, or with an empty one, gives a conversion record with an
-empty block.  Fields that are NULL are left out of the record.  Repeated responses
+empty block.  A comment, script or similar element that is never closed hides the
+rest of its page.  Fields that are NULL are left out of the record.  Repeated responses
 give repeated records.
 """
 
@@ -25,10 +26,15 @@ from starloom.llm.common import text_bytes
 
 LINE = "\r\n"
 
-UNSEEN = re.compile(r"<!--.*?-->|<(script|style|template|noscript)\b.*?</\1\s*>", re.S | re.I)
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
-LANGUAGE = re.compile(r"<html\b[^>]*?\blang\s*=\s*[\"']?([\w-]+)", re.I)
-LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+# Time must grow with a page's length only, however broken it is.  So no pattern may look for the end of
+# something that isn't there once for each of many beginnings: what isn't closed hides the rest of the page.
+UNSEEN = re.compile(r"<!--(?:.*?-->|.*)|<(script|style|template|noscript)\b(?:.*?</\1\s*>|.*)", re.S | re.I)
+TITLE = re.compile(r"<title\b[^>]*>", re.I)
+TITLE_END = re.compile(r"</title\s*>", re.I)
+HTML = re.compile(r"<html\b[^>]*>", re.I)
+LANGUAGE = re.compile(r"\blang\s*=\s*[\"']?([\w-]+)", re.I)
+ANCHOR = re.compile(r"<a\b[^>]*>", re.I)
+LINK = re.compile(r"\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 BREAK = re.compile(
     r"</?(?:address|article|aside|blockquote|body|br|dd|div|dl|dt|figcaption|figure|footer|form|h[1-6]|head|header|hr|"
     r"html|li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul)\b[^>]*>",
@@ -54,13 +60,19 @@ PAGE_FIELDS = pa.struct(
 
 
 def read_page(page: str) -> dict:
-    title, language = TITLE.search(page), LANGUAGE.search(page)
     seen = UNSEEN.sub(" ", page)
-    lines = html.unescape(TAG.sub("", BREAK.sub("\n", seen.replace("\n", " ")))).split("\n")
+    # Every "<" before the last ">" has an end; what follows holds no tag.
+    last = seen.rfind(">") + 1
+    tagged, rest = seen[:last], seen[last:]
+    title, root = TITLE.search(tagged), HTML.search(tagged)
+    title_end = TITLE_END.search(tagged, title.end()) if title else None
+    language = LANGUAGE.search(root[0]) if root else None
+    links = (LINK.search(anchor) for anchor in ANCHOR.findall(tagged))
+    lines = html.unescape(TAG.sub("", BREAK.sub("\n", tagged.replace("\n", " "))) + rest.replace("\n", " ")).split("\n")
     return {
-        "title": " ".join(html.unescape(title[1]).split()) if title else None,
+        "title": " ".join(html.unescape(tagged[title.end() : title_end.start()]).split()) if title_end else None,
         "language": language[1] if language else None,
-        "links": [html.unescape("".join(groups)) for groups in LINK.findall(seen)],
+        "links": [html.unescape(link[1] or link[2] or link[3] or "") for link in links if link],
         "text": "\n".join(words for line in lines if (words := " ".join(line.split()))),
     }
 

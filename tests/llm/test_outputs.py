@@ -1,6 +1,7 @@
 import gzip
 import os
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -10,7 +11,7 @@ from tokenizers import Tokenizer
 
 from starloom.llm.jobs import default_tokenizer, piece_digests
 from starloom.llm.packing import best_fit, pack_documents
-from starloom.llm.warc import derive_records, write_warc
+from starloom.llm.warc import derive_records, read_page, write_warc
 from tests.llm.corpora import ODD, frame, prose
 
 
@@ -71,6 +72,17 @@ def test_records_refer_to_their_response(spark):
     assert derive_records(responses(spark, PAGE).limit(0)).count() == 0
 
 
+@pytest.mark.parametrize(
+    "piece", ["<a ", "<!-- ", "<script>", "<title>", "<html ", "<a href=x ", "<p", "</script ", "<a> href=", "<noscript <", "<title></title "]
+)
+def test_broken_pages_take_time_by_their_length(piece):
+    """Two megabytes of beginnings without an end, with and without a last ">"."""
+    for end in ("", ">"):
+        began = time.process_time()
+        read_page("<p>before</p>" + piece * (2_000_000 // len(piece)) + end)
+        assert time.process_time() - began < 5
+
+
 def test_written_files_read_back(spark, tmp_path):
     records = derive_records(responses(spark, PAGE, "<p>x", None))
     write_warc(records, f"{tmp_path}/out")
