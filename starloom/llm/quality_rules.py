@@ -8,8 +8,10 @@ document is kept when each of its ratios lies near its own group's median: withi
 uniform that its range says nothing.  What is normal for one source does not
 condemn another.
 
-The sketch of a group with fewer than ``SMALL_GROUP`` documents is replaced by the
-merged sketches of its language.  NULL languages and sources are groups like any
+A group's quartiles are drawn towards those of its language, whose sketches are merged
+from its groups: as if ``PRIOR_DOCUMENTS`` typical documents of the language were added.
+So every group has thresholds of its own, and the smaller it is, the less they can
+follow a few odd documents.  NULL languages and sources are groups like any
 other.  NULL and empty texts have no words and fail; repeated rows are measured
 and returned as often as they occur.
 """
@@ -29,7 +31,7 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 
 SPREADS = 4.0
-SMALL_GROUP = 200
+PRIOR_DOCUMENTS = 50
 #: Each ratio with the distance from the median that is always allowed.
 ALLOWANCE = {
     "word_length": 1.0,
@@ -137,8 +139,11 @@ def group_limits(measured: DataFrame) -> DataFrame:
     both = sketches.join(languages, F.col("lang").eqNullSafe(F.col("language")))
     limits = []
     for ratio, allowance in ALLOWANCE.items():
-        sketch = F.when(F.col("n") < SMALL_GROUP, F.col(f"{ratio}_merged")).otherwise(F.col(ratio))
-        low, median, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75))
+        own, merged = (
+            [F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75)] for sketch in (ratio, f"{ratio}_merged")
+        )
+        weight = F.col("n") / (F.col("n") + PRIOR_DOCUMENTS)
+        low, median, high = (weight * a + (1 - weight) * b for a, b in zip(own, merged, strict=True))
         limits.append(median.alias(f"{ratio}_median"))
         limits.append(F.greatest(SPREADS * (high - low), F.lit(allowance)).alias(f"{ratio}_distance"))
     return both.select("lang", "source", *limits)
