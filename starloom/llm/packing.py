@@ -2,15 +2,13 @@
 
 Every document is tokenised whole and closed with an end token.  Documents
 longer than a sequence are cut into full pieces and a rest; nothing else is
-cut.  The pieces are then placed by bounded-space best fit: a fixed number of
-sequences is open at a time, a bit set records which amounts of free space
+cut.  The pieces are then placed by online, bounded-space best fit: a fixed number
+of sequences is open at a time, a bit set records which amounts of free space
 occur among them, each piece goes where it leaves the least space, and when a
 new sequence is needed while all are open the fullest one closes.
 
-Pieces are dealt by hash into groups of about ``PIECES_PER_GROUP`` documents
-and each group is packed by one task, longest piece first.  A group leaves one
-badly filled sequence at most, so the loss does not depend on the table's size,
-and neither does a task's memory.
+Each task packs the documents it reads as they come, so nothing is shuffled and
+memory doesn't grow with the table.  A task leaves a few sequences partly filled.
 
 NULL and empty texts become a sequence part holding only the end token.
 Repeated rows are packed as often as they occur.
@@ -24,18 +22,17 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.common import text_bytes
 
-PIECES_PER_GROUP = 8192
-OPEN_SEQUENCES = 4096
+OPEN_SEQUENCES = 64
 END_TOKEN = 0
 #: Word encodings that a Python worker remembers; beyond, it starts afresh.
 REMEMBERED_WORDS = 1 << 19
 
-PIECE_SCHEMA = "doc_id long, piece int, start long, token_ids binary, packing_group long"
 PACKED_SCHEMA = "doc_id long, piece int, start long, token_ids binary, sequence_id long, offset long"
 
 
@@ -47,91 +44,68 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, max_tokens: int = 2048)
     place in the sequence ``sequence_id``.  The tokenizer must treat words
     separated by white space independently and drop the white space.
     """
-    groups = max(1, -(-docs.count() // PIECES_PER_GROUP))
 
-    def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_encoder(tokenizer_file)
+        sequences = OpenBins(max_tokens, OPEN_SEQUENCES)
+        first = TaskContext.get().partitionId() << 32
         size = 4 * max_tokens
         for batch in batches:
-            ids, pieces, starts, tokens = [], [], [], []
+            rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 whole = encode(text.as_py()) + END_TOKEN.to_bytes(4, "little")
                 for piece, at in enumerate(range(0, len(whole), size)):
-                    ids.append(doc_id)
-                    pieces.append(piece)
-                    starts.append(at // 4)
-                    tokens.append(whole[at : at + size])
-            # Full pieces fill a sequence wherever they are; spreading by piece keeps a
-            # very long document from filling one group.
-            keys = np.array(starts, dtype=np.int64) // max_tokens + _mixed(ids)
+                    tokens = whole[at : at + size]
+                    sequence, offset = sequences.place(len(tokens) // 4)
+                    rows.append((doc_id, piece, at // 4, tokens, first + sequence, offset))
+            columns = list(zip(*rows, strict=True)) or [()] * 6
+            types = [pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(ids, pa.int64()),
-                    pa.array(pieces, pa.int32()),
-                    pa.array(starts, pa.int64()),
-                    pa.array(tokens, pa.binary()),
-                    pa.array(keys % groups, pa.int64()),
-                ],
-                ["doc_id", "piece", "start", "token_ids", "packing_group"],
+                [pa.array(c, t) for c, t in zip(columns, types, strict=True)],
+                ["doc_id", "piece", "start", "token_ids", "sequence_id", "offset"],
             )
 
-    def pack(group: pa.Table) -> pa.Table:
-        lengths = np.array([len(t) // 4 for t in group["token_ids"].to_pylist()])
-        order = np.lexsort((group["piece"].to_numpy(), group["doc_id"].to_numpy(), -lengths))
-        sequences, offsets = best_fit(lengths[order].tolist(), max_tokens, OPEN_SEQUENCES)
-        first = group["packing_group"][0].as_py() << 32
-        placed = group.take(pa.array(order)).drop_columns("packing_group")
-        return placed.append_column("sequence_id", pa.array(np.array(sequences) + first, pa.int64())).append_column(
-            "offset", pa.array(offsets, pa.int64())
-        )
+    return docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).mapInArrow(pack, PACKED_SCHEMA)
 
-    pieces = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).mapInArrow(tokenise, PIECE_SCHEMA)
-    return pieces.groupBy("packing_group").applyInArrow(pack, PACKED_SCHEMA)
 
-
-def best_fit(lengths: list[int], capacity: int, max_open: int) -> tuple[list[int], list[int]]:
-    """The bin and the offset of each item, placed one after another.
+class OpenBins:
+    """Bins of equal capacity that are filled one item after another.
 
     ``free`` has bit f set while some open bin has f units left, so the best
     fit for an item is the lowest set bit at or above its length.
     """
-    free = 0
-    open_bins: dict[int, list[int]] = {}
-    n_open = n_bins = 0
-    bins, offsets = [], []
-
-    def take(space: int) -> int:
-        nonlocal free, n_open
-        found = open_bins[space].pop()
-        if not open_bins[space]:
-            free ^= 1 << space
-        n_open -= 1
-        return found
 
-    for length in lengths:
-        fitting = free >> length
+    def __init__(self, capacity: int, max_open: int):
+        self.capacity, self.max_open = capacity, max_open
+        self.free = self.n_open = self.n_bins = 0
+        self.by_space: dict[int, list[int]] = {}
+
+    def place(self, length: int) -> tuple[int, int]:
+        """The bin of the next item, and its offset there."""
+        fitting = self.free >> length
         if fitting:
             space = length + (fitting & -fitting).bit_length() - 1
-            chosen = take(space)
+            chosen = self._take(space)
         else:
-            if n_open == max_open:
-                take((free & -free).bit_length() - 1)
-            space, chosen = capacity, n_bins
-            n_bins += 1
-        bins.append(chosen)
-        offsets.append(capacity - space)
+            if self.n_open == self.max_open:
+                self._take((self.free & -self.free).bit_length() - 1)
+            space, chosen = self.capacity, self.n_bins
+            self.n_bins += 1
         left = space - length
         if left:
-            open_bins.setdefault(left, []).append(chosen)
-            free |= 1 << left
-            n_open += 1
-    return bins, offsets
-
-
-def _mixed(ids: list[int | None]) -> np.ndarray:
-    """Ids spread over the non-negative integers, so that they can be dealt into groups."""
-    x = np.array([i or 0 for i in ids], dtype=np.int64).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    return (x >> np.uint64(33)).astype(np.int64)
+            self.by_space.setdefault(left, []).append(chosen)
+            self.free |= 1 << left
+            self.n_open += 1
+        return chosen, self.capacity - space
+
+    def _take(self, space: int) -> int:
+        """Remove an open bin with this much space."""
+        bins = self.by_space[space]
+        found = bins.pop()
+        if not bins:
+            self.free ^= 1 << space
+        self.n_open -= 1
+        return found
 
 
 @cache

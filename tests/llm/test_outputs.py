@@ -1,5 +1,6 @@
 import gzip
 import os
+import random
 import re
 import time
 import zlib
@@ -10,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from starloom.llm.jobs import default_tokenizer, piece_digests
-from starloom.llm.packing import best_fit, pack_documents
+from starloom.llm.packing import OpenBins, pack_documents
 from starloom.llm.warc import derive_records, read_page, write_warc
 from tests.llm.corpora import ODD, frame, prose
 
@@ -20,7 +21,8 @@ from tests.llm.corpora import ODD, frame, prose
 @pytest.mark.parametrize("max_tokens", [64, 2048])
 def test_every_token_is_packed_once(spark, max_tokens):
     docs = [*((i, prose(i, 10 + 7 * i) + " don't, <|endoftext|> É1.") for i in range(60)), *ODD]
-    rows = piece_digests(pack_documents(frame(spark, docs), default_tokenizer(), max_tokens)).collect()
+    random.Random(1).shuffle(docs)  # documents come in no order; packing takes them as they come
+    rows = piece_digests(pack_documents(frame(spark, docs).coalesce(1), default_tokenizer(), max_tokens)).collect()
     tokenizer = Tokenizer.from_file(default_tokenizer())
     expected = []
     for doc_id, text in docs:
@@ -39,7 +41,8 @@ def test_every_token_is_packed_once(spark, max_tokens):
 
 def test_fullest_bin_closes_first():
     # Two bins may be open; the third item closes the one with 2 units left, so the last item fits only elsewhere.
-    assert best_fit([8, 6, 7, 2, 4], 10, 2) == ([0, 1, 2, 2, 1], [0, 0, 0, 7, 6])
+    bins = OpenBins(10, 2)
+    assert [bins.place(length) for length in (8, 6, 7, 2, 4)] == [(0, 0), (1, 0), (2, 0), (2, 7), (1, 6)]
 
 
 def test_no_documents_give_no_sequences(spark):
