@@ -1,7 +1,7 @@
 """Finds documents that hold benchmark questions, re-parameterised ones included.
 
-Texts are reduced to templates: numbers, units and names become placeholders,
-all other words are lower-cased and lose their punctuation.  Windows of template
+Texts are reduced to templates: numbers (in digits or words, and of several words),
+units and names become placeholders, all other words are lower-cased and lose their punctuation.  Windows of template
 words are hashed, and windows of documents joined with those of the benchmark.
 Because a template says nothing about what stood in its slots, the slots must
 also be consistent: where the question repeats a number or name, the document
@@ -39,13 +39,16 @@ FILTER_BITS = 24
 #: Words whose template a Python worker remembers; beyond, it starts afresh.
 REMEMBERED_WORDS = 1 << 19
 
-NUMBER_WORDS = frozenset(
-    "two three four five six seven eight nine ten eleven twelve twenty thirty forty fifty hundred thousand million".split()
-)
-UNITS = frozenset(
-    "mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams ounce ounces pound pounds ton tons "
-    "ml l liter liters litre litres gallon gallons second seconds minute minutes hour hours day days week weeks "
-    "month months year years cent cents dollar dollars euro euros percent degree degrees".split()
+_ONES = "one|two|three|four|five|six|seven|eight|nine"
+_TENS = "twenty|thirty|forty|fifty|sixty|seventy|eighty|ninety"
+_TEENS = "ten|eleven|twelve|thirteen|fourteen|fifteen|sixteen|seventeen|eighteen|nineteen"
+NUMBER_WORD = re.compile(rf"{_ONES}|{_TEENS}|(?:{_TENS})(?:-(?:{_ONES}))?|zero|dozen|(?:hundred|thousand|million|billion)s?")
+# Units of measure with any prefix, in full and as symbols, and those without prefixes.
+UNIT = re.compile(
+    r"(?:kilo|hecto|deca|deci|centi|milli|micro|nano|mega|giga)?(?:met(?:er|re)|lit(?:er|re)|gram(?:me)?|watt|volt|joule|byte|second)s?"
+    r"|(?:[khcmµun]|da|d)?[mgl]|k[wvj]|[kmg]b"
+    r"|inch(?:es)?|foot|feet|(?:yard|mile|acre|hectare|ounce|pound|ton|tonne|stone|gallon|pint|quart|cup|calorie)s?|lbs?|oz|ft|mph"
+    r"|(?:minute|hour|day|week|month|year|decade)s?|(?:cent|dollar|euro|penn(?:y|ie)|rupee|yen|franc)s?|pence|percent|degrees?"
 )
 NUMBER = re.compile(r"[+-]?[$€£]?\d[\d.,:/]*(%|[a-z]{1,3})?")
 OUTER_PUNCTUATION = re.compile(r"^\W+|\W+$")
@@ -162,7 +165,7 @@ class Templates:
         opens = np.ones(len(codes), bool)
         opens[1:] = codes["closes"][:-1]
         kept = codes["kind"] != PUNCTUATION
-        codes, opens = codes[kept], opens[kept]
+        codes, opens = _join_numbers(codes[kept], opens[kept])
         self.wording = codes["hash"]
         self.plain = np.where(codes["kind"] == WORD, codes["hash"], codes["kind"].astype(np.uint64))
         names = (codes["kind"] == WORD) & (codes["capital"] == 1)
@@ -200,14 +203,28 @@ def _template(word: bytes) -> bytes:
     lower = core.lower()
     if not core:
         kind = PUNCTUATION
-    elif lower in NUMBER_WORDS or not lower.isalpha() and NUMBER.fullmatch(lower):
+    elif NUMBER_WORD.fullmatch(lower) or not lower.isalpha() and NUMBER.fullmatch(lower):
         kind = NUMBER_SLOT
     else:
-        kind = UNIT_SLOT if lower in UNITS else WORD
+        kind = UNIT_SLOT if UNIT.fullmatch(lower) else WORD
     closes = core is not text and text.rstrip("\"')]»”’")[-1:] in (".", "!", "?", ":")
     return ENTRY.pack(xxhash.xxh64_intdigest(lower.encode()), kind, core[:1].isupper(), closes)
 
 
+def _join_numbers(codes: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Neighbouring number words of a sentence as one, so that "two hundred" can stand for 12."""
+    number = codes["kind"] == NUMBER_SLOT
+    follows = np.zeros(len(codes), bool)
+    follows[1:] = number[1:] & number[:-1] & ~opens[1:]
+    if not follows.any():
+        return codes, opens
+    starts = np.flatnonzero(~follows)
+    place = np.arange(len(codes)) - np.repeat(starts, np.diff(starts, append=len(codes)))
+    joined = codes[starts]
+    joined["hash"] = np.add.reduceat(codes["hash"] * (2 * place + 1).astype(np.uint64), starts)
+    return joined, opens[starts]
+
+
 _BASE = 0x9E3779B97F4A7C15
 
 

@@ -200,3 +200,15 @@ def test_cut_and_stretched_licences_are_found(spark):
     docs = frame(spark, [cut, stretched, "This file is licensed under the moon", " ".join(words[: len(words) // 2])])
     found = {r.doc_id: (r.license, r.first_word) for r in find_licences(docs).collect()}
     assert found == {0: ("MIT", 0), 1: ("MIT", 0)}
+
+
+@pytest.mark.parametrize(
+    "number, unit",
+    [("one", "miles"), ("fifteen", "miles"), ("sixty", "miles"), ("twenty-five", "miles"), ("two hundred", "miles"), ("12", "meters"), ("7.5", "kilometres"), ("ninety nine", "km")],
+)
+def test_questions_with_other_numbers_and_units(spark, number, unit):
+    """A made-up question whose number and unit are written in any way."""
+    question = "Tom runs {} {} along the river before going to work"
+    docs = frame(spark, [question.format(number, unit), f"Some words before. {question.format(number, unit)} and after.", "Tom runs along the river"])
+    items = spark.createDataFrame([(5, question.format("12", "miles"))], "item_id long, text string")
+    assert {r.doc_id for r in benchmark_matches(docs, items).collect()} == {0, 1}
