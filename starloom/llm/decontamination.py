@@ -39,17 +39,25 @@ FILTER_BITS = 24
 #: Words whose template a Python worker remembers; beyond, it starts afresh.
 REMEMBERED_WORDS = 1 << 19
 
-_ONES = "one|two|three|four|five|six|seven|eight|nine"
-_TENS = "twenty|thirty|forty|fifty|sixty|seventy|eighty|ninety"
-_TEENS = "ten|eleven|twelve|thirteen|fourteen|fifteen|sixteen|seventeen|eighteen|nineteen"
-NUMBER_WORD = re.compile(rf"{_ONES}|{_TEENS}|(?:{_TENS})(?:-(?:{_ONES}))?|zero|dozen|(?:hundred|thousand|million|billion)s?")
-# Units of measure with any prefix, in full and as symbols, and those without prefixes.
-UNIT = re.compile(
-    r"(?:kilo|hecto|deca|deci|centi|milli|micro|nano|mega|giga)?(?:met(?:er|re)|lit(?:er|re)|gram(?:me)?|watt|volt|joule|byte|second)s?"
-    r"|(?:[khcmµun]|da|d)?[mgl]|k[wvj]|[kmg]b"
-    r"|inch(?:es)?|foot|feet|(?:yard|mile|acre|hectare|ounce|pound|ton|tonne|stone|gallon|pint|quart|cup|calorie)s?|lbs?|oz|ft|mph"
-    r"|(?:minute|hour|day|week|month|year|decade)s?|(?:cent|dollar|euro|penn(?:y|ie)|rupee|yen|franc)s?|pence|percent|degrees?"
-)
+_ONES = "one two three four five six seven eight nine".split()
+_TENS = "twenty thirty forty fifty sixty seventy eighty ninety".split()
+_OTHER_NUMBERS = (
+    "zero ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen dozen "
+    "hundred thousand million billion hundreds thousands millions billions"
+).split()
+NUMBER_WORDS = frozenset([*_ONES, *_TENS, *_OTHER_NUMBERS, *(f"{ten}-{one}" for ten in _TENS for one in _ONES)])
+
+# Units with any prefix, in full and as symbols, and those without prefixes.
+_PREFIXES = ["", *"kilo hecto deca deci centi milli micro nano mega giga".split()]
+_METRIC = "meter metre liter litre gram gramme watt volt joule byte second".split()
+_SYMBOLS = [prefix + unit for prefix in ["", *"k h da d c m µ u n".split()] for unit in "mgl"]
+_PLAIN = (
+    "inch yard mile acre hectare ounce pound ton tonne stone gallon pint quart cup calorie minute hour day week month year "
+    "decade cent dollar euro rupee franc degree lb"
+).split()
+_IRREGULAR = "inches foot feet oz ft mph kw kv kj kb mb gb penny pennies pence yen percent".split()
+UNITS = frozenset([prefix + unit for prefix in _PREFIXES for unit in _METRIC] + _PLAIN)
+UNITS |= {f"{unit}s" for unit in UNITS} | {*_SYMBOLS, *_IRREGULAR}
 NUMBER = re.compile(r"[+-]?[$€£]?\d[\d.,:/]*(%|[a-z]{1,3})?")
 OUTER_PUNCTUATION = re.compile(r"^\W+|\W+$")
 WORD, NUMBER_SLOT, UNIT_SLOT, PUNCTUATION = range(4)
@@ -203,10 +211,10 @@ def _template(word: bytes) -> bytes:
     lower = core.lower()
     if not core:
         kind = PUNCTUATION
-    elif NUMBER_WORD.fullmatch(lower) or not lower.isalpha() and NUMBER.fullmatch(lower):
+    elif lower in NUMBER_WORDS or not lower.isalpha() and NUMBER.fullmatch(lower):
         kind = NUMBER_SLOT
     else:
-        kind = UNIT_SLOT if UNIT.fullmatch(lower) else WORD
+        kind = UNIT_SLOT if lower in UNITS else WORD
     closes = core is not text and text.rstrip("\"')]»”’")[-1:] in (".", "!", "?", ":")
     return ENTRY.pack(xxhash.xxh64_intdigest(lower.encode()), kind, core[:1].isupper(), closes)
 
