@@ -301,6 +301,12 @@ def fk_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.fk_orphans(validated(spark, tables_dir), S)
 
 
+def suggest_code_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For mistyped states, visa types and ports, the members that they were probably meant to be."""
+    orphans = fk_orphans(spark, tables_dir).where(F.col("rule").isin("addr", "visa_types", "ports"))
+    return quality.suggest_corrections(orphans, dimensions.prepared_rows(rule_dims(spark, tables_dir)))
+
+
 def invalid_value_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Up to ten most frequent invalid values per rule."""
     return quality.invalid_value_sample(validated(spark, tables_dir), S)

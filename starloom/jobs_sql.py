@@ -437,3 +437,14 @@ ARRIVALS_BY_AGE_AND_VISA_CATEGORY_SQL = (
     "count(*) AS arrivals FROM conformed GROUP BY 1, 2"
 )
 FACT_ROWS_BY_BATCH_SQL = _WITH + "SELECT source_file, count(*) AS fact_rows FROM conformed GROUP BY 1"
+
+SUGGEST_CODE_CORRECTIONS_SQL = f"""
+WITH orphans AS (SELECT * FROM ({FK_ORPHANS_SQL}) WHERE rule IN ('addr', 'visa_types', 'ports')),
+keys AS (SELECT dimension, key, max(label) AS label FROM ({PREPARE_DIMENSIONS_SQL}) GROUP BY 1, 2)
+SELECT rule, source_value, key AS suggested_key, label, rows,
+  count(*) OVER (PARTITION BY rule, source_value) AS candidates
+FROM orphans JOIN keys ON rule = dimension
+  AND translate(trim(source_value, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+    = translate(trim(key, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+WHERE trim(source_value, ' ') <> ''
+"""

@@ -8,6 +8,8 @@ once, and Spark combines counts map-side before the shuffle.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -129,6 +131,26 @@ def fk_orphans(validated: DataFrame, schema: StarSchema) -> DataFrame:
     return vals.where(F.col("status") == F.lit(INVALID)).select("rule", F.col("value").alias("source_value"), "rows")
 
 
+def suggest_corrections(orphans: DataFrame, members: DataFrame) -> DataFrame:
+    """Dimension keys that differ from an unmatched value only in outer blanks and the case of A to Z.
+
+    ``orphans`` comes from ``fk_orphans``, ``members`` from ``prepared_rows``.  ``candidates`` says how
+    many keys are suggested for a value.
+    """
+
+    def folded(value: str) -> Column:
+        return F.translate(F.trim(value), ascii_uppercase, ascii_lowercase)
+
+    keys = members.groupBy(F.col("dimension").alias("rule"), F.col("key").alias("suggested_key")).agg(F.max("label").alias("label"))
+    alike = orphans.withColumn("folded", folded("source_value")).where("folded != ''").join(
+        keys.withColumn("folded", folded("suggested_key")), ["rule", "folded"]
+    )
+    per_value = Window.partitionBy("rule", "source_value")
+    return alike.select(
+        "rule", "source_value", "suggested_key", "label", "rows", F.count("*").over(per_value).alias("candidates")
+    )
+
+
 def invalid_value_sample(validated: DataFrame, schema: StarSchema, per_rule: int = 10) -> DataFrame:
     """Up to ``per_rule`` distinct invalid values per rule, most frequent first.
 
@@ -245,6 +267,7 @@ __all__ = [
     "rule_values",
     "fk_lookup",
     "fk_orphans",
+    "suggest_corrections",
     "invalid_value_sample",
     "row_counts",
     "load_reconciliation",

@@ -6,6 +6,7 @@ loads go on meanwhile.  Each rewrites only the files that hold affected rows.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import math
 from collections import defaultdict
@@ -43,6 +44,8 @@ from starloom.sources.store import (
 )
 
 SUMMARIES_FOLDER = "summaries"
+HISTORY_FOLDER = "dimension_history"
+HISTORY_SCHEMA = "dimension string, key string, label string, region string, valid_from date, valid_to date"
 
 
 def withdraw_batches(spark: SparkSession, out_dir: str, schema: StarSchema, batches: Collection[str]) -> Version:
@@ -218,9 +221,14 @@ def read_summaries(spark: SparkSession, out_dir: str, schema: StarSchema) -> Dat
 
 
 def _last_summary(spark: SparkSession, out_dir: str) -> tuple[int, dict]:
-    log = f"{out_dir}/{SUMMARIES_FOLDER}/_log"
+    return _last_record(spark, f"{out_dir}/{SUMMARIES_FOLDER}", {"version": -1, "parts": {}})
+
+
+def _last_record(spark: SparkSession, folder: str, first: dict) -> tuple[int, dict]:
+    """Number and content of the last record in a folder's log; ``first`` if there is none."""
+    log = f"{folder}/_log"
     number = max((int(name[:-5]) for name in list_names(spark, log) if name.endswith(".json")), default=-1)
-    return number, json.loads(read_text(spark, f"{log}/{number:012d}.json")) if number >= 0 else {"version": -1, "parts": {}}
+    return number, json.loads(read_text(spark, f"{log}/{number:012d}.json")) if number >= 0 else first
 
 
 def _files_by_period(version: Version) -> dict[str, list[str]]:
@@ -229,3 +237,41 @@ def _files_by_period(version: Version) -> dict[str, list[str]]:
     for name in sorted(version.names()):
         found[name.split("/", 1)[1].rsplit("/", 1)[0]].append(name)
     return dict(found)
+
+
+# --- history of the dimensions ---------------------------------------------------------------
+
+def record_delivery(spark: SparkSession, members: DataFrame, delivered: dt.date, out_dir: str) -> None:
+    """Add a delivery of lookups to the history of dimension members (see ``prepared_rows``).
+
+    Deliveries come in the order of their dates.  A member that is still there keeps its row, one that
+    is gone ends on this date, and a new or returning one begins.
+    """
+    folder = f"{out_dir}/{HISTORY_FOLDER}"
+    while True:
+        number, last = _last_record(spark, folder, {"delivered": "", "load": None})
+        if last["delivered"] >= delivered.isoformat():
+            raise ValueError(f"a delivery of {last['delivered']} is recorded already; {delivered} is not later")
+        history, is_open = read_history(spark, out_dir), F.col("valid_to").isNull()
+        member = ["dimension", "key", "label", "region"]
+        before = history.where(is_open).select(*member, "valid_from", F.lit(False).alias("now"))
+        now = members.select(*member, F.lit(None).cast("date").alias("valid_from"), F.lit(True).alias("now"))
+        known = before.unionByName(now).groupBy(*member).agg(F.max("valid_from").alias("since"), F.max("now").alias("now"))
+        date = F.lit(delivered)
+        current = known.select(
+            *member, F.coalesce("since", date).alias("valid_from"), F.when(~F.col("now"), date).alias("valid_to")
+        )
+        load = new_load()
+        history.where(~is_open).unionByName(current).coalesce(1).write.parquet(f"{folder}/{load}")
+        record = json.dumps({"delivered": delivered.isoformat(), "load": load})
+        if create_once(spark, f"{folder}/_log/{number + 1:012d}.json", record):
+            return
+
+
+def read_history(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every member and unbroken run of deliveries that held it; ``valid_to`` is NULL for the present ones."""
+    folder = f"{out_dir}/{HISTORY_FOLDER}"
+    load = _last_record(spark, folder, {"load": None})[1]["load"]
+    if load is None:
+        return spark.createDataFrame([], HISTORY_SCHEMA)
+    return spark.read.schema(HISTORY_SCHEMA).parquet(f"{folder}/{load}")

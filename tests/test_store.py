@@ -150,3 +150,16 @@ def test_stream_between_batch_loads(spark, out, tmp_path):
     run_load(spark, corrected, lookups(spark), out, S, mode="correct")
     assert ids(spark, out) == [1, 2, 3]
     assert len(dates(spark, out)) == 1
+
+
+def test_history_of_members(spark, out):
+    """A changed label ends one row and begins another, and a member that returns begins anew."""
+    ddl = "dimension string, key string, label string, region string"
+    a, b, c = ("ports", "A", "old", None), ("ports", "B", None, None), ("ports", "A", "new", None)
+    days = [dt.date(2016, 1, 1), dt.date(2016, 7, 1), dt.date(2017, 1, 1), dt.date(2017, 7, 1)]
+    for day, members in zip(days, ([a, b], [c, b], [a], [a]), strict=True):
+        maintenance.record_delivery(spark, spark.createDataFrame(members, ddl), day, out)
+    got = {tuple(r) for r in maintenance.read_history(spark, out).collect()}
+    assert got == {(*a, days[0], days[1]), (*b, days[0], days[2]), (*c, days[1], days[2]), (*a, days[2], None)}
+    with pytest.raises(ValueError, match="not later"):
+        maintenance.record_delivery(spark, spark.createDataFrame([a], ddl), days[3], out)
