@@ -23,6 +23,7 @@ from starloom.operators.projection import validate_fact_schema as _validate_fact
 from starloom.plans import analytics
 from starloom.plans.arrivals import ARRIVALS, FACT_TABLES, LOOKUP_TABLES
 from starloom.plans.load import prepare_and_store_dimensions, quarantine, run_load, stage_counted
+from starloom.plans.unmatched import refresh_unmatched, worst_values
 from starloom.session import new_run_dir
 from starloom.sources.sinks import (
     CALENDAR_FOLDER,
@@ -533,6 +534,13 @@ def load_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_star_schema_result(spark, tables_dir).fact(spark)
 
 
+def worst_values_over_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most frequent key values of each rule that no dimension had, over all batches of a store."""
+    store = load_star_schema_result(spark, tables_dir).out_dir
+    refresh_unmatched(spark, store, S)
+    return worst_values(spark, store, S)
+
+
 def load_extra_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A full load that keeps the airline and flight number of every record."""
     wide = S.with_columns(airline="string", fltno="string")

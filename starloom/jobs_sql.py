@@ -304,6 +304,10 @@ INVALID_VALUE_SAMPLE_SQL = (
     "SELECT rule, CAST(row_number() OVER (PARTITION BY rule ORDER BY rows DESC, value ASC) AS INTEGER) AS rank, "
     "value, rows FROM rule_values WHERE status = 'invalid') WHERE rank <= 10"
 )
+# Small tables: every count is exact.
+WORST_VALUES_OVER_TIME_SQL = (
+    f"SELECT *, CAST(0 AS BIGINT) AS off_by FROM ({INVALID_VALUE_SAMPLE_SQL}) WHERE rule NOT IN ('arrival_date', 'depart_date')"
+)
 
 SAS_DATE_CHECK_SQL = (
     _WITH + "SELECT rule, day_number, CASE WHEN day_number IS NULL THEN -1 WHEN day_number BETWEEN 0 AND upper THEN 1 END "

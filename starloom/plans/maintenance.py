@@ -221,10 +221,10 @@ def read_summaries(spark: SparkSession, out_dir: str, schema: StarSchema) -> Dat
 
 
 def _last_summary(spark: SparkSession, out_dir: str) -> tuple[int, dict]:
-    return _last_record(spark, f"{out_dir}/{SUMMARIES_FOLDER}", {"version": -1, "parts": {}})
+    return last_record(spark, f"{out_dir}/{SUMMARIES_FOLDER}", {"version": -1, "parts": {}})
 
 
-def _last_record(spark: SparkSession, folder: str, first: dict) -> tuple[int, dict]:
+def last_record(spark: SparkSession, folder: str, first: dict) -> tuple[int, dict]:
     """Number and content of the last record in a folder's log; ``first`` if there is none."""
     log = f"{folder}/_log"
     number = max((int(name[:-5]) for name in list_names(spark, log) if name.endswith(".json")), default=-1)
@@ -249,7 +249,7 @@ def record_delivery(spark: SparkSession, members: DataFrame, delivered: dt.date,
     """
     folder = f"{out_dir}/{HISTORY_FOLDER}"
     while True:
-        number, last = _last_record(spark, folder, {"delivered": "", "load": None})
+        number, last = last_record(spark, folder, {"delivered": "", "load": None})
         if last["delivered"] >= delivered.isoformat():
             raise ValueError(f"a delivery of {last['delivered']} is recorded already; {delivered} is not later")
         history, is_open = read_history(spark, out_dir), F.col("valid_to").isNull()
@@ -271,7 +271,7 @@ def record_delivery(spark: SparkSession, members: DataFrame, delivered: dt.date,
 def read_history(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every member and unbroken run of deliveries that held it; ``valid_to`` is NULL for the present ones."""
     folder = f"{out_dir}/{HISTORY_FOLDER}"
-    load = _last_record(spark, folder, {"load": None})[1]["load"]
+    load = last_record(spark, folder, {"load": None})[1]["load"]
     if load is None:
         return spark.createDataFrame([], HISTORY_SCHEMA)
     return spark.read.schema(HISTORY_SCHEMA).parquet(f"{folder}/{load}")

@@ -163,3 +163,36 @@ def test_history_of_members(spark, out):
     assert got == {(*a, days[0], days[1]), (*b, days[0], days[2]), (*c, days[1], days[2]), (*a, days[2], None)}
     with pytest.raises(ValueError, match="not later"):
         maintenance.record_delivery(spark, spark.createDataFrame([a], ddl), days[3], out)
+
+
+def unmatched(out, spark, **options):
+    from starloom.plans.unmatched import refresh_unmatched, worst_values
+
+    new = refresh_unmatched(spark, out, S)
+    return new, [tuple(r) for r in worst_values(spark, out, S, **options).sort("rule", "rank").collect()]
+
+
+def test_worst_values_of_all_loads(spark, out):
+    assert unmatched(out, spark) == (0, [])
+    ports = ["BOS", "BOS", "XX", "NYC", None]
+    run_load(spark, typed(spark, "a.csv", *({"cicid": str(i), "i94port": p} for i, p in enumerate(ports))), lookups(spark), out, S)
+    assert unmatched(out, spark) == (1, [("ports", 1, "BOS", 2, 0), ("ports", 2, "XX", 1, 0)])
+    more = [{"cicid": str(i), "i94port": "XX", "i94res": "777", "i94mon": "5"} for i in range(3)]
+    run_load(spark, typed(spark, "b.csv", *more), lookups(spark), out, S)
+    both = [("ports", 1, "XX", 4, 0), ("ports", 2, "BOS", 2, 0), ("resid", 1, "777", 3, 0)]
+    assert unmatched(out, spark) == (1, both)
+    assert unmatched(out, spark, per_rule=1, by=["i94mon"])[1] == [(4, "ports", 1, "BOS", 2, 0), (5, "ports", 1, "XX", 3, 0), (5, "resid", 1, "777", 3, 0)]
+    maintenance.withdraw_batches(spark, out, S, ["a.csv"])
+    assert unmatched(out, spark) == (0, [("ports", 1, "XX", 3, 0), ("resid", 1, "777", 3, 0)])
+
+
+def test_counts_of_many_worst_values_keep_their_bound(spark, out, monkeypatch):
+    from starloom.plans import unmatched as module
+
+    monkeypatch.setattr(module, "TRACKED_VALUES", 48)
+    for batch in ("a.csv", "b.csv"):
+        ports = ["P1"] * 300 + ["P2"] * 200 + [f"{batch[0]}{i}" for i in range(500)]
+        run_load(spark, typed(spark, batch, *({"cicid": str(i), "i94port": p} for i, p in enumerate(ports))), lookups(spark), out, S)
+    got = unmatched(out, spark, per_rule=2)[1]
+    assert [r[2] for r in got] == ["P1", "P2"] and got[0][4] == 110
+    assert abs(got[0][3] - 600) <= 110 and abs(got[1][3] - 400) <= 110
