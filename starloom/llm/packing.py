@@ -17,10 +17,10 @@ Repeated rows are packed as often as they occur.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -32,6 +32,8 @@ OPEN_SEQUENCES = 64
 END_TOKEN = 0
 #: Word encodings that a Python worker remembers; beyond, it starts afresh.
 REMEMBERED_WORDS = 1 << 19
+#: Marks that often close a word.
+MARKS = b".,;:!?*#$%&"
 
 PACKED_SCHEMA = "doc_id long, piece int, start long, token_ids binary, sequence_id long, offset long"
 
@@ -118,44 +120,49 @@ def word_encoder(tokenizer_file: str):
 
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task per core
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    plain = _plain_word_encoder(tokenizer)
+    shortcut = _splits_off_marks(tokenizer)
+    tokenize = tokenizer.model.tokenize
     known: dict[bytes, bytes] = {}
 
+    def ids_of(piece: bytes) -> bytes:
+        """Ids of a word, or of the letters or the marks of one, which are words themselves."""
+        ids = known.get(piece)
+        if ids is None:
+            if shortcut and piece.isalpha():  # of bytes: ASCII letters only
+                found = [token.id for token in tokenize(piece.lower().decode())]
+            else:
+                found = tokenizer.encode(piece.decode(), add_special_tokens=False).ids
+            ids = known[piece] = array("I", found).tobytes()
+        return ids
+
     def encode(text: bytes) -> bytes:
         words = text.split()
-        new = [w for w in dict.fromkeys(words) if w not in known]
-        if new:
-            if len(known) + len(new) > REMEMBERED_WORDS:
-                known.clear()
-                new = list(dict.fromkeys(words))
-            if plain:
-                known.update((w, plain(w)) for w in new if w.isalpha() or w[:-1].isalpha() and w[-1:] in b".,")
-                new = [w for w in new if w not in known]
-            encoded = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(new, encoded, strict=True))
-        return b"".join([known[w] for w in words])
+        new = set(words).difference(known)
+        if len(known) + len(new) > REMEMBERED_WORDS:
+            known.clear()
+            new = set(words)
+        for word in new:
+            letters = word.rstrip(MARKS)
+            if shortcut and len(letters) < len(word) and _is_latin(letters):
+                known[word] = ids_of(letters) + ids_of(word[len(letters) :])
+            else:
+                ids_of(word)
+        return b"".join(map(known.__getitem__, words))
 
     return encode
 
 
-def _plain_word_encoder(tokenizer):
-    """A shortcut to the tokenizer's model for ASCII words, with or without a closing comma or full stop.
+def _is_latin(word: bytes) -> bool:
+    """Whether a word has Latin letters only, of which all Unicode versions say that they are letters."""
+    return word.isalpha() or (text := word.decode()).isalpha() and max(text) < "\u0250"
 
-    None unless normalisation only lower-cases such a word and splitting only
-    takes off the punctuation, so that the model sees the same pieces either way.
-    """
+
+def _splits_off_marks(tokenizer) -> bool:
+    """Whether ASCII letters with closing marks are lower-cased and split in two, and no more, before the model sees them."""
     letters = "abcdefghijklmnopqrstuvwxyz"
+    marks = MARKS.decode()
     if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
-        return None
-    for mark in (",", "."):
-        pieces = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(letters.upper() + mark))
-        if [piece for piece, _ in pieces] != [letters, mark]:
-            return None
-    tokenize = tokenizer.model.tokenize
-
-    def encode(word: bytes) -> bytes:
-        text = word.lower().decode()
-        tokens = tokenize(text) if text.isalpha() else tokenize(text[:-1]) + tokenize(text[-1])
-        return b"".join([t.id.to_bytes(4, "little") for t in tokens])
-
-    return encode
+        return False
+    pieces = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(letters.upper() + marks))
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    return [piece for piece, _ in pieces] == [letters, marks] and all(set(token) - set(letters + letters.upper() + marks) for token in added)
