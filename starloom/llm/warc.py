@@ -15,12 +15,14 @@ give repeated records.
 
 from __future__ import annotations
 
+import gzip
 import html
 import re
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from starloom.llm.common import text_bytes
 
@@ -117,7 +119,11 @@ def derive_records(responses: DataFrame) -> DataFrame:
 
 
 def write_warc(records: DataFrame, path: str) -> None:
-    """Write derived records as gzipped WARC files, one per task."""
+    """Write derived records as gzipped WARC files, one per task.
+
+    Each record is a gzip member of its own, so that readers can start at any of them.  Spark's
+    text writer names the files, so they end in ``.txt``.
+    """
     header = F.concat_ws(
         LINE,
         F.lit("WARC/1.1"),
@@ -131,9 +137,27 @@ def write_warc(records: DataFrame, path: str) -> None:
         _field("Content-Type", F.col("content_type")),
         _field("Content-Length", F.col("content_length").cast("string")),
     )
-    # Two line breaks end a record, which is what the text writer puts after each row.
-    whole = records.select(F.concat(header, F.lit(LINE * 2), F.col("block")).alias("value"))
-    whole.write.option("lineSep", LINE * 2).option("compression", "gzip").text(path)
+    whole = F.concat(header, F.lit(LINE * 2), F.col("block"), F.lit(LINE * 2))
+    # The text writer puts a separator after each row: here the zero byte that every member ends with.
+    members = records.select(_gzip_member(text_bytes(whole)).cast("string").alias("value"))
+    members.write.option("lineSep", "\0").text(path)
+
+
+@F.arrow_udf(BinaryType())
+def _gzip_member(records: pa.Array) -> pa.Array:
+    return pa.array([compress_record(record.as_py()) for record in records], pa.binary())
+
+
+def compress_record(record: bytes) -> bytes:
+    """The record as a gzip member, without the zero byte at its end.
+
+    A member ends with the record's length, whose last byte is zero below 16 MB.  A larger
+    record is followed by an empty member, which readers pass over.
+    """
+    member = gzip.compress(record, mtime=0)
+    if member[-1]:
+        member += gzip.compress(b"", mtime=0)
+    return member[:-1]
 
 
 def _field(name: str, value: Column) -> Column:

@@ -1,4 +1,3 @@
-import gzip
 import os
 import random
 import re
@@ -12,7 +11,7 @@ from tokenizers import Tokenizer
 
 from starloom.llm.jobs import default_tokenizer, piece_digests
 from starloom.llm.packing import OpenBins, pack_documents
-from starloom.llm.warc import derive_records, read_page, write_warc
+from starloom.llm.warc import compress_record, derive_records, read_page, write_warc
 from tests.llm.corpora import ODD, frame, prose
 
 
@@ -86,17 +85,31 @@ def test_broken_pages_take_time_by_their_length(piece):
         assert time.process_time() - began < 5
 
 
+def members(data):
+    """The contents of each gzip member of a file."""
+    while data:
+        member = zlib.decompressobj(31)
+        yield member.decompress(data)
+        assert member.eof
+        data = member.unused_data
+
+
 def test_written_files_read_back(spark, tmp_path):
     records = derive_records(responses(spark, PAGE, "<p>x", None))
     write_warc(records, f"{tmp_path}/out")
-    found = set()
+    found = []
     for name in os.listdir(tmp_path / "out"):
-        if name.endswith(".gz"):
-            data = gzip.decompress((tmp_path / "out" / name).read_bytes())
-            while data:
-                head, _, data = data.partition(b"\r\n\r\n")
+        if name.startswith("part-"):
+            for record in members((tmp_path / "out" / name).read_bytes()):
+                head, _, rest = record.partition(b"\r\n\r\n")
                 length = int(re.search(rb"Content-Length: (\d+)", head)[1])
-                found.add((re.search(rb"Record-ID: <(.*?)>", head)[1].decode(), data[:length].decode()))
-                assert data[length : length + 4] == b"\r\n\r\n"
-                data = data[length + 4 :]
-    assert found == {(r.record_id, r.block) for r in records.collect()}
+                found.append((re.search(rb"Record-ID: <(.*?)>", head)[1].decode(), rest[:length].decode()))
+                assert rest[length:] == b"\r\n\r\n"
+    assert Counter(found) == Counter((r.record_id, r.block) for r in records.collect())
+
+
+@pytest.mark.parametrize("size", [0, 1, (1 << 24) - 1, 1 << 24, (1 << 24) + 5])
+def test_members_of_any_size_end_in_zero(size):
+    record = b"a" * size
+    first, *rest = members(compress_record(record) + b"\0")
+    assert first == record and rest == [b""] * (size >= 1 << 24)
