@@ -1,13 +1,14 @@
 """Finds documents that hold benchmark questions, re-parameterised ones included.
 
-Texts are reduced to templates: numbers (in digits or words, and of several words),
-units and names become placeholders, all other words are lower-cased and lose their punctuation.  Windows of template
-words are hashed, and windows of documents joined with those of the benchmark.
+Texts are reduced to templates: numbers (in digits or words), units and names become
+placeholders, one each even if they have several words; all other words are lower-cased
+and lose their punctuation.  Windows of template words are hashed, and windows of
+documents joined with those of the benchmark.
 Because a template says nothing about what stood in its slots, the slots must
 also be consistent: where the question repeats a number or name, the document
 must repeat its own, and where they differ they must differ.
 
-A word with a capital counts as a name.  Where it opens a sentence it may be any
+A word with a capital counts as a name, and so do several in a row.  Where it opens a sentence it may be any
 word, and a passage can be quoted in other case, so each window is compared in
 three forms: with all such words as names, without those that open a sentence, and
 with its names left as words.
@@ -24,6 +25,7 @@ from __future__ import annotations
 import re
 import struct
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -138,21 +140,20 @@ def _windows(
         for id_, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
             words = text.as_py().split()
             templates = Templates(words)
-            n = len(templates.plain)
-            for size, exact in ({min(window_words, n): True} if lengths is None else lengths).items():
-                if not 0 < size <= n:
-                    continue
-                for hashes in [*(templates.kinds if size >= SHORTEST else []), *([templates.wording] if exact else [])]:
-                    windows = _rolling(hashes, size)
+            for form in [*templates.forms, templates.exact]:
+                by_words = form is templates.exact
+                for size, exact in ({min(window_words, len(form.hashes)): True} if lengths is None else lengths).items():
+                    if not 0 < size <= len(form.hashes) or not (exact if by_words else size >= SHORTEST):
+                        continue
+                    windows = _rolling(form.hashes, size)
                     at = np.arange(len(windows))
                     if possible is not None:
                         slot = windows >> np.uint64(64 - FILTER_BITS)
                         at = np.flatnonzero(possible[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1)
-                    by_words = hashes is templates.wording
                     for start in at.tolist():
-                        if by_words and possible is None and size >= SHORTEST and templates.slots(templates.plain, start, size):
+                        if by_words and possible is None and size >= SHORTEST and templates.forms[0].slots(start, size):
                             continue  # the item's template already finds the same words
-                        slots = templates.slots(hashes, start, size)
+                        slots = form.slots(start, size)
                         if slots is not None:
                             rows.append((id_, start, size, int(windows[start].view(np.int64)), *slots, by_words))
         columns = list(zip(*rows, strict=True)) or [()] * 8
@@ -174,22 +175,30 @@ class Templates:
         opens[1:] = codes["closes"][:-1]
         kept = codes["kind"] != PUNCTUATION
         codes, opens = _join_numbers(codes[kept], opens[kept])
-        self.wording = codes["hash"]
-        self.plain = np.where(codes["kind"] == WORD, codes["hash"], codes["kind"].astype(np.uint64))
+        wording = codes["hash"]
+        plain = np.where(codes["kind"] == WORD, wording, codes["kind"].astype(np.uint64))
         names = (codes["kind"] == WORD) & (codes["capital"] == 1)
-        self.kinds = [self.plain]
+        self.exact = Form(wording, wording)
+        self.forms = [Form(plain, wording)]
         if (names & ~opens).any():
-            self.kinds.append(np.where(names & ~opens, _NAME, self.plain))
+            self.forms.append(_with_names(plain, wording, names & ~opens, opens))
         if (names & opens).any():
-            self.kinds.append(np.where(names, _NAME, self.plain))
+            self.forms.append(_with_names(plain, wording, names, opens))
 
-    def slots(self, hashes: np.ndarray, start: int, size: int) -> tuple[int, int, list[int]] | None:
+
+class Form(NamedTuple):
+    """A text with some words replaced by placeholders: its hashes, and those of the words themselves."""
+
+    hashes: np.ndarray
+    wording: np.ndarray
+
+    def slots(self, start: int, size: int) -> tuple[int, int, list[int]] | None:
         """Which slots of a window are equal and what all its words are, as hashes; and the words in the slots.
 
         None if the window is mostly slots.
         """
         words = self.wording[start : start + size]
-        in_slots = words[hashes[start : start + size] != words].view(np.int64).tolist()
+        in_slots = words[self.hashes[start : start + size] != words].view(np.int64).tolist()
         if 2 * len(in_slots) > size:
             return None
         order = {word: i for i, word in enumerate(dict.fromkeys(in_slots))}
@@ -221,16 +230,27 @@ def _template(word: bytes) -> bytes:
 
 def _join_numbers(codes: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Neighbouring number words of a sentence as one, so that "two hundred" can stand for 12."""
-    number = codes["kind"] == NUMBER_SLOT
-    follows = np.zeros(len(codes), bool)
-    follows[1:] = number[1:] & number[:-1] & ~opens[1:]
+    starts, hashes = _joined(codes["hash"], codes["kind"] == NUMBER_SLOT, opens)
+    codes = codes[starts]
+    codes["hash"] = hashes
+    return codes, opens[starts]
+
+
+def _with_names(plain: np.ndarray, wording: np.ndarray, names: np.ndarray, opens: np.ndarray) -> Form:
+    """The text with its names as placeholders, one for a name of several words."""
+    starts, words = _joined(wording, names, opens)
+    return Form(np.where(names, _NAME, plain)[starts], words)
+
+
+def _joined(hashes: np.ndarray, alike: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray | slice, np.ndarray]:
+    """Where words start once neighbours that are ``alike``, in one sentence, are joined; and the hashes of all words."""
+    follows = np.zeros(len(hashes), bool)
+    follows[1:] = alike[1:] & alike[:-1] & ~opens[1:]
     if not follows.any():
-        return codes, opens
+        return slice(None), hashes
     starts = np.flatnonzero(~follows)
-    place = np.arange(len(codes)) - np.repeat(starts, np.diff(starts, append=len(codes)))
-    joined = codes[starts]
-    joined["hash"] = np.add.reduceat(codes["hash"] * (2 * place + 1).astype(np.uint64), starts)
-    return joined, opens[starts]
+    place = np.arange(len(hashes)) - np.repeat(starts, np.diff(starts, append=len(hashes)))
+    return starts, np.add.reduceat(hashes * (2 * place + 1).astype(np.uint64), starts)
 
 
 _BASE = 0x9E3779B97F4A7C15

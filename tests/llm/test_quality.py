@@ -212,3 +212,26 @@ def test_questions_with_other_numbers_and_units(spark, number, unit):
     docs = frame(spark, [question.format(number, unit), f"Some words before. {question.format(number, unit)} and after.", "Tom runs along the river"])
     items = spark.createDataFrame([(5, question.format("12", "miles"))], "item_id long, text string")
     assert {r.doc_id for r in benchmark_matches(docs, items).collect()} == {0, 1}
+
+
+@pytest.mark.parametrize("first, second", [("Ann", "Bob"), ("Mary Ann Lee", "Bob"), ("Jo Ann", "Bob Ray")])
+def test_names_of_several_words_are_one_slot(spark, first, second):
+    """A made-up question whose people have names of any length."""
+    question = "In the morning {0} gave some apples to {1} and then {1} gave all of them back to {0} again"
+    asked = question.format("Tom Smith", "Eve")
+    crossed = question.format(first, second).replace(f"then {second}", f"then {first}")
+    texts = [question.format(first, second), crossed, asked, asked.lower(), f"Some words. {asked}"]
+    items = spark.createDataFrame([(5, asked)], "item_id long, text string")
+    found = {r.doc_id for r in benchmark_matches(frame(spark, texts), items).collect()}
+    assert found == {0, 2, 3, 4}
+
+
+# --- no documents ----------------------------------------------------------------
+
+def test_no_documents_have_no_results(spark):
+    docs = frame(spark, [(i, prose(i, 40)) for i in range(20)])
+    none, labels = docs.limit(0), spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, quality int")
+    assert none.select(fit_quality_model(docs, labels).score()).count() == 0
+    assert none.select(fit_quality_model(none, labels).score()).count() == 0
+    assert find_licences(none).count() == judged_documents(none).count() == 0
+    assert score_texts(none, docs).count() == score_texts(none, none).count() == 0
