@@ -8,11 +8,13 @@ run that is long enough makes a window, and another one ends at it; a line that
 counts by its words is a window too.  The smallest line hash of a window is its
 fingerprint (winnowing): copies of a run hold the same windows, so they are
 guaranteed to share fingerprints, while a window whose fingerprint occurs at one
-place only cannot be repeated and is set aside.  The positions of the others are
-joined, matches are extended over whole windows before and after each line, and
-every window that occurred earlier is deleted.  Overlapping windows add up to
-the longest repeated run, and the first occurrence in order of doc_id always
-stays.
+place only cannot be repeated and is set aside.  The others are compared whole, by
+the hash of their lines, and every window that occurred earlier is deleted.
+Overlapping windows add up to the longest repeated run, and the first occurrence in
+order of doc_id always stays.
+
+Matches are not extended line by line from pairs of places: a common line has too many
+pairs, and a single earlier place misses the runs that only another one shares.
 
 Only line hashes are shuffled and compared.  Common lines are counted and their
 first place found by partial aggregation; no pairs of places are built.
