@@ -20,7 +20,8 @@ up by a join.  The word counts of the baseline are split in the same way.
 
 NULL and empty texts consist of the closing line feed only.  Repeated rows are
 counted and scored as often as they occur.  Without training texts all bytes are
-equally likely.
+equally likely.  The model needs text: learnt from 1,000 documents it rates unseen texts
+below what word frequencies give them, learnt from 10,000 above.
 """
 
 from __future__ import annotations
