@@ -4,6 +4,9 @@ All counts come from one aggregation that groups the typed fact by every
 column (batch column included) and counts copies.  Spark combines copies
 map-side before the shuffle, so a row repeated millions of times costs one
 record per map task, and every later report reads the same aggregate.
+
+Most records occur once.  Where the rows can be read more than once, their hashes
+are counted first, and only rows whose hash occurs again are grouped by all columns.
 """
 
 from __future__ import annotations
@@ -12,24 +15,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.model import StarSchema
+from starloom.operators.conform import pack_keys
 
 COPIES = "copies"
+#: Hashes of repeated rows are kept as bits of this many, 64 to a row, so that they can always be broadcast.
+HASH_SLOTS = 1 << 26
 DUPLICATE = "duplicate"
 NULL_KEY = "null_key"
 
 
-def count_copies(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def count_copies(df: DataFrame, columns: list[str] | None = None, slots: DataFrame | None = None) -> DataFrame:
     """One row per distinct row over ``columns`` (default: all) with ``copies``.
 
-    NULLs compare equal and NaN equals NaN, as in ``GROUP BY``.
+    NULLs compare equal and NaN equals NaN, as in ``GROUP BY``.  With the ``slots`` of
+    :func:`repeated_slots` over the same columns, rows outside of them aren't shuffled.
     """
     cols = columns or df.columns
-    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(COPIES))
+    if slots is None:
+        return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(COPIES))
+    slot = F.xxhash64(*cols).bitwiseAND(HASH_SLOTS - 1)
+    marked = df.select(*cols).join(F.broadcast(slots), F.shiftright(slot, 6) == F.col("_word"), "left")
+    again = F.coalesce(F.getbit("_bits", slot.bitwiseAND(63).cast("int")) == 1, F.lit(False))
+    once = marked.where(~again).select(*cols, F.lit(1).cast("bigint").alias(COPIES))
+    return once.unionByName(count_copies(marked.where(again), cols))
+
+
+def repeated_slots(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Where the hashes of repeated rows lie, packed: every repeated row is in one of these slots, and few others are."""
+    hashes = df.select(F.xxhash64(*(columns or df.columns)).alias("hash")).groupBy("hash").agg(F.count(F.lit(1)).alias("n"))
+    return pack_keys(hashes.where("n > 1").select(F.col("hash").bitwiseAND(HASH_SLOTS - 1).alias("slot")), "slot")
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
+def distinct_rows(df: DataFrame, slots: DataFrame | None = None) -> DataFrame:
     """Exact repeated rows collapsed, with how many copies each had."""
-    return count_copies(df)
+    return count_copies(df, slots=slots)
 
 
 def drop_null_keys(df: DataFrame, keys: list[str] | str) -> DataFrame:
@@ -37,9 +56,9 @@ def drop_null_keys(df: DataFrame, keys: list[str] | str) -> DataFrame:
     return df.dropna(subset=[keys] if isinstance(keys, str) else list(keys))
 
 
-def counted_fact(typed: DataFrame, schema: StarSchema) -> DataFrame:
+def counted_fact(typed: DataFrame, schema: StarSchema, slots: DataFrame | None = None) -> DataFrame:
     """Distinct typed rows per batch with their number of copies."""
-    return count_copies(typed, schema.typed_names)
+    return count_copies(typed, schema.typed_names, slots)
 
 
 def clean_from_counted(counted: DataFrame, schema: StarSchema) -> DataFrame:

@@ -5,11 +5,11 @@ one plan (not a loop over files): type, de-duplicate per batch, drop NULL keys,
 validate against the prepared dimensions, repair and convert dates.  It writes
 the fact, the calendar, a ledger of loaded batches and the audit reports.
 
-The fact is shuffled twice, to de-duplicate each batch and to write partitions
-of even files.  The result of the first (distinct rows with their copy counts)
-is staged once as a Parquet table in the run's shared output folder, which cuts
-the lineage; every later action (fact write, reports) reads it, and the
-dimension lookups are broadcast hash joins inside the same stages.
+The fact is shuffled once, to write partitions of even files.  To de-duplicate
+each batch, only hashes and the rows that seem repeated are shuffled.  The distinct
+rows with their copy counts are staged once as a Parquet table in the run's shared
+output folder, which cuts the lineage; every later action (fact write, reports) reads
+it, and the dimension lookups are broadcast hash joins inside the same stages.
 
 Readers see a load's dimensions, rows and dates together, from its record in the
 store's log on (``starloom.sources.store``).  Loads may run at the same time, and
@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 
 from starloom.concurrency import run_together
 from starloom.model import StarSchema
-from starloom.operators.cleaning import clean_from_counted, counted_fact, rejected_rows
+from starloom.operators.cleaning import clean_from_counted, counted_fact, rejected_rows, repeated_slots
 from starloom.operators.conform import DEFAULT_MAX_BROADCAST_KEYS, conform_for_store, key_sets, validate_fact
 from starloom.operators.dimensions import RuleDimension, dimension_key_report, rule_dimensions
 from starloom.operators.quality import integrity_report, load_reconciliation
@@ -194,7 +194,10 @@ def run_load(
     mode: str = "append",
     max_broadcast_keys: int = DEFAULT_MAX_BROADCAST_KEYS,
 ) -> LoadResult:
-    """Load typed batches (see ``typed_union``) and lookups into ``out_dir``."""
+    """Load typed batches (see ``typed_union``) and lookups into ``out_dir``.
+
+    ``typed`` is read several times, so store it first if that is costly (as ``load_folders`` does).
+    """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
     run_id = uuid.uuid4().hex
@@ -301,10 +304,19 @@ def quarantine(rejected: DataFrame, out_dir: str, run_id: str) -> str:
 
 
 def stage_counted(spark: SparkSession, typed: DataFrame, out_dir: str, run_id: str, schema: StarSchema) -> DataFrame:
-    """Write the distinct typed rows with their copy counts once; return them read back."""
-    path = f"{out_dir}/{STAGING_FOLDER}/{run_id}/distinct"
-    counted_fact(typed, schema).write.parquet(path)
-    return spark.read.parquet(path)
+    """Write the distinct typed rows with their copy counts once; return them read back.
+
+    ``typed`` is read three times: to find repeated rows by hash, to keep the others, and to count copies.
+    """
+    folder = f"{out_dir}/{STAGING_FOLDER}/{run_id}"
+    slots = stored(repeated_slots(typed, schema.typed_names), f"{folder}/repeated")
+    return stored(counted_fact(typed, schema, slots), f"{folder}/distinct")
+
+
+def stored(rows: DataFrame, path: str) -> DataFrame:
+    """The rows written as Parquet and read back."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _write_report(df: DataFrame, out_dir: str, name: str, run_id: str) -> DataFrame:

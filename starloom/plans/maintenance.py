@@ -30,6 +30,7 @@ from starloom.operators.conform import (
 from starloom.operators.dimensions import rule_dimensions
 from starloom.plans.load import REPORTS_FOLDER, save_dimensions, without_batches
 from starloom.sources.files import create_once, list_names, read_text
+from starloom.sources.sinks import write_json
 from starloom.sources.store import (
     Change,
     Version,
@@ -87,15 +88,11 @@ def compact(spark: SparkSession, out_dir: str, schema: StarSchema, rows_per_file
         turn = F.spark_partition_id() + F.monotonically_increasing_id() % (1 << 33)
         rows = read_rows(spark, out_dir, schema, removes).withColumn("turn", turn).join(F.broadcast(deal), same)
         even = rows.repartitionById(start, (F.col("start") + F.col("turn") % F.col("wanted")).cast("int"))
-        return Change("compact", save_rows(even.select(*schema.stored_columns), out_dir, schema, _write_as_dealt), removes)
+        return Change("compact", save_rows(even.select(*schema.stored_columns), out_dir, schema, write_json), removes)
 
     return commit(spark, out_dir, schema, change)
 
 
-def _write_as_dealt(rows: DataFrame, path: str, partition_by: Collection[str]) -> None:
-    rows.write.partitionBy(*partition_by).json(path)
-
-
 # --- new dimension members ---------------------------------------------------------------
 
 def adopt_dimensions(

@@ -47,7 +47,12 @@ def write_fact(conformed: DataFrame, path: str, partition_by: Sequence[str]) ->
     value over several tasks and merge tiny ones, so file sizes stay even
     whatever the month skew.
     """
-    conformed.hint("rebalance", *partition_by).write.partitionBy(*partition_by).mode("append").json(path)
+    write_json(conformed.hint("rebalance", *partition_by), path, partition_by)
+
+
+def write_json(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Append rows as partitioned JSON Lines, compressed: column names make up most of the text."""
+    rows.write.partitionBy(*partition_by).mode("append").option("compression", "gzip").json(path)
 
 
 def read_fact(spark: SparkSession, path: str, schema_ddl: str, columns: Sequence[str]) -> DataFrame:
