@@ -22,7 +22,7 @@ from starloom.operators.projection import typed_union
 from starloom.operators.projection import validate_fact_schema as _validate_fact_schema
 from starloom.plans import analytics
 from starloom.plans.arrivals import ARRIVALS, FACT_TABLES, LOOKUP_TABLES
-from starloom.plans.load import prepare_and_store_dimensions, quarantine, run_load, stage_counted
+from starloom.plans.load import prepare_and_store_dimensions, quarantine, run_load, stage_counted, stored
 from starloom.plans.unmatched import refresh_unmatched, worst_values
 from starloom.session import new_run_dir
 from starloom.sources.sinks import (
@@ -105,7 +105,9 @@ def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distinct_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact repeated raw records collapsed, with their number of copies."""
-    return cleaning.distinct_rows(read_table(spark, tables_dir, "arrival_records"))
+    records = read_table(spark, tables_dir, "arrival_records")
+    slots = stored(cleaning.repeated_slots(records), f"{new_run_dir(spark, 'distinct')}/repeated")
+    return cleaning.distinct_rows(records, slots)
 
 
 def drop_null_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -569,8 +571,8 @@ def sink_fact_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{out}/{FACT_FOLDER}"
     fact = conform.conform_validated(validated(spark, tables_dir), S, with_batch=False)
     write_fact(fact, path, S.period)
-    stored = read_fact(spark, path, S.output_schema_ddl(), S.output_columns)
-    return analytics.count_by(stored, *S.period).withColumnRenamed("arrivals", "rows")
+    written = read_fact(spark, path, S.output_schema_ddl(), S.output_columns)
+    return analytics.count_by(written, *S.period).withColumnRenamed("arrivals", "rows")
 
 
 

@@ -36,7 +36,10 @@ def count_copies(df: DataFrame, columns: list[str] | None = None, slots: DataFra
     slot = F.xxhash64(*cols).bitwiseAND(HASH_SLOTS - 1)
     marked = df.select(*cols).join(F.broadcast(slots), F.shiftright(slot, 6) == F.col("_word"), "left")
     again = F.coalesce(F.getbit("_bits", slot.bitwiseAND(63).cast("int")) == 1, F.lit(False))
-    once = marked.where(~again).select(*cols, F.lit(1).cast("bigint").alias(COPIES))
+    # Grouping turns -0.0 into 0.0, so rows that aren't grouped get it too.
+    fractions = {c for c, kind in marked.dtypes if kind in ("double", "float")}
+    kept = [F.when(F.col(c) == 0, F.abs(c)).otherwise(F.col(c)).alias(c) if c in fractions else F.col(c) for c in cols]
+    once = marked.where(~again).select(*kept, F.lit(1).cast("bigint").alias(COPIES))
     return once.unionByName(count_copies(marked.where(again), cols))
 
 

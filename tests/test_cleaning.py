@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from starloom import jobs
 from starloom.operators import cleaning
 from starloom.operators.projection import project_typed
 from starloom.plans.arrivals import ARRIVALS as S
@@ -19,6 +20,17 @@ def test_copies_are_the_same_with_and_without_slots(spark):
     assert sorted(r.copies for r in by_slots.collect()) == [1, 1, 2, 2, 2]
 
 
+def test_negative_zero_reads_as_zero_in_every_row(spark):
+    rows = spark.createDataFrame([(-0.0, "once"), (-0.0, "twice"), (-0.0, "twice")], "number double, text string")
+    by_slots = cleaning.distinct_rows(rows, cleaning.repeated_slots(rows))
+    assert {str(r.number) for r in by_slots.collect()} == {"0.0"}
+
+
+def test_distinct_rows_shuffles_only_repeated_records(spark, small_dir):
+    plan = jobs.distinct_rows(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.startswith("Union") and plan.count("Aggregate") == 1
+
+
 def test_rows_that_only_share_a_slot_stay_apart(spark):
     rows = spark.range(100).withColumn("text", F.lit("t"))
     everywhere = spark.range(cleaning.HASH_SLOTS >> 6).select(F.col("id").alias("_word"), F.lit(-1).cast("bigint").alias("_bits"))
