@@ -9,7 +9,6 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
-from collections import defaultdict
 from collections.abc import Collection, Mapping
 from functools import reduce
 from operator import or_
@@ -37,10 +36,12 @@ from starloom.sources.store import (
     arrival_column,
     commit,
     contents,
+    files_by_period,
     new_load,
     read_rows,
     read_store,
     read_version,
+    rewrite_files,
     save_rows,
 )
 
@@ -119,8 +120,8 @@ def adopt_dimensions(
         files = sorted(r.file for r in spark.read.parquet(report).select("file").distinct().collect())
         if not files:
             return Change("dimensions", dimensions=load)
-        mended = match_again(read_rows(spark, out_dir, schema, files), keys, schema)
-        return Change("dimensions", save_rows(mended.select(*schema.stored_columns), out_dir, schema), files, load)
+        mended = rewrite_files(spark, out_dir, schema, files, lambda rows: match_again(rows, keys, schema))
+        return Change("dimensions", mended, files, load)
 
     commit(spark, out_dir, schema, change)
     return spark.read.parquet(report).groupBy("rule", "old_key", "new_key").agg(
@@ -188,8 +189,8 @@ def refresh_summaries(spark: SparkSession, out_dir: str, schema: StarSchema, att
     while True:
         number, last = _last_summary(spark, out_dir)
         version = read_version(spark, out_dir)
-        known = _files_by_period(read_version(spark, out_dir, last["version"])) if last["version"] >= 0 else {}
-        current = _files_by_period(version)
+        known = files_by_period(read_version(spark, out_dir, last["version"]).names()) if last["version"] >= 0 else {}
+        current = files_by_period(version.names())
         changed = sorted(period for period in current if current[period] != known.get(period))
         parts = {period: load for period, load in last["parts"].items() if period in current}
         if changed:
@@ -228,14 +229,6 @@ def last_record(spark: SparkSession, folder: str, first: dict) -> tuple[int, dic
     return number, json.loads(read_text(spark, f"{log}/{number:012d}.json")) if number >= 0 else first
 
 
-def _files_by_period(version: Version) -> dict[str, list[str]]:
-    """Fact files by their period's folders, such as ``i94yr=2016/i94mon=8``."""
-    found = defaultdict(list)
-    for name in sorted(version.names()):
-        found[name.split("/", 1)[1].rsplit("/", 1)[0]].append(name)
-    return dict(found)
-
-
 # --- history of the dimensions ---------------------------------------------------------------
 
 def record_delivery(spark: SparkSession, members: DataFrame, delivered: dt.date, out_dir: str) -> None:

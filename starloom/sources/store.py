@@ -19,15 +19,25 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.concurrency import run_together
 from starloom.model import StarSchema
 from starloom.sources.files import create_once, list_names, read_text, remove_tree
-from starloom.sources.sinks import CALENDAR_FOLDER, CALENDAR_SCHEMA, FACT_FOLDER, calendar_rows, read_json, write_fact
+from starloom.sources.sinks import (
+    CALENDAR_FOLDER,
+    CALENDAR_SCHEMA,
+    FACT_FOLDER,
+    calendar_rows,
+    write_fact,
+    write_json,
+)
 
 LOG_FOLDER = "_log"
 CONTENTS_FOLDER = "_contents"
@@ -136,8 +146,39 @@ def save_rows(rows: DataFrame, out_dir: str, schema: StarSchema, write: Callable
 
     ``write`` takes the rows, a folder and the partition columns.
     """
-    spark, load = rows.sparkSession, new_load()
+    load = new_load()
     write(rows, f"{out_dir}/{FACT_FOLDER}/{load}", schema.period)
+    return _counted_files(rows.sparkSession, out_dir, schema, load)
+
+
+def rewrite_files(
+    spark: SparkSession, out_dir: str, schema: StarSchema, names: Iterable[str], mend: Callable[[DataFrame], DataFrame]
+) -> dict[str, list[str]]:
+    """Write the rows of some files, as ``mend`` changes them, as a new load; its files by load.
+
+    Each file holds one period and has its size already.  So every period is written from its own
+    files, and no row is shuffled or sorted.  ``mend`` must leave the period as it is.
+    """
+    load = new_load()
+
+    def write(period: str, files: list[str]) -> None:
+        rows = mend(read_rows(spark, out_dir, schema, files)).select(*schema.stored_columns).drop(*schema.period)
+        write_json(rows, f"{out_dir}/{FACT_FOLDER}/{load}/{period}", [])
+
+    run_together(*(partial(write, period, files) for period, files in files_by_period(names).items()))
+    return _counted_files(spark, out_dir, schema, load)
+
+
+def files_by_period(names: Iterable[str]) -> dict[str, list[str]]:
+    """Fact files by their period's folders, such as ``i94yr=2016/i94mon=8``."""
+    found = defaultdict(list)
+    for name in sorted(names):
+        found[name.split("/", 1)[1].rsplit("/", 1)[0]].append(name)
+    return dict(found)
+
+
+def _counted_files(spark: SparkSession, out_dir: str, schema: StarSchema, load: str) -> dict[str, list[str]]:
+    """Keep the contents of a load that has been written; its files by load."""
     path = f"{out_dir}/{CONTENTS_FOLDER}/{load}"
     written = read_rows(spark, out_dir, schema, [load]).select("file", schema.batch_column, *schema.period, arrival_column(schema))
     written.groupBy("file", schema.batch_column, *schema.period).agg(

@@ -136,6 +136,16 @@ def test_new_members_are_adopted(spark, out):
     assert {(r.old_key, r.new_key) for r in back} == {("BOS", "888"), ("888", "SFO"), ("777", "999")}
 
 
+def test_adopted_members_change_rows_where_they_lie(spark, out):
+    """Rows aren't dealt out again: each file of a month is written anew with the rows that it had."""
+    for cicid in ("1", "2"):
+        run_load(spark, typed(spark, f"{cicid}.csv", {"cicid": cicid, "i94port": "BOS"}), lookups(spark), out, S)
+    ports = spark.createDataFrame([("BOS", "BOSTON, MA")], "port_id string, location_ir94 string")
+    maintenance.adopt_dimensions(spark, lookups(spark, port_codes=ports), out, S)
+    held = store.read_store(spark, out, S).groupBy("file").agg(F.collect_list("cicid").alias("ids"), F.min("port_id").alias("port"))
+    assert sorted((r.ids, r.port) for r in held.collect()) == [([1], "BOS"), ([2], "BOS")]
+
+
 def test_stream_between_batch_loads(spark, out, tmp_path):
     from starloom.streaming.loads import read_batch_stream, start_fact_stream
 
